@@ -179,3 +179,359 @@ def preload_latest_plans(spark: SparkSession, sf_dir: str, recon_date: dt.date =
 
 def lookback_day(recon_date: dt.date = RECON_DATE, years: int = LOOKBACK_YEARS) -> str:
     return years_before(recon_date, years).isoformat()
+
+
+# --- storage -------------------------------------------------------------------------
+
+def _snapshot_of(spark: SparkSession, sf_dir: str, month: str, batch: int = BATCH,
+                 now: dt.datetime = CLOCK) -> DataFrame:
+    return snapshot.build_month_snapshot(sources(spark, sf_dir), month, batch, now)
+
+
+def _snapshot_store(spark: SparkSession, purpose: str):
+    from matchbook.plans.load import snapshot_table
+    from matchbook.session import new_work_dir
+    return snapshot_table(spark, new_work_dir(spark, purpose))
+
+
+def append_batch(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Append the month's snapshot as two batches; read the stored table back."""
+    table = _snapshot_store(spark, "append-batch")
+    table.append(_snapshot_of(spark, sf_dir, month, BATCH))
+    table.append(_snapshot_of(spark, sf_dir, month, SECOND_BATCH))
+    return table.read().select("recon_month", "batch_run_id", "person_mbrsh_id")
+
+
+def replace_month(spark: SparkSession, sf_dir: str, month: str = MONTH,
+                  other_month: str = PRIOR_MONTH) -> DataFrame:
+    """Store two months, then replace one with a new batch; read the table back."""
+    table = _snapshot_store(spark, "replace-month")
+    table.append(_snapshot_of(spark, sf_dir, other_month, BATCH))
+    table.append(_snapshot_of(spark, sf_dir, month, BATCH))
+    table.replace_months(_snapshot_of(spark, sf_dir, month, SECOND_BATCH), [month])
+    return table.read().select("recon_month", "batch_run_id", "person_mbrsh_id")
+
+
+def rollback_batch(spark: SparkSession, sf_dir: str, month: str = MONTH,
+                   batch: int = SECOND_BATCH) -> DataFrame:
+    """Store the month as two batches, remove one, and count before and after."""
+    from pyspark.sql import functions as F
+    from matchbook.sources.storage import partition_key
+    table = _snapshot_store(spark, "rollback-batch")
+    table.append(_snapshot_of(spark, sf_dir, month, BATCH))
+    table.append(_snapshot_of(spark, sf_dir, month, batch))
+    before_version = table.version()
+    table.drop_partitions([partition_key(month, batch)])
+    before = table.read(version=before_version).filter(F.col("recon_month") == month)
+    after = table.read().filter(F.col("recon_month") == month)
+    b = before.agg(F.count(F.when(F.col("batch_run_id") == batch, 1)).alias("batch_rows_before"),
+                   F.count(F.lit(1)).alias("month_rows_before")).withColumn("_k", F.lit(month))
+    a = after.agg(F.count(F.lit(1)).alias("month_rows_after")).withColumn("_k", F.lit(month))
+    return b.join(a, "_k").select(F.col("_k").alias("recon_month"),
+                                  F.lit(batch).cast("long").alias("batch_run_id"),
+                                  "batch_rows_before", "month_rows_before", "month_rows_after")
+
+
+def rerun_month_obsolete(spark: SparkSession, sf_dir: str, month: str = MONTH,
+                         status: str = "P", carriers: tuple[str, ...] = ("KAPA", "MERI")
+                         ) -> DataFrame:
+    """Mark the month's rows of the given carriers and status obsolete; rewrite the month."""
+    from matchbook.operators.updates import mark_obsolete
+    table = _snapshot_store(spark, "rerun-obsolete")
+    table.append(_snapshot_of(spark, sf_dir, month, BATCH))
+    stored_version = table.version()
+    rows = mark_obsolete(table.read(version=stored_version), month, status, carriers)
+    table.replace_months(rows, [month])
+    return table.read().select("person_mbrsh_id", "carrier_name", "processing_status")
+
+
+def snapshot_row_counts(spark: SparkSession, sf_dir: str, first_month: str = "202607",
+                        last_month: str = MONTH) -> DataFrame:
+    """Store each month's snapshot as one batch (and the last again as a second); count."""
+    from matchbook.functions.dates import month_range
+    from matchbook.operators.quality import row_counts
+    table = _snapshot_store(spark, "row-counts")
+    for m in month_range(first_month, last_month):
+        table.append(_snapshot_of(spark, sf_dir, m, BATCH))
+    table.append(_snapshot_of(spark, sf_dir, last_month, SECOND_BATCH))
+    return row_counts(table.read(), ["recon_month", "batch_run_id"])
+
+
+def backfill_merge(spark: SparkSession, sf_dir: str, month: str = PRIOR_MONTH) -> DataFrame:
+    from matchbook.plans.load import backfilled_snapshot
+    rows = backfilled_snapshot(sources(spark, sf_dir), month, BATCH, CLOCK)
+    return rows.select("person_mbrsh_id", "recon_month", "appln_id", "logical_id", "subscr_id",
+                       "mbr_id", "relationship_cd", "mul_match_sw", "comments",
+                       "extnd_cov_end_dt", "updated_by", "updated_dt", "hit")
+
+
+def load_snapshot(spark: SparkSession, sf_dir: str, month: str = PRIOR_MONTH) -> DataFrame:
+    from matchbook.plans.load import load_snapshot as load
+    return load(spark, sources(spark, sf_dir), _snapshot_store(spark, "load-snapshot"), month,
+                BATCH, CLOCK)
+
+
+def gated_snapshot_publish(spark: SparkSession, sf_dir: str, month: str = PRIOR_MONTH
+                           ) -> DataFrame:
+    from matchbook.plans.load import gated_publish
+    return gated_publish(spark, sources(spark, sf_dir), _snapshot_store(spark, "gated-publish"),
+                         month, BATCH, CLOCK)
+
+
+def quality_gates(spark: SparkSession, sf_dir: str, month: str = PRIOR_MONTH) -> DataFrame:
+    from matchbook.operators.quality import quality_gates as gates
+    from matchbook.plans.load import backfilled_snapshot
+    return gates(backfilled_snapshot(sources(spark, sf_dir), month, BATCH, CLOCK))
+
+
+def fill_rates(spark: SparkSession, sf_dir: str, month: str = PRIOR_MONTH) -> DataFrame:
+    from matchbook.operators.quality import fill_rates as rates
+    from matchbook.plans.load import backfilled_snapshot
+    return rates(backfilled_snapshot(sources(spark, sf_dir), month, BATCH, CLOCK))
+
+
+def snapshot_audit(spark: SparkSession, sf_dir: str, month: str = MONTH,
+                   carriers: tuple[str, ...] | None = None) -> DataFrame:
+    from matchbook.plans.load import audit_table, snapshot_audit as audit
+    from matchbook.session import new_work_dir
+    table = audit_table(spark, new_work_dir(spark, "snapshot-audit"))
+    return audit(table, _snapshot_of(spark, sf_dir, month, BATCH), RUN_DATE, CLOCK, carriers)
+
+
+# --- carrier staging -----------------------------------------------------------------
+
+def assign_seq_num(spark: SparkSession, sf_dir: str, start: int = 1) -> DataFrame:
+    from pyspark.sql import functions as F
+    carrier = sources(spark, sf_dir).carrier_feed
+    out = ordering.assign_seq_num(carrier.select("seq_num", "file_process_dt",
+                                                 "source_file_name"),
+                                  [F.col("file_process_dt").asc_nulls_first(),
+                                   F.col("source_file_name").asc_nulls_first(),
+                                   F.col("seq_num").asc()], start=start)
+    return out.select("seq_num", "new_seq")
+
+
+def enforce_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.operators.updates import enforce_schema as check
+    return check(sources(spark, sf_dir).carrier_feed)
+
+
+def status_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.operators.quality import status_breakdown as breakdown
+    return breakdown(sources(spark, sf_dir).carrier_feed)
+
+
+def duplicate_keys(spark: SparkSession, sf_dir: str, limit: int = 100) -> DataFrame:
+    from matchbook.operators.quality import duplicate_keys as dups
+    return dups(sources(spark, sf_dir).carrier_feed, limit=limit)
+
+
+def preview_rows(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
+    return ordering.preview(sources(spark, sf_dir).carrier_feed, n)
+
+
+# --- data set audits -----------------------------------------------------------------
+
+AUDITED_TABLES = ("ref_code", "plan_catalog", "appln", "person_mbrsh", "plan_enrt_mbr",
+                  "person_name", "person_addl_attr", "person_contact", "person_adr",
+                  "person_employment", "carrier_feed", "change_log")
+
+
+def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.operators.quality import table_row_counts as counts
+    s = sources(spark, sf_dir)
+    return counts({t: s.table(t) for t in AUDITED_TABLES})
+
+
+def key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.operators.quality import key_audit as audit
+    s = sources(spark, sf_dir)
+    return audit({t: s.table(t) for t in AUDITED_TABLES})
+
+
+def schema_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored columns and types (read without a declared schema) against the expected ones."""
+    import os
+    from matchbook.operators.quality import schema_audit as audit
+    s = sources(spark, sf_dir)
+    actual = {t: (spark.read.parquet(os.path.join(sf_dir, f"{t}.parquet")) if s.exists(t)
+                  else None) for t in AUDITED_TABLES}
+    return audit(spark, actual)
+
+
+def temporal_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.operators.quality import temporal_profile as profile
+    s = sources(spark, sf_dir)
+    return profile({t: s.table(t) for t in AUDITED_TABLES})
+
+
+# --- matching and outbound -----------------------------------------------------------
+
+def _validated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.operators.matching import validate_carrier_rows as validate
+    return validate(sources(spark, sf_dir).carrier_feed)
+
+
+def _ready(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return _validated(spark, sf_dir).filter(F.col("processing_status") == "P")
+
+
+def validate_carrier_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reject pending rows of the latest month that lack a mandatory field, storing the
+    new statuses in a working copy of the staging table."""
+    from pyspark.sql import functions as F
+    from matchbook.operators.updates import apply_updates
+    from matchbook.plans.reconcile import CARRIER_STAGING_SCHEMA
+    from matchbook.session import new_work_dir
+    from matchbook.sources.storage import PartitionedTable, distinct_months
+    carrier = sources(spark, sf_dir).carrier_feed
+    staging = PartitionedTable(spark, new_work_dir(spark, "validate"), CARRIER_STAGING_SCHEMA,
+                               ("recon_month",))
+    staging.append(carrier.withColumn("snap_person_mbrsh_id", F.lit(None).cast("long")))
+    base = staging.read()
+    checked = _validated(spark, sf_dir).select("seq_num", "recon_month", "processing_status",
+                                                "comments")
+    months = distinct_months(checked)
+    updated = apply_updates(base, checked.drop("recon_month"), ["seq_num"],
+                            "INT-ENRL-RECON-IN", CLOCK)
+    staging.replace_months(updated.filter(F.col("recon_month").isin(months)), months)
+    return checked
+
+
+def carrier_driving_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.operators.matching import driving_groups
+    return driving_groups(_validated(spark, sf_dir))
+
+
+def tiered_candidates(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.matching import tiered_candidates as tiers
+    return tiers(_ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month))
+
+
+def narrow_candidates(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.matching import narrow_candidates as narrow
+    return narrow(_ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month))
+
+
+def match_links(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.matching import match_links as links
+    return links(_ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month)).drop("taken")
+
+
+def plan_start_candidates(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.matching import plan_start_candidates as pairs
+    return pairs(_ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month))
+
+
+def flag_out_of_month(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.matching import flag_out_of_month as flag, match_links as links
+    checked = _validated(spark, sf_dir)
+    from pyspark.sql import functions as F
+    ready = checked.filter(F.col("processing_status") == "P")
+    out = flag(checked.select("seq_num", "processing_status", "cov_start_dt", "cov_end_dt"),
+               links(ready, _snapshot_of(spark, sf_dir, month)), month)
+    return out.select("seq_num", "processing_status")
+
+
+def _run(spark: SparkSession, sf_dir: str, upto: str, month: str = MONTH, mode: str = "relaxed",
+         builder=None):
+    from matchbook.plans.reconcile import run_month
+    from matchbook.session import new_work_dir
+    return run_month(spark, sources(spark, sf_dir), new_work_dir(spark, f"month-{upto}"), month,
+                     BATCH, CLOCK, builder, mode, upto)
+
+
+def match_inbound(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Run the inbound batch on stored working tables; one row per pending row of the month."""
+    return _run(spark, sf_dir, "match_inbound", month).outcomes["match_inbound"]
+
+
+def match_inbound_strict(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """The inbound batch under the older strict rule."""
+    return _run(spark, sf_dir, "match_inbound", month, "strict").outcomes["match_inbound"]
+
+
+def _writebacks(spark: SparkSession, sf_dir: str, month: str):
+    from pyspark.sql import functions as F
+    from matchbook.operators import matching as m
+    s = sources(spark, sf_dir)
+    ready = _ready(spark, sf_dir)
+    snap = _snapshot_of(spark, sf_dir, month)
+    links = m.match_links(ready, snap)
+    return s.plan_enrt_mbr, links, ready, snap.filter(F.col("recon_month") == month)
+
+
+def writeback_subscriber_id(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.matching import writeback_subscriber_id as wb
+    return wb(*_writebacks(spark, sf_dir, month))
+
+
+def writeback_member_id(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.matching import writeback_member_id as wb
+    return wb(*_writebacks(spark, sf_dir, month))
+
+
+def reprocess_unmatched(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Reprocess after the inbound batch; stores the requeued rows and matched snapshots."""
+    return _run(spark, sf_dir, "reprocess", month).outcomes["reprocess"]
+
+
+def field_match_flags(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from pyspark.sql import functions as F
+    from matchbook.operators.compare import field_match_flags as flags
+    state = _run(spark, sf_dir, "reprocess", month)
+    snap = state.table("snapshot").filter(F.col("recon_month") == month)
+    return flags(state.table("carrier"), snap)
+
+
+def build_outbound(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Outbound comparison rows after inbound matching and reprocessing (stored as P)."""
+    from pyspark.sql import functions as F
+    state = _run(spark, sf_dir, "outbound", month)
+    return state.table("outbound").filter(F.col("recon_month") == month)
+
+
+def finalize_statuses(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    return _run(spark, sf_dir, "finalize", month).outcomes["finalize"]
+
+
+def plan_counts(spark: SparkSession, sf_dir: str, month: str = PRIOR_MONTH) -> DataFrame:
+    from matchbook.operators.compare import plan_counts as counts
+    carrier = sources(spark, sf_dir).carrier_feed
+    return counts(_snapshot_of(spark, sf_dir, month), carrier, month,
+                  ordering.last_file_date(carrier))
+
+
+def _outbound_detail(spark: SparkSession, sf_dir: str, month: str):
+    from pyspark.sql import functions as F
+    from matchbook.operators.compare import outbound_detail
+    state = _run(spark, sf_dir, "reprocess", month)
+    snap = state.table("snapshot").filter(F.col("recon_month") == month)
+    return outbound_detail(state.table("carrier"), snap, month)
+
+
+def discrepancy_long_form(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.compare import discrepancy_long_form as long_form
+    return long_form(_outbound_detail(spark, sf_dir, month))
+
+
+def discrepancy_summary(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    from matchbook.operators.compare import OUTBOUND_COLUMNS, discrepancy_summary as summary
+    return summary(_outbound_detail(spark, sf_dir, month).select(*OUTBOUND_COLUMNS))
+
+
+def reconcile_month(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """The month end to end on stored working tables; returns the outbound rows."""
+    from matchbook.plans.reconcile import reconcile_month as run
+    from matchbook.session import new_work_dir
+    return run(spark, sources(spark, sf_dir), new_work_dir(spark, "reconcile"), month, BATCH,
+               CLOCK)
+
+
+def outbound_extract(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Store the month's outbound rows, then read the stored table in full for reporting."""
+    state = _run(spark, sf_dir, "outbound", month)
+    return state.tables.outbound.read().select(
+        "menr_rec_seq_num", "snap_person_mbrsh_id", "recon_month", "carrier_name",
+        "subscr_id_match_flag")
