@@ -535,3 +535,36 @@ def outbound_extract(spark: SparkSession, sf_dir: str, month: str = MONTH) -> Da
     return state.tables.outbound.read().select(
         "menr_rec_seq_num", "snap_person_mbrsh_id", "recon_month", "carrier_name",
         "subscr_id_match_flag")
+
+
+# --- change data capture -------------------------------------------------------------
+
+def parse_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.streaming import cdc
+    return cdc.parse_changes(sources(spark, sf_dir).change_log).select(*cdc.EVENT_COLUMNS)
+
+
+def route_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.streaming import cdc
+    events = cdc.parse_changes(sources(spark, sf_dir).change_log)
+    return cdc.route_changes(events).select(*cdc.EVENT_COLUMNS)
+
+
+def project_published_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.streaming import cdc
+    return cdc.project_published_columns(cdc.parse_changes(sources(spark, sf_dir).change_log))
+
+
+def change_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.streaming import cdc
+    return cdc.change_keys(cdc.parse_changes(sources(spark, sf_dir).change_log))
+
+
+def materialize_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.streaming import cdc
+    return cdc.materialize_changes(sources(spark, sf_dir).change_log)
+
+
+def change_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.streaming import cdc
+    return cdc.change_event_counts(sources(spark, sf_dir).change_log)
