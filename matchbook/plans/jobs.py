@@ -568,3 +568,11 @@ def materialize_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def change_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     from matchbook.streaming import cdc
     return cdc.change_event_counts(sources(spark, sf_dir).change_log)
+
+
+def build_history_snapshot(spark: SparkSession, sf_dir: str, month: str = MONTH,
+                           batch_run_id: int = BATCH, now: dt.datetime = CLOCK,
+                           recon_date: dt.date = RECON_DATE,
+                           years: int = LOOKBACK_YEARS) -> DataFrame:
+    return snapshot.build_history_snapshot(sources(spark, sf_dir), month, batch_run_id, now,
+                                           recon_date, None, years)

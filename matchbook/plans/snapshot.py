@@ -208,3 +208,145 @@ FROM base
 
 
 BUILD_MONTH_SNAPSHOT_SQL = _month_snapshot_sql()
+
+
+# Enrollment statuses of the two branches of the history snapshot.
+ACTIVE_STATUSES = ["ACT"]
+HISTORY_STATUSES = ["DEN_INI", "CNC", "SUSP"]
+NAME_WIDTH = 30
+
+
+def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.datetime,
+                           recon_date: dt.date | None = None, carriers=None,
+                           years: int = 7, seq_start: int = 1) -> DataFrame:
+    """The seven-year snapshot: active plus deduplicated historical enrollments, enriched.
+
+    Active rows: submitted, non-retired applications whose member requires coverage,
+    with an ``ACT`` enrollment in the lookback.  Historical rows: ``DEN_INI``,
+    ``CNC`` or ``SUSP`` enrollments, one per (person, plan, span) from the newest
+    application.  Both carry names (cut to 30), SSNs, subscriber SSN, home phone,
+    newest email, the address owner's mailing and home addresses, relationship and
+    the outbound gender and payroll codes, projected to the snapshot columns.
+    """
+    from matchbook.functions.codes import code_ids, flag_code, translate_by_id, translate_by_text
+    from matchbook.operators import enrich
+    from matchbook.operators.temporal import valid_coverage
+
+    ref = src.ref_code
+    recon_date = recon_date or month_bounds(month)[1]
+    plans = valid_coverage(preload_latest_plans(src, recon_date, years))
+    if carriers:
+        plans = plans.filter(F.col("carrier_name").isin(list(carriers)))
+    plans = flag_code(plans, "member_enrt_status_cd",
+                      code_ids(ref, ACTIVE_STATUSES, "EnrollmentStatus"), "_act")
+    plans = flag_code(plans, "member_enrt_status_cd",
+                      code_ids(ref, HISTORY_STATUSES, "EnrollmentStatus"), "_hist")
+    plans = plans.filter(F.col("_act") | F.col("_hist"))
+
+    members = flag_code(src.person_mbrsh, "is_cover_required_code", code_ids(ref, "YES"),
+                        "_cover").filter(F.col("_cover"))
+    apps = flag_code(src.appln, "appln_status_cd", code_ids(ref, "SMT", "ApplicationStatus"),
+                     "_smt").select(F.col("appln_id").alias("_app_id"), "logcl_appln_id_tx",
+                                    (F.col("_smt") & F.col("appln_rtrd_cd").isNull())
+                                    .alias("_submitted"))
+    base = (members.join(apps, members["application_id"] == apps["_app_id"], "inner")
+            .join(plans, members["person_membership_id"] == plans["person_mbrsh_id"], "inner"))
+    base = base.select("person_membership_id", "person_id", "application_id",
+                       "is_primary_application_code", "logcl_appln_id_tx", "plan_cd",
+                       "member_cov_start_dt", "member_cov_end_dt", "plan_enrt_id",
+                       "plan_enrt_mbr_id", "issuer_assigned_member_id",
+                       "issuer_assigned_subscriber_id", "carrier_name", "_act", "_hist",
+                       "_submitted")
+    active = base.filter(F.col("_act") & F.col("_submitted"))
+    history = top1(base.filter(F.col("_hist")),
+                   ["person_id", "plan_cd", "member_cov_start_dt", "member_cov_end_dt"],
+                   [F.col("application_id").desc(), F.col("plan_enrt_mbr_id").desc()])
+    rows = active.unionByName(history).drop("_act", "_hist", "_submitted").distinct()
+
+    name = _lookup(latest_name(src.person_name), "person_membership_id", {
+        "first_name": "_first", "middle_name": "_middle", "last_name": "_last"}, "ln")
+    attrs = latest_attributes(src.person_addl_attr)
+    la = _lookup(translate_by_id(attrs, "gender_code", ref, "Gender", "_sex",
+                                 current_only=False, default="U"),
+                 "person_membership_id", {"birth_date": "birth_dt", "ssn_tx": "mbr_ssn_num",
+                                          "csa_csf_num": "claim_num", "_sex": "sex_cd"}, "la")
+    emp = _lookup(translate_by_text(latest_employment(src.person_employment),
+                                    "payroll_office_number", ref, "PayrollOfficeNumber", "_po",
+                                    current_only=False),
+                  "person_mbrsh_id", {"member_type": "member_type",
+                                      "_po": "payroll_office_number"}, "le")
+    sub = _lookup(enrich.subscriber_ssn(src.person_mbrsh, src.person_addl_attr, ref),
+                  "person_membership_id", {"subscr_ssn_num": "subscr_ssn_num",
+                                           "is_primary": "_primary"}, "ss")
+    phone = _lookup(enrich.home_phone(src.person_contact, ref), "person_membership_id",
+                    {"phone_number": "phone_num"}, "ph")
+    email = _lookup(enrich.newest_email(src.person_contact), "person_membership_id",
+                    {"email": "email"}, "em")
+    mail = _lookup(enrich.mailing_address(src.person_mbrsh, src.person_addl_attr, src.person_adr,
+                                          ref), "person_membership_id", {
+        "adr_str_1": "adr_str_1", "adr_str_2": "adr_str_2", "adr_str_3": "adr_str_3",
+        "city_na": "city_na", "state_cd": "state_cd", "zip_code": "zip_code",
+        "ctry_cd": "ctry_cd"}, "ma")
+    home = _lookup(enrich.home_address(src.person_mbrsh, src.person_addl_attr, src.person_adr,
+                                       ref), "person_membership_id", {
+        "adr_str_1": "home_adr_str_1", "adr_str_2": "home_adr_str_2",
+        "adr_str_3": "home_adr_str_3", "city_na": "home_city_na", "state_cd": "home_state_cd",
+        "zip_code": "home_zip_code", "ctry_cd": "home_ctry_cd"}, "ha")
+    rel = _lookup(enrich.relationship_code(src.person_mbrsh, ref), "person_membership_id",
+                  {"relationship_cd": "relationship_cd"}, "rc")
+    for lookup, prefix in ((name, "ln"), (la, "la"), (emp, "le"), (sub, "ss"), (phone, "ph"),
+                           (email, "em"), (mail, "ma"), (home, "ha"), (rel, "rc")):
+        rows = _left(rows, lookup, "person_membership_id", prefix)
+    rows = with_primary_flag(rows, ref, "_is_primary")
+
+    null_s = F.lit(None).cast("string")
+    out = rows.select(
+        F.lit(month).alias("recon_month"),
+        F.lit(batch_run_id).cast("long").alias("batch_run_id"),
+        F.col("person_membership_id").alias("person_mbrsh_id"),
+        F.col("application_id").alias("appln_id"),
+        F.col("logcl_appln_id_tx").alias("logical_id"),
+        F.when(F.col("_is_primary"), F.lit("Y")).otherwise(F.lit("N")).alias("is_primary"),
+        F.substring("_first", 1, NAME_WIDTH).alias("first_na"),
+        F.substring("_middle", 1, NAME_WIDTH).alias("middle_na"),
+        F.substring("_last", 1, NAME_WIDTH).alias("last_na"),
+        "birth_dt", F.coalesce("sex_cd", F.lit("U")).alias("sex_cd"), "mbr_ssn_num",
+        "subscr_ssn_num", "claim_num", "member_type", "payroll_office_number", "plan_cd",
+        "carrier_name", F.col("member_cov_start_dt").alias("cov_str_dt"),
+        F.col("member_cov_end_dt").alias("cov_end_dt"),
+        F.lit(None).cast("date").alias("extnd_cov_end_dt"),
+        F.col("issuer_assigned_subscriber_id").alias("subscr_id"),
+        F.col("issuer_assigned_member_id").alias("mbr_id"), "phone_num", "email",
+        "adr_str_1", "adr_str_2", "adr_str_3", "city_na", "state_cd", "zip_code", "ctry_cd",
+        "home_adr_str_1", "home_adr_str_2", "home_adr_str_3", "home_city_na", "home_state_cd",
+        "home_zip_code", "home_ctry_cd",
+        F.when(F.col("_is_primary"), F.lit("18")).otherwise(F.col("relationship_cd"))
+        .alias("relationship_cd"),
+        null_s.alias("matched_sw"), null_s.alias("mul_match_sw"), null_s.alias("mapped_sw"),
+        F.lit("P").alias("processing_status"), null_s.alias("comments"),
+        F.lit(SNAPSHOT_JOB).alias("created_by"),
+        F.lit(now).cast("timestamp_ntz").alias("created_dt"),
+        F.lit(SNAPSHOT_JOB).alias("updated_by"),
+        F.lit(now).cast("timestamp_ntz").alias("updated_dt"),
+        F.col("plan_enrt_mbr_id").alias("_pem"),
+    )
+    out = assign_seq_num(out, [F.col("person_mbrsh_id").asc(), F.col("plan_cd").asc_nulls_first(),
+                               F.col("cov_str_dt").asc_nulls_first(), F.col("_pem").asc()],
+                         start=seq_start, out="seq_num")
+    return out.select(*SNAPSHOT_COLUMNS)
+
+
+def harmonize_legacy(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename legacy person columns to the current layout (then ``unionByName``)."""
+    mapping = mapping or LEGACY_COLUMNS
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+# Legacy person columns and their current names.
+LEGACY_COLUMNS = {
+    "person_mbrsh_id": "person_membership_id", "appln_id": "application_id",
+    "is_prim_appl_cd": "is_primary_application_code", "is_cov_reqd_cd": "is_cover_required_code",
+    "first_na": "first_name", "middle_na": "middle_name", "last_na": "last_name",
+    "person_addl_attr_id": "person_additional_attribute_id", "dob_dt": "birth_date",
+    "itprwy_cd": "itprwy_code", "gender_cd": "gender_code", "effv_end_dt": "effective_end_date",
+}
