@@ -7,7 +7,7 @@ is an equi-join on a distinct key, so it can never multiply data rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,22 +21,53 @@ def current_codes(ref: DataFrame) -> DataFrame:
     return ref.filter(F.col("effective_end_date").isNull())
 
 
+# Control codes the rules test for; their ids are resolved once per code table.
+CONTROL_CODES = ("YES", "NO", "SMT", "ACT", "DEN_INI", "CNC", "SUSP", "HOME_PHONE",
+                 "MAILING_ADDRESS", "HOME_ADDRESS")
+
+_RESOLVED: dict[tuple[int, tuple[str, ...]], list[tuple]] = {}
+
+
+def _control_rows(ref: DataFrame, codes: tuple[str, ...]) -> list[tuple]:
+    """(id, type, code, is_current) of the code rows with the given texts.
+
+    The result is bounded by the number of code texts asked for (a few rows of a
+    fixed-size code table), so it is fetched once and reused as literals; the ids
+    then fold into filters that reach the Parquet scans.
+    """
+    key = (ref.semanticHash(), codes)
+    if key not in _RESOLVED:
+        rows = (ref.filter(F.col("reference_code").isin(list(codes)))
+                .select("reference_data_id", "reference_type", "reference_code",
+                        F.col("effective_end_date").isNull().alias("current")).collect())
+        _RESOLVED[key] = [tuple(r) for r in rows]
+    return _RESOLVED[key]
+
+
 def code_ids(ref: DataFrame, code: str | list[str], ref_type: str | None = None,
-             current_only: bool = True) -> DataFrame:
-    """Distinct ids (``code_id``) of the code rows with the given text."""
-    rows = current_codes(ref) if current_only else ref
+             current_only: bool = True) -> list[int]:
+    """Ids of the code rows with the given text (current rows only by default)."""
     codes = [code] if isinstance(code, str) else list(code)
-    rows = rows.filter(F.col("reference_code").isin(codes))
-    if ref_type is not None:
-        rows = rows.filter(F.col("reference_type") == ref_type)
-    return rows.select(F.col("reference_data_id").alias("code_id")).distinct()
+    vocab = CONTROL_CODES if set(codes) <= set(CONTROL_CODES) else tuple(sorted(set(codes)))
+    out = set()
+    for rid, rtype, rcode, current in _control_rows(ref, vocab):
+        if rcode in codes and (ref_type is None or rtype == ref_type) and (
+                current or not current_only):
+            out.add(int(rid))
+    return sorted(out)
+
+
+def is_code(column: str | Column, ids: list[int]) -> Column:
+    """The column holds one of the ids (false for null)."""
+    c = F.col(column) if isinstance(column, str) else column
+    if not ids:
+        return F.lit(False)
+    return F.coalesce(c.isin(ids), F.lit(False))
 
 
-def flag_code(df: DataFrame, column: str, ids: DataFrame, out: str) -> DataFrame:
+def flag_code(df: DataFrame, column: str, ids: list[int], out: str) -> DataFrame:
     """Add boolean ``out``: ``column`` holds one of ``ids`` (false for null)."""
-    marker = dimension(ids.select(F.col("code_id").alias(f"_{out}_id")))
-    joined = df.join(marker, df[column] == marker[f"_{out}_id"], "left")
-    return joined.withColumn(out, F.col(f"_{out}_id").isNotNull()).drop(f"_{out}_id")
+    return df.withColumn(out, is_code(column, ids))
 
 
 def decode_code(df: DataFrame, column: str, ref: DataFrame, out: str,

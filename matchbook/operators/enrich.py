@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.functions.codes import (code_ids, dimension, flag_code, translate_by_id,
+from matchbook.functions.codes import (code_ids, flag_code, is_code, translate_by_id,
                                        translate_by_text)
 from matchbook.functions.windows import top1
 from matchbook.operators.picks import (_NO_ID_SQL, _YES_ID_SQL, LATEST_ATTRIBUTES_SQL,
@@ -83,10 +83,8 @@ WHERE m.effective_end_date IS NULL
 def home_phone(contacts: DataFrame, ref: DataFrame) -> DataFrame:
     """Current home phone flagged YES or NO (null flags excluded): YES first, then newest id."""
     rows = current_rows(contacts).filter(F.col("contact_kind") == "PHONE")
-    home_ids = code_ids(ref, "HOME_PHONE").withColumnRenamed("code_id", "_home")
-    rows = rows.join(dimension(home_ids), rows["phone_type_code"] == F.col("_home"), "left_semi")
-    flag_ids = code_ids(ref, ["YES", "NO"]).withColumnRenamed("code_id", "_yn")
-    rows = rows.join(dimension(flag_ids), rows["is_primary_code"] == F.col("_yn"), "left_semi")
+    rows = rows.filter(is_code("phone_type_code", code_ids(ref, "HOME_PHONE"))
+                       & is_code("is_primary_code", code_ids(ref, ["YES", "NO"])))
     rows = flag_code(rows, "is_primary_code", code_ids(ref, "YES"), "_yes")
     picked = top1(rows, ["person_membership_id"],
                   [F.col("_yes").desc(), F.col("person_contact_id").desc()])

@@ -130,15 +130,20 @@ def open_snapshots(snapshot: DataFrame) -> DataFrame:
                            & switch_is_off("mul_match_sw"))
 
 
-def candidate_edges(carrier: DataFrame, snapshot: DataFrame,
-                    tiers=DEFAULT_TIERS) -> DataFrame:
+def candidate_edges(carrier: DataFrame, snapshot: DataFrame, tiers=DEFAULT_TIERS,
+                    scored: bool = False) -> DataFrame:
     """Every (carrier row, snapshot) pair found by any tier, with its lowest tier.
 
     Each tier is an equi-join on normalised keys after dropping rows with a null
-    key; adaptive execution splits a hot key's partitions (skew join).
+    key; adaptive execution splits a hot key's partitions (skew join).  With
+    ``scored`` the narrowing score is computed inside each tier join, from the
+    match columns carried along, so no second join back to either side is needed.
     """
     c_types = dict(carrier.dtypes)
     s_types = dict(snapshot.dtypes)
+    c_extra = [F.col(x).alias(f"c_{x}") for x in CARRIER_MATCH_COLS if x != "seq_num"] if scored else []
+    s_extra = [F.col(x).alias(f"s_{x}") for x in SNAPSHOT_MATCH_COLS
+               if x != "person_mbrsh_id"] if scored else []
     edges = None
     for t in tiers:
         ck = [_tier_key(c, t.case_insensitive, c_types[c]).alias(f"_k{i}")
@@ -146,16 +151,22 @@ def candidate_edges(carrier: DataFrame, snapshot: DataFrame,
         sk = [_tier_key(c, t.case_insensitive, s_types[c]).alias(f"_k{i}")
               for i, c in enumerate(t.snapshot_cols)]
         left = carrier.select("seq_num", F.col("recon_month").alias("_month"),
-                              normalize_key("carrier_name").alias("_carrier"), *ck)
+                              normalize_key("carrier_name").alias("_carrier"), *ck, *c_extra)
         right = snapshot.select("person_mbrsh_id", F.col("recon_month").alias("_month"),
-                                normalize_key("carrier_name").alias("_carrier"), *sk)
+                                normalize_key("carrier_name").alias("_carrier"), *sk, *s_extra)
         keys = ["_month", "_carrier"] + [f"_k{i}" for i in range(len(ck))]
         left = left.dropna(subset=keys)
         right = right.dropna(subset=keys)
-        pairs = left.join(right, keys, "inner").select(
-            "seq_num", "person_mbrsh_id", F.lit(t.number).alias("tier"))
+        joined = left.join(right, keys, "inner")
+        cols = ["seq_num", "person_mbrsh_id", F.lit(t.number).alias("tier")]
+        if scored:
+            cols.append(_score_expr().alias("score"))
+        pairs = joined.select(*cols)
         edges = pairs if edges is None else edges.unionByName(pairs)
-    return edges.groupBy("seq_num", "person_mbrsh_id").agg(F.min("tier").alias("tier"))
+    aggs = [F.min("tier").alias("tier")]
+    if scored:
+        aggs.append(F.max("score").alias("score"))
+    return edges.groupBy("seq_num", "person_mbrsh_id").agg(*aggs)
 
 
 def lowest_tier(edges: DataFrame) -> DataFrame:
@@ -180,6 +191,21 @@ SNAPSHOT_MATCH_COLS = ["person_mbrsh_id", "claim_num", "first_na", "last_na", "b
                        "plan_cd", "cov_str_dt", "cov_end_dt"]
 
 
+def _score_expr(stages=NARROW_STAGES) -> Column:
+    """The stage flags as bits, first stage highest, over ``c_``/``s_`` match columns."""
+    no_ids = blank_to_null("c_mbr_ssn_num").isNull() & blank_to_null("c_annuitant_num").isNull()
+    score = F.lit(0)
+    n = len(stages)
+    for i, (name, pairs) in enumerate(stages):
+        flag = F.lit(True)
+        for ccol, scol in pairs:
+            flag = flag & loose_equals(f"c_{ccol}", f"s_{scol}")
+        if name == "claim":
+            flag = flag | no_ids
+        score = score + F.when(flag, F.lit(1 << (n - 1 - i))).otherwise(F.lit(0))
+    return score
+
+
 def narrowing_score(edges: DataFrame, carrier: DataFrame, snapshot: DataFrame,
                     stages=NARROW_STAGES) -> DataFrame:
     """Add ``score``: the stage flags as bits, first stage highest.
@@ -193,17 +219,7 @@ def narrowing_score(edges: DataFrame, carrier: DataFrame, snapshot: DataFrame,
     s = snapshot.select(*[F.col(x).alias(f"s_{x}") for x in SNAPSHOT_MATCH_COLS])
     rows = (edges.join(c, edges["seq_num"] == c["c_seq_num"], "inner")
             .join(s, edges["person_mbrsh_id"] == s["s_person_mbrsh_id"], "inner"))
-    no_ids = blank_to_null("c_mbr_ssn_num").isNull() & blank_to_null("c_annuitant_num").isNull()
-    score = F.lit(0)
-    n = len(stages)
-    for i, (name, pairs) in enumerate(stages):
-        flag = F.lit(True)
-        for ccol, scol in pairs:
-            flag = flag & loose_equals(f"c_{ccol}", f"s_{scol}")
-        if name == "claim":
-            flag = flag | no_ids
-        score = score + F.when(flag, F.lit(1 << (n - 1 - i))).otherwise(F.lit(0))
-    return rows.select(*edges.columns, score.alias("score"))
+    return rows.select(*edges.columns, _score_expr(stages).alias("score"))
 
 
 def survivors(scored: DataFrame) -> DataFrame:
@@ -263,7 +279,7 @@ def match_with_reservation(edges: DataFrame, carrier_rows: DataFrame) -> DataFra
 def match_links(carrier_rows: DataFrame, snapshot: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
     """Match pending carrier rows to open snapshots in load order, with reservation."""
     pool = open_snapshots(snapshot)
-    edges = narrowing_score(candidate_edges(carrier_rows, pool, tiers), carrier_rows, pool)
+    edges = candidate_edges(carrier_rows, pool, tiers, scored=True)
     return match_with_reservation(edges, carrier_rows)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +23,14 @@ def assign_seq_num(df: DataFrame, order: Sequence[Column], start: int = 1,
     bounded by the partition count) give each partition its offset.
     ``order`` must end with a unique column so the numbering is repeatable.
     """
-    tagged = (df.orderBy(*order)
+    # The range partitioner samples its input before shuffling it; keeping the input
+    # avoids computing the upstream plan twice.
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = (base.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = cut_lineage(tagged)
+    base.unpersist()
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     # One row per partition: a global running sum over it is tiny.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

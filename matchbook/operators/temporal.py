@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.functions.codes import code_ids, dimension
+from matchbook.functions.codes import code_ids, is_code
 from matchbook.functions.dates import lit_date, month_bounds, years_before
 from matchbook.session import cut_lineage
 
@@ -149,8 +149,7 @@ def continuous_coverage_start(enrollments: DataFrame, ref: DataFrame,
     spans = current_rows(enrollments, "effv_end_dt").filter(
         F.col("member_cov_start_dt").isNotNull())
     spans = valid_coverage(spans)
-    marker = dimension(ids.withColumnRenamed("code_id", "_status_id"))
-    spans = spans.join(marker, spans["member_enrt_status_cd"] == marker["_status_id"], "left_semi")
+    spans = spans.filter(is_code("member_enrt_status_cd", ids))
     spans = spans.select("plan_enrt_mbr_id", "person_mbrsh_id", "enrt_cd",
                          "member_cov_start_dt", "member_cov_end_dt")
 

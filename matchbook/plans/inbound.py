@@ -46,7 +46,6 @@ def strict_edges(carrier_rows: DataFrame, pool: DataFrame) -> DataFrame:
     first_id = (F.when(blank_to_null("mbr_ssn_num").isNotNull(), F.lit(1))
                 .when(blank_to_null("annuitant_num").isNotNull(), F.lit(2)).otherwise(F.lit(3)))
     tiers = carrier_rows.select("seq_num", first_id.alias("_first_tier"))
-    edges = m.candidate_edges(carrier_rows, pool)
     # The strict rule looks only in the first identifier's tier, whatever the others find.
     per_tier = None
     for t in m.DEFAULT_TIERS:
@@ -68,7 +67,7 @@ def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFram
     if mode == "strict":
         edges = strict_edges(ready, pool)
     else:
-        edges = m.narrowing_score(m.candidate_edges(ready, pool), ready, pool)
+        edges = m.candidate_edges(ready, pool, scored=True)
     links = m.match_with_reservation(edges, ready)
 
     statuses = m.flag_out_of_month(
