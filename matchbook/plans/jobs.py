@@ -576,3 +576,21 @@ def build_history_snapshot(spark: SparkSession, sf_dir: str, month: str = MONTH,
                            years: int = LOOKBACK_YEARS) -> DataFrame:
     return snapshot.build_history_snapshot(sources(spark, sf_dir), month, batch_run_id, now,
                                            recon_date, None, years)
+
+
+def match_outcome_summary(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Carrier rows of the month's inbound batch per carrier, outcome and tier used."""
+    from pyspark.sql import functions as F
+    from matchbook.functions.expressions import normalize_key
+    from matchbook.operators.matching import match_links as links
+    checked = _validated(spark, sf_dir)
+    ready = checked.filter(F.col("processing_status") == "P")
+    outcome = links(ready, _snapshot_of(spark, sf_dir, month)).select(
+        "seq_num", "match_kind", "tier")
+    rows = checked.select("seq_num", "carrier_name", "processing_status").join(
+        outcome, "seq_num", "left")
+    kind = F.coalesce(F.col("match_kind"), F.when(F.col("processing_status") == "R",
+                                                  F.lit("rejected")))
+    return (rows.groupBy(normalize_key("carrier_name", "upper").alias("carrier_name"),
+                         kind.alias("outcome"), "tier")
+            .agg(F.count(F.lit(1)).alias("rows")))
