@@ -323,3 +323,62 @@ QUALIFY row_number() OVER (PARTITION BY recon_month, appln_id, pm_id
                            ORDER BY updated_dt DESC NULLS LAST, created_dt DESC NULLS LAST,
                                     seq_num DESC) = 1
 """
+
+
+def _two_picks(rows: DataFrame, key: str, first: list, second: list, keep: dict[str, str],
+               first_cols: dict[str, str], second_cols: dict[str, str]) -> DataFrame:
+    """Two top-1 picks over one shuffle: both windows share the partitioning by ``key``,
+    and the final per-key aggregation needs no further exchange."""
+    from pyspark.sql import Window
+    w1 = Window.partitionBy(key).orderBy(*first)
+    w2 = Window.partitionBy(key).orderBy(*second)
+    ranked = rows.withColumn("_r1", F.row_number().over(w1)).withColumn(
+        "_r2", F.row_number().over(w2))
+    ranked = ranked.filter((F.col("_r1") == 1) | (F.col("_r2") == 1))
+    aggs = []
+    for src, dst in first_cols.items():
+        aggs.append(F.max(F.when(F.col("_r1") == 1, F.col(src))).alias(dst))
+    for src, dst in second_cols.items():
+        aggs.append(F.max(F.when(F.col("_r2") == 1, F.col(src))).alias(dst))
+    aggs += [F.max(F.when(F.col("_r1") == 1, F.lit(True))).alias(keep["first"]),
+             F.max(F.when(F.col("_r2") == 1, F.lit(True))).alias(keep["second"])]
+    return ranked.groupBy(key).agg(*aggs)
+
+
+def preferred_contacts(contacts: DataFrame, ref: DataFrame) -> DataFrame:
+    """Preferred phone and preferred email per membership from one pass over contacts.
+
+    Same picks as ``preferred_phone`` and ``preferred_email``: each kind's rows come
+    first in their own ordering, and a pick only counts when it is of that kind.
+    """
+    rows = current_rows(contacts).filter(F.col("contact_kind").isin("PHONE", "EMAIL"))
+    rows = flag_code(rows, "is_primary_code", code_ids(ref, "YES"), "_primary")
+    rest = [F.col("_primary").desc(), F.col("effective_start_date").desc_nulls_first(),
+            F.col("update_datetime").desc_nulls_last(), F.col("person_contact_id").desc()]
+    phone_first = [(F.col("contact_kind") == "PHONE").desc()] + rest
+    email_first = [(F.col("contact_kind") == "EMAIL").desc()] + rest
+    rows = rows.withColumns({
+        "_phone": F.when(F.col("contact_kind") == "PHONE", F.col("phone_number")),
+        "_email": F.when(F.col("contact_kind") == "EMAIL", F.col("email")),
+    })
+    return _two_picks(rows, "person_membership_id", phone_first, email_first,
+                      {"first": "_has_phone", "second": "_has_email"},
+                      {"_phone": "phone_number"}, {"_email": "email"})
+
+
+def preferred_addresses(addresses: DataFrame, ref: DataFrame) -> DataFrame:
+    """Preferred mailing and home address per membership from one pass over addresses.
+
+    Same picks as ``preferred_mail_address`` (``m_`` columns) and
+    ``preferred_home_address`` (``h_`` columns).
+    """
+    rows = flag_code(current_rows(addresses), "is_mailing_address_code", code_ids(ref, "YES"),
+                     "_mail")
+    rows = flag_code(rows, "is_mailing_address_code", code_ids(ref, "NO"), "_no")
+    rows = rows.withColumn("_home", F.col("_no") | F.col("is_mailing_address_code").isNull())
+    tail = [F.col("effective_start_date").desc_nulls_first(), F.col("person_address_id").desc()]
+    return _two_picks(rows, "person_membership_id", [F.col("_mail").desc()] + tail,
+                      [F.col("_home").desc()] + tail,
+                      {"first": "_has_mail", "second": "_has_home"},
+                      {c: f"m_{c}" for c in ADDRESS_COLUMNS},
+                      {c: f"h_{c}" for c in ADDRESS_COLUMNS})

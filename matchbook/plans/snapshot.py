@@ -18,9 +18,8 @@ from matchbook.functions.windows import top1
 from matchbook.operators.enrich import with_primary_flag
 from matchbook.operators.ordering import assign_seq_num
 from matchbook.operators.picks import (latest_attributes, latest_employment, latest_name,
-                                       latest_plan, plans_with_carrier, preferred_email,
-                                       preferred_home_address, preferred_mail_address,
-                                       preferred_phone, primary_subscriber)
+                                       latest_plan, plans_with_carrier, preferred_addresses,
+                                       preferred_contacts, primary_subscriber)
 from matchbook.operators.temporal import current_rows, lookback_filter
 from matchbook.sources.schemas import column_names, SNAPSHOT_SCHEMA
 from matchbook.sources.tables import Sources
@@ -63,24 +62,21 @@ def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.da
         "csa_csf_num": "claim_num"}, "la")
     emp = _lookup(latest_employment(src.person_employment), "person_mbrsh_id", {
         "member_type": "member_type", "payroll_office_number": "payroll_office_number"}, "le")
-    phone = _lookup(preferred_phone(src.person_contact, ref), "person_membership_id",
-                    {"phone_number": "phone_num"}, "ph")
-    email = _lookup(preferred_email(src.person_contact, ref), "person_membership_id",
-                    {"email": "email"}, "em")
-    mail = _lookup(preferred_mail_address(src.person_adr, ref), "person_membership_id", {
-        "line1_address": "adr_str_1", "line2_address": "adr_str_2",
-        "line3_address": "adr_str_3", "city": "city_na", "state_code": "state_cd",
-        "zip_code": "zip_code", "country_code": "ctry_cd"}, "ma")
-    home = _lookup(preferred_home_address(src.person_adr, ref), "person_membership_id", {
-        "line1_address": "home_adr_str_1", "line2_address": "home_adr_str_2",
-        "line3_address": "home_adr_str_3", "city": "home_city_na",
-        "state_code": "home_state_cd", "zip_code": "home_zip_code",
-        "country_code": "home_ctry_cd"}, "ha")
+    contact = _lookup(preferred_contacts(src.person_contact, ref), "person_membership_id",
+                      {"phone_number": "phone_num", "email": "email"}, "pc")
+    addr = _lookup(preferred_addresses(src.person_adr, ref), "person_membership_id", {
+        "m_line1_address": "adr_str_1", "m_line2_address": "adr_str_2",
+        "m_line3_address": "adr_str_3", "m_city": "city_na", "m_state_code": "state_cd",
+        "m_zip_code": "zip_code", "m_country_code": "ctry_cd",
+        "h_line1_address": "home_adr_str_1", "h_line2_address": "home_adr_str_2",
+        "h_line3_address": "home_adr_str_3", "h_city": "home_city_na",
+        "h_state_code": "home_state_cd", "h_zip_code": "home_zip_code",
+        "h_country_code": "home_ctry_cd"}, "pa")
     pss = _lookup(primary_subscriber(src.person_mbrsh, src.person_addl_attr, ref, attrs),
                   "application_id", {"subscr_ssn_num": "subscr_ssn_num"}, "ps")
 
-    for lookup, prefix in ((name, "ln"), (la, "la"), (emp, "le"), (phone, "ph"), (email, "em"),
-                           (mail, "ma"), (home, "ha")):
+    for lookup, prefix in ((name, "ln"), (la, "la"), (emp, "le"), (contact, "pc"),
+                           (addr, "pa")):
         base = _left(base, lookup, "person_membership_id", prefix)
     base = _left(base, pss, "application_id", "ps")
 
