@@ -305,8 +305,9 @@ def assign_seq_num(spark: SparkSession, sf_dir: str, start: int = 1) -> DataFram
     carrier = sources(spark, sf_dir).carrier_feed
     out = ordering.assign_seq_num(carrier.select("seq_num", "file_process_dt",
                                                  "source_file_name"),
-                                  [F.col("file_process_dt").asc_nulls_first(),
-                                   F.col("source_file_name").asc_nulls_first(),
+                                  # Ascending with nulls last, the source database's default.
+                                  [F.col("file_process_dt").asc_nulls_last(),
+                                   F.col("source_file_name").asc_nulls_last(),
                                    F.col("seq_num").asc()], start=start)
     return out.select("seq_num", "new_seq")
 
