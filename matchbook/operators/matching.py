@@ -232,55 +232,76 @@ def survivors(scored: DataFrame) -> DataFrame:
 
 # --- one-at-a-time rule by conflict-free rounds ---------------------------------------
 
-def match_with_reservation(edges: DataFrame, carrier_rows: DataFrame) -> DataFrame:
+@dataclass
+class Reservation:
+    """Outcome of matching with reservation.
+
+    ``links``: one row per carrier row (seq_num, match_kind, tier, survivors,
+    snap_person_mbrsh_id).  ``taken``: one row per (seq_num, person_mbrsh_id) survivor
+    that left the pool, kept as rows so no survivor group is gathered into one value.
+    """
+    links: DataFrame
+    taken: DataFrame
+
+
+def reserve(edges: DataFrame, carrier_rows: DataFrame) -> Reservation:
     """Decide every carrier row as if rows were taken one at a time in seq_num order.
 
     ``edges``: (seq_num, person_mbrsh_id, tier, score) over the open pool.
-    Returns one row per carrier row: seq_num, match_kind (exact, multi, none), tier,
-    survivors, snap_person_mbrsh_id and the survivor ids (``taken``).
     """
     active = cut_lineage(edges.select("seq_num", "person_mbrsh_id", "tier", "score"))
-    decided = None
-    rounds = 0
+    decided, taken = None, None
     while not active.isEmpty():
-        rounds += 1
         by_row = Window.partitionBy("seq_num")
         by_snap = Window.partitionBy("person_mbrsh_id")
         e = (active.withColumn("_first", F.min("seq_num").over(by_snap))
              .withColumn("_ready", F.min((F.col("_first") == F.col("seq_num")).cast("int"))
                          .over(by_row)))
         ready = e.filter(F.col("_ready") == 1).drop("_first", "_ready")
-        chosen = survivors(lowest_tier(ready))
+        chosen = cut_lineage(survivors(lowest_tier(ready)).select(
+            "seq_num", "person_mbrsh_id", "tier"))
         now = (chosen.groupBy("seq_num")
                .agg(F.min("tier").alias("tier"), F.count(F.lit(1)).cast("int").alias("survivors"),
-                    F.max("person_mbrsh_id").alias("snap_person_mbrsh_id"),
-                    F.collect_list("person_mbrsh_id").alias("taken")))
-        now = cut_lineage(now)
-        taken = now.select("seq_num", F.explode("taken").alias("person_mbrsh_id"))
-        active = (active.join(now.select("seq_num"), "seq_num", "left_anti")
-                  .join(taken.select("person_mbrsh_id"), "person_mbrsh_id", "left_anti"))
+                    F.max("person_mbrsh_id").alias("snap_person_mbrsh_id")))
+        gone = chosen.select("seq_num", "person_mbrsh_id")
+        active = (active.join(chosen.select("seq_num").distinct(), "seq_num", "left_anti")
+                  .join(gone.select("person_mbrsh_id"), "person_mbrsh_id", "left_anti"))
         active = cut_lineage(active)
         decided = now if decided is None else decided.unionByName(now)
+        taken = gone if taken is None else taken.unionByName(gone)
     base = carrier_rows.select("seq_num")
     if decided is None:
         out = base.select("seq_num", F.lit(None).cast("int").alias("tier"),
                           F.lit(0).alias("survivors"),
-                          F.lit(None).cast("long").alias("snap_person_mbrsh_id"),
-                          F.lit(None).cast("array<long>").alias("taken"))
+                          F.lit(None).cast("long").alias("snap_person_mbrsh_id"))
+        taken = edges.sparkSession.createDataFrame([], "seq_num long, person_mbrsh_id long")
     else:
         out = base.join(decided, "seq_num", "left")
     kind = (F.when(F.col("survivors") == 1, F.lit("exact"))
             .when(F.col("survivors") > 1, F.lit("multi")).otherwise(F.lit("none")))
-    return out.select("seq_num", kind.alias("match_kind"), "tier",
-                      F.coalesce("survivors", F.lit(0)).cast("int").alias("survivors"),
-                      "snap_person_mbrsh_id", "taken")
+    links = out.select("seq_num", kind.alias("match_kind"), "tier",
+                       F.coalesce("survivors", F.lit(0)).cast("int").alias("survivors"),
+                       "snap_person_mbrsh_id")
+    return Reservation(links, taken)
 
 
-def match_links(carrier_rows: DataFrame, snapshot: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
+def match_with_reservation(edges: DataFrame, carrier_rows: DataFrame) -> DataFrame:
+    """One row per carrier row: seq_num, match_kind (exact, multi, none), tier, survivors
+    and the linked snapshot, under the one-at-a-time rule (see ``reserve``)."""
+    return reserve(edges, carrier_rows).links
+
+
+def reserve_links(carrier_rows: DataFrame, snapshot: DataFrame,
+                  tiers=DEFAULT_TIERS) -> Reservation:
     """Match pending carrier rows to open snapshots in load order, with reservation."""
     pool = open_snapshots(snapshot)
     edges = candidate_edges(carrier_rows, pool, tiers, scored=True)
-    return match_with_reservation(edges, carrier_rows)
+    return reserve(edges, carrier_rows)
+
+
+def match_links(carrier_rows: DataFrame, snapshot: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
+    """Match pending carrier rows to open snapshots in load order, with reservation."""
+    return reserve_links(carrier_rows, snapshot, tiers).links
 
 
 def tiered_candidates(carrier_rows: DataFrame, snapshot: DataFrame,
@@ -340,16 +361,16 @@ def flag_out_of_month(statuses: DataFrame, links: DataFrame, month: str) -> Data
     return rows.withColumn("processing_status", status).drop("match_kind")
 
 
-def snapshot_switches(links: DataFrame, carrier_rows: DataFrame) -> DataFrame:
+def snapshot_switches(links: DataFrame, taken: DataFrame, carrier_rows: DataFrame) -> DataFrame:
     """Per snapshot touched by a match: its new switches and carrier ids.
 
     Every survivor of a multi-match gets ``mul_match_sw=Y``; the linked snapshot
     also gets ``matched_sw=Y``; an exact match sets ``matched_sw=Y``,
     ``mul_match_sw=N``.  Linked snapshots take the carrier row's ids.
     """
-    matched = links.filter(F.col("match_kind").isin("exact", "multi"))
-    taken = matched.select("seq_num", "match_kind", "snap_person_mbrsh_id",
-                           F.explode("taken").alias("person_mbrsh_id"))
+    matched = links.filter(F.col("match_kind").isin("exact", "multi")).select(
+        "seq_num", "match_kind", "snap_person_mbrsh_id")
+    taken = taken.join(matched, "seq_num", "inner")
     ids = carrier_rows.select("seq_num", F.col("subscr_id").alias("_subscr_id"),
                               F.col("mbr_id").alias("_mbr_id"))
     taken = taken.join(ids, "seq_num", "left")

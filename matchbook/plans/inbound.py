@@ -68,7 +68,8 @@ def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFram
         edges = strict_edges(ready, pool)
     else:
         edges = m.candidate_edges(ready, pool, scored=True)
-    links = m.match_with_reservation(edges, ready)
+    reservation = m.reserve(edges, ready)
+    links = reservation.links
 
     statuses = m.flag_out_of_month(
         checked.select("seq_num", "processing_status", "cov_start_dt", "cov_end_dt"), links, month)
@@ -86,7 +87,7 @@ def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFram
         "snap_person_mbrsh_id", F.lit(None).cast("long"))
     new_carrier = apply_updates(staged, rows, ["seq_num"], m.INBOUND_JOB, now)
 
-    switches = m.snapshot_switches(links, ready)
+    switches = m.snapshot_switches(links, reservation.taken, ready)
     new_snapshot = m.apply_snapshot_switches(snapshot, switches)
     sub = m.writeback_subscriber_id(enrollments, links, ready, snapshot)
     mem = m.writeback_member_id(enrollments, links, ready, snapshot)

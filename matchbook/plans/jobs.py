@@ -417,7 +417,7 @@ def narrow_candidates(spark: SparkSession, sf_dir: str, month: str = MONTH) -> D
 
 def match_links(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
     from matchbook.operators.matching import match_links as links
-    return links(_ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month)).drop("taken")
+    return links(_ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month))
 
 
 def plan_start_candidates(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:

@@ -69,9 +69,10 @@ def test_golden_links(golden):
 
 def test_golden_switches(golden):
     carrier, snaps = golden
-    links = m.match_links(carrier, snaps)
+    res = m.reserve_links(carrier, snaps)
     after = {r["person_mbrsh_id"]: (r["matched_sw"], r["mul_match_sw"]) for r in
-             m.apply_snapshot_switches(snaps, m.snapshot_switches(links, carrier)).collect()}
+             m.apply_snapshot_switches(snaps, m.snapshot_switches(res.links, res.taken,
+                                                                  carrier)).collect()}
     assert after[6] == (None, "Y") and after[7] == ("Y", "Y")
     assert after[1] == ("Y", "N") and after[4] == (None, None) and after[11] == (None, None)
 
@@ -132,9 +133,15 @@ def test_month_links_equal_one_at_a_time_rule(spark, sf001):
 
 
 def test_no_snapshot_taken_twice(spark, sf001):
-    links = m.match_links(jobs._ready(spark, sf001), jobs._snapshot_of(spark, sf001, jobs.MONTH))
-    taken = [x for r in links.collect() for x in (r["taken"] or [])]
+    res = m.reserve_links(jobs._ready(spark, sf001), jobs._snapshot_of(spark, sf001, jobs.MONTH))
+    taken = [r["person_mbrsh_id"] for r in res.taken.collect()]
     assert len(taken) == len(set(taken))
+    # Every matched row's survivors left the pool, and nothing else did.
+    counts = {r["seq_num"]: r["survivors"] for r in res.links.collect() if r["survivors"]}
+    per_row = {}
+    for r in res.taken.collect():
+        per_row[r["seq_num"]] = per_row.get(r["seq_num"], 0) + 1
+    assert per_row == counts
 
 
 def test_validation_rejects_missing_birth_date(spark):
