@@ -1,7 +1,8 @@
 """Code-table lookups: code ids, decoding and outbound translation.
 
 The code table (``ref_code``) and the plan catalog are fixed-size dimensions
-that do not grow with the data, so they are broadcast explicitly.  Every lookup
+that do not grow with the data, so they are broadcast explicitly once their row
+count is checked.  Every lookup
 is an equi-join on a distinct key, so it can never multiply data rows.
 """
 
@@ -11,9 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dimension(df: DataFrame) -> DataFrame:
-    """Mark a fixed-size dimension (code table or plan catalog) for broadcast."""
-    return F.broadcast(df)
+# Largest dimension, in rows, that is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+_ROW_COUNTS: dict[int, int] = {}
+
+
+def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a dimension (code table or plan catalog) once its row count is
+    checked to be at most ``max_rows``; a larger one is left to the planner, which
+    shuffles both sides or broadcasts by measured size under adaptive execution.
+    The count is taken once per distinct plan."""
+    key = df.semanticHash()
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
 
 
 def current_codes(ref: DataFrame) -> DataFrame:
