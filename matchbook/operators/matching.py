@@ -342,6 +342,93 @@ def plan_start_candidates(carrier_rows: DataFrame, snapshot: DataFrame) -> DataF
         "seq_num", "person_mbrsh_id").distinct()
 
 
+def _loose_sql(a: str, b: str) -> str:
+    """SQL form of ``loose_equals``: trimmed, case-insensitive, blank equal to null."""
+    def k(x):
+        return f"lower(nullif(trim(CAST({x} AS VARCHAR)), ''))"
+    return f"({k(a)} IS NOT DISTINCT FROM {k(b)})"
+
+
+def _key_sql(x: str, lower: bool = False) -> str:
+    t = f"nullif(trim({x}), '')"
+    return f"lower({t})" if lower else t
+
+
+# Pending, valid carrier rows of the latest pending month and the open snapshots of
+# the month ({snapshot} is the month snapshot's SQL), then each carrier row's
+# candidates from its lowest tier.
+_CANDIDATE_CTES = """
+c AS (
+  SELECT * FROM carrier_feed
+  WHERE processing_status = 'P'
+    AND recon_month = (SELECT max(recon_month) FROM carrier_feed WHERE processing_status = 'P')
+    AND NOT """ + _mandatory_sql() + """
+),
+s AS (
+  SELECT * FROM ({snapshot}) snap
+  WHERE processing_status = 'P' AND coalesce(matched_sw, 'N') = 'N'
+    AND coalesce(mul_match_sw, 'N') = 'N'
+),
+edges AS (
+  SELECT c.seq_num, s.person_mbrsh_id, 1 AS tier FROM c JOIN s
+    ON c.recon_month = s.recon_month
+   AND """ + _key_sql("c.carrier_name", True) + " = " + _key_sql("s.carrier_name", True) + """
+   AND """ + _key_sql("c.mbr_ssn_num") + " = " + _key_sql("s.mbr_ssn_num") + """
+  UNION ALL
+  SELECT c.seq_num, s.person_mbrsh_id, 2 FROM c JOIN s
+    ON c.recon_month = s.recon_month
+   AND """ + _key_sql("c.carrier_name", True) + " = " + _key_sql("s.carrier_name", True) + """
+   AND """ + _key_sql("c.annuitant_num") + " = " + _key_sql("s.claim_num") + """
+  UNION ALL
+  SELECT c.seq_num, s.person_mbrsh_id, 3 FROM c JOIN s
+    ON c.recon_month = s.recon_month
+   AND """ + _key_sql("c.carrier_name", True) + " = " + _key_sql("s.carrier_name", True) + """
+   AND """ + _key_sql("c.first_na", True) + " = " + _key_sql("s.first_na", True) + """
+   AND """ + _key_sql("c.last_na", True) + " = " + _key_sql("s.last_na", True) + """
+   AND c.birth_dt = s.birth_dt
+),
+tiered AS (
+  SELECT seq_num, person_mbrsh_id, tier
+  FROM (SELECT seq_num, person_mbrsh_id, min(tier) AS tier FROM edges GROUP BY ALL) pairs
+  QUALIFY tier = min(tier) OVER (PARTITION BY seq_num)
+)"""
+
+TIERED_CANDIDATES_SQL = "WITH " + _CANDIDATE_CTES + """
+SELECT seq_num, person_mbrsh_id, CAST(tier AS INTEGER) AS tier FROM tiered
+"""
+
+# Stage flags as bits, first stage highest; survivors hold their row's greatest score.
+NARROW_CANDIDATES_SQL = "WITH " + _CANDIDATE_CTES + """,
+scored AS (
+  SELECT t.seq_num, t.person_mbrsh_id,
+    16 * CAST((""" + _loose_sql("c.annuitant_num", "s.claim_num") + """
+               OR (""" + _key_sql("c.mbr_ssn_num") + " IS NULL AND " + _key_sql(
+    "c.annuitant_num") + """ IS NULL)) AS INTEGER)
+    + 8 * CAST((""" + _loose_sql("c.first_na", "s.first_na") + " AND " + _loose_sql(
+    "c.last_na", "s.last_na") + " AND " + _loose_sql("c.birth_dt", "s.birth_dt") + """)
+               AS INTEGER)
+    + 4 * CAST(""" + _loose_sql("c.plan_cd", "s.plan_cd") + """ AS INTEGER)
+    + 2 * CAST(""" + _loose_sql("c.cov_start_dt", "s.cov_str_dt") + """ AS INTEGER)
+    + CAST(""" + _loose_sql("c.cov_end_dt", "s.cov_end_dt") + """ AS INTEGER) AS score
+  FROM tiered t JOIN c ON t.seq_num = c.seq_num
+  JOIN s ON t.person_mbrsh_id = s.person_mbrsh_id
+),
+best AS (SELECT * FROM scored QUALIFY score = max(score) OVER (PARTITION BY seq_num))
+SELECT seq_num, person_mbrsh_id,
+       CAST(count(*) OVER (PARTITION BY seq_num) AS INTEGER) AS survivors
+FROM best
+"""
+
+PLAN_START_CANDIDATES_SQL = "WITH " + _CANDIDATE_CTES.replace(
+    """  WHERE processing_status = 'P' AND coalesce(matched_sw, 'N') = 'N'
+    AND coalesce(mul_match_sw, 'N') = 'N'""",
+    """  WHERE NOT (coalesce(matched_sw, 'N') = 'Y' AND coalesce(mul_match_sw, 'N') = 'Y')""") + """
+SELECT DISTINCT c.seq_num, s.person_mbrsh_id
+FROM c JOIN s ON c.plan_cd = s.plan_cd AND c.cov_start_dt = s.cov_str_dt
+             AND c.recon_month = s.recon_month
+"""
+
+
 # --- applying the outcome ------------------------------------------------------------
 
 def flag_out_of_month(statuses: DataFrame, links: DataFrame, month: str) -> DataFrame:

@@ -155,6 +155,12 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_row_counts_sql(names: Sequence[str]) -> str:
+    """SQL for ``table_row_counts`` over tables registered under their names."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n.lower()}' AS table_name, count(*) AS rows FROM {n}" for n in names)
+
+
 def key_audit_one(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """Null keys, distinct keys, repeated keys and extra rows of one table's declared key."""
     any_null = F.lit(False)

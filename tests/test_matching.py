@@ -166,3 +166,23 @@ def test_out_of_month_flag(spark):
         rows.select("seq_num", "processing_status", "cov_start_dt", "cov_end_dt"), links,
         "202612").collect()}
     assert got == {1: "NM", 2: "P", 3: "NM"}
+
+
+def _with_month_snapshot(sql: str) -> str:
+    from matchbook.plans import snapshot
+    snap = jobs.render_sql(snapshot.BUILD_MONTH_SNAPSHOT_SQL, month=jobs.MONTH, seq_start=1,
+                           batch_run_id=jobs.BATCH, now=jobs.CLOCK)
+    return sql.replace("{snapshot}", snap)
+
+
+CANDIDATE_CASES = [
+    ("tiered_candidates", jobs.tiered_candidates, m.TIERED_CANDIDATES_SQL),
+    ("narrow_candidates", jobs.narrow_candidates, m.NARROW_CANDIDATES_SQL),
+    ("plan_start_candidates", jobs.plan_start_candidates, m.PLAN_START_CANDIDATES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CANDIDATE_CASES, ids=[c[0] for c in CANDIDATE_CASES])
+def test_candidates_match_sql(spark, odd, name, job, sql):
+    from oracle import assert_same, connect
+    assert_same(job(spark, odd), connect(odd), _with_month_snapshot(sql))

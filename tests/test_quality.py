@@ -53,3 +53,8 @@ def test_schema_audit_flags_expected_columns(spark, sf001):
     rows = jobs.schema_audit(spark, sf001)
     assert rows.filter(~F.col("present")).count() == 0
     assert rows.filter(~F.col("type_ok")).count() == 0
+
+
+def test_table_row_counts_match_sql(spark, odd):
+    assert_same(jobs.table_row_counts(spark, odd), connect(odd),
+                quality.table_row_counts_sql(jobs.AUDITED_TABLES))
