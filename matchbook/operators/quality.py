@@ -162,20 +162,24 @@ def table_row_counts_sql(names: Sequence[str]) -> str:
 
 
 def key_audit_one(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """Null keys, distinct keys, repeated keys and extra rows of one table's declared key."""
+    """Null keys, distinct keys, repeated keys and extra rows of one table's declared key.
+
+    One grouping by the key gives everything: rows with a null key part fall into
+    groups flagged as null, and map-side partial aggregation keeps a hot key (or a
+    mass of null keys) to one row per task before the shuffle.
+    """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    per_key = (df.filter(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.count(F.lit(1)).alias("distinct_keys"),
-                    F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_keys")))
-    totals = df.agg(F.count(F.lit(1)).alias("rows"),
-                    F.count(F.when(any_null, 1)).alias("null_keys"))
-    # Both sides are single aggregate rows; join them on a constant label.
-    totals = totals.withColumn("table_name", F.lit(name))
-    per_key = per_key.withColumn("table_name", F.lit(name))
-    out = totals.join(per_key, "table_name")
-    return out.select("table_name", "rows", "null_keys", "distinct_keys", "repeated_keys",
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
+    out = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).cast("long")
+        .alias("null_keys"),
+        F.count(F.when(~F.col("_null"), 1)).alias("distinct_keys"),
+        F.count(F.when(~F.col("_null") & (F.col("_n") > 1), 1)).alias("repeated_keys"))
+    return out.select(F.lit(name).alias("table_name"), "rows", "null_keys", "distinct_keys",
+                      "repeated_keys",
                       (F.col("rows") - F.col("distinct_keys") - F.col("null_keys"))
                       .alias("extra_rows"))
 
@@ -191,6 +195,23 @@ def key_audit(tables: Mapping[str, DataFrame],
     return out
 
 
+def key_audit_sql(names: Sequence[str],
+                  keys: Mapping[str, Sequence[str]] | None = None) -> str:
+    """SQL for ``key_audit`` over tables registered under their names."""
+    keys = keys or SOURCE_KEYS
+    parts = []
+    for t in names:
+        ks = keys.get(t, (column_types(SOURCE_SCHEMAS[t])[0][0],))
+        any_null = " OR ".join(f"{k} IS NULL" for k in ks)
+        parts.append(f"""SELECT '{t}' AS table_name, r.rows, r.null_keys, k.distinct_keys,
+       k.repeated_keys, r.rows - k.distinct_keys - r.null_keys AS extra_rows
+FROM (SELECT count(*) AS rows, count(*) FILTER (WHERE {any_null}) AS null_keys FROM {t}) r,
+     (SELECT count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS repeated_keys
+      FROM (SELECT count(*) AS n FROM {t} WHERE NOT ({any_null})
+            GROUP BY {", ".join(ks)}) g) k""")
+    return "\nUNION ALL\n".join(parts)
+
+
 def _type_name(dtype: str) -> str:
     return {"bigint": "long", "int": "int", "integer": "int", "string": "string",
             "date": "date", "timestamp_ntz": "timestamp_ntz", "timestamp": "timestamp",
@@ -273,3 +294,26 @@ def temporal_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             "it.nulls", "rows")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def temporal_profile_sql(names: Sequence[str]) -> str:
+    """SQL for ``temporal_profile`` over tables registered under their names, with the
+    declared column types."""
+    parts = []
+    for t in names:
+        for c, typ in column_types(SOURCE_SCHEMAS[t]):
+            if not (typ in ("date", "timestamp", "timestamp_ntz")
+                    or any(p.strip("%") in c.lower() for p in TEMPORAL_NAME_PATTERNS)):
+                continue
+            if typ == "date":
+                lo, hi = f"strftime(min({c}), '%Y-%m-%d')", f"strftime(max({c}), '%Y-%m-%d')"
+            elif typ.startswith("timestamp"):
+                fmt = "'%Y-%m-%d %H:%M:%S.%f'"
+                lo, hi = f"strftime(min({c}), {fmt})", f"strftime(max({c}), {fmt})"
+            else:
+                lo, hi = f"min(CAST({c} AS VARCHAR))", f"max(CAST({c} AS VARCHAR))"
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                         f"'{_type_name(typ)}' AS data_type, {lo} AS min_value, "
+                         f"{hi} AS max_value, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+                         f"count(*) AS rows FROM {t}")
+    return "\nUNION ALL\n".join(parts)

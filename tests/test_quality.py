@@ -58,3 +58,10 @@ def test_schema_audit_flags_expected_columns(spark, sf001):
 def test_table_row_counts_match_sql(spark, odd):
     assert_same(jobs.table_row_counts(spark, odd), connect(odd),
                 quality.table_row_counts_sql(jobs.AUDITED_TABLES))
+
+
+def test_key_audit_and_temporal_profile_match_sql(spark, odd):
+    con = connect(odd)
+    assert_same(jobs.key_audit(spark, odd), con, quality.key_audit_sql(jobs.AUDITED_TABLES))
+    assert_same(jobs.temporal_profile(spark, odd), con,
+                quality.temporal_profile_sql(jobs.AUDITED_TABLES))
