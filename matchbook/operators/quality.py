@@ -58,6 +58,16 @@ def fill_rates(df: DataFrame, columns: Mapping[str, str] | None = None,
           for c, name in columns.items()])
 
 
+def fill_rates_sql(columns: Mapping[str, str] | None = None) -> str:
+    """SQL for ``fill_rates`` over the rows given as ``{rows}``; the percent is rounded
+    half away from zero in integer arithmetic."""
+    columns = columns or FILL_COLUMNS
+    pcts = [f"CAST(((20000 * count({c}) + count(*)) // (2 * count(*))) / 100.0 "
+            f"AS DECIMAL(5,2)) AS {name}" for c, name in columns.items()]
+    return ("SELECT recon_month, count(*) AS total_rows,\n       " + ",\n       ".join(pcts)
+            + "\nFROM ({rows}) r GROUP BY recon_month")
+
+
 @dataclass(frozen=True)
 class Gate:
     """One load gate: a metric, a threshold and the direction that passes."""

@@ -74,6 +74,20 @@ def backfill_merge(snapshot: DataFrame, latest: DataFrame, who: str, now,
     return rows.withColumns(changes).select(*snapshot.columns, "hit")
 
 
+# Snapshot rows ({snapshot}) filled from the newest reported carrier records ({latest}).
+BACKFILL_MERGE_SQL = """
+WITH t AS ({snapshot}),
+src AS (SELECT *, TRUE AS _hit FROM ({latest}) l)
+SELECT t.person_mbrsh_id, t.recon_month, t.appln_id,
+       """ + ",\n       ".join(f"coalesce(src.{c}, t.{c}) AS {c}" for c in BACKFILL_COLUMNS) + """,
+       CASE WHEN src._hit THEN '{who}' ELSE t.updated_by END AS updated_by,
+       CASE WHEN src._hit THEN TIMESTAMP '{now}' ELSE t.updated_dt END AS updated_dt,
+       coalesce(src._hit, FALSE) AS hit
+FROM t LEFT JOIN src
+  ON """ + " AND ".join(f"t.{k} = src.{k}" for k in BACKFILL_KEYS) + """
+"""
+
+
 INSERT_KEY = ("person_mbrsh_id", "plan_cd", "recon_month", "cov_str_dt")
 
 

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from matchbook.functions.dates import month_bounds
 from matchbook.operators.ordering import assign_seq_num
-from matchbook.operators.picks import latest_carrier_record
+from matchbook.operators.picks import LATEST_CARRIER_RECORD_SQL, latest_carrier_record
 from matchbook.operators.quality import DEFAULT_GATES, Gate, quality_gates
-from matchbook.operators.updates import backfill_merge
-from matchbook.plans.snapshot import SNAPSHOT_JOB, build_month_snapshot
+from matchbook.operators.updates import BACKFILL_COLUMNS, BACKFILL_MERGE_SQL, backfill_merge
+from matchbook.plans.snapshot import BUILD_MONTH_SNAPSHOT_SQL, SNAPSHOT_JOB, build_month_snapshot
 from matchbook.sources.schemas import SNAPSHOT_SCHEMA
 from matchbook.sources.storage import PartitionedTable
 from matchbook.sources.tables import Sources
@@ -38,6 +39,28 @@ def backfilled_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.dat
     return backfill_merge(snap, latest, SNAPSHOT_JOB, now)
 
 
+def backfilled_snapshot_sql(month: str, batch_run_id: int, now: dt.datetime,
+                            all_columns: bool = False) -> str:
+    """SQL for ``backfilled_snapshot`` (its key, backfilled and stamp columns and ``hit``;
+    with ``all_columns``, every snapshot column and ``hit``)."""
+    def fill(text: str, **params) -> str:
+        for k, v in params.items():
+            text = text.replace("{" + k + "}", str(v))
+        return text
+
+    first, last = month_bounds(month)
+    snap = fill(BUILD_MONTH_SNAPSHOT_SQL, month=month, first_day=first.isoformat(),
+                last_day=last.isoformat(), seq_start=1, batch_run_id=batch_run_id, now=now)
+    latest = fill(LATEST_CARRIER_RECORD_SQL, month=month)
+    sql = BACKFILL_MERGE_SQL
+    if all_columns:
+        replaced = ", ".join(BACKFILL_COLUMNS + ("updated_by", "updated_dt"))
+        sql = sql.replace("SELECT t.person_mbrsh_id, t.recon_month, t.appln_id,",
+                          f"SELECT t.* EXCLUDE ({replaced}),")
+    return fill(sql, who=SNAPSHOT_JOB, now=now).replace("{snapshot}", snap).replace(
+        "{latest}", latest)
+
+
 @dataclass
 class LoadResult:
     recon_month: str

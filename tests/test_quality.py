@@ -65,3 +65,12 @@ def test_key_audit_and_temporal_profile_match_sql(spark, odd):
     assert_same(jobs.key_audit(spark, odd), con, quality.key_audit_sql(jobs.AUDITED_TABLES))
     assert_same(jobs.temporal_profile(spark, odd), con,
                 quality.temporal_profile_sql(jobs.AUDITED_TABLES))
+
+
+def test_backfill_and_fill_rates_match_sql(spark, odd):
+    from matchbook.plans.load import backfilled_snapshot_sql
+    con = connect(odd)
+    args = (jobs.PRIOR_MONTH, jobs.BATCH, jobs.CLOCK)
+    assert_same(jobs.backfill_merge(spark, odd), con, backfilled_snapshot_sql(*args))
+    assert_same(jobs.fill_rates(spark, odd), con, quality.fill_rates_sql().replace(
+        "{rows}", backfilled_snapshot_sql(*args, all_columns=True)))
