@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from matchbook.functions.dates import lit_date, month_bounds
 from matchbook.functions.expressions import (blank_to_null, key_or_missing, loose_equals,
                                              normalize_key, open_end, switch_is_off)
+from matchbook.operators.ordering import rank_within_groups
 from matchbook.session import cut_lineage
 
 MANDATORY_FIELDS = ("first_na", "subscr_ssn_num", "birth_dt", "cov_start_dt")
@@ -565,10 +566,9 @@ def reprocess_pairs(snapshot: DataFrame, carrier: DataFrame) -> DataFrame:
     c = reported.select("seq_num", *c_keys, F.col("cov_start_dt").alias(f"_g{n}"),
                         open_end("cov_end_dt").alias(f"_g{n + 1}"))
     keys = [f"_g{i}" for i in range(n + 2)]
-    s = s.withColumn("_rank", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(F.col("person_mbrsh_id").asc())))
-    c = c.withColumn("_rank", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(F.col("seq_num").desc())))
+    # Ranks by a distributed sort, so one large group of equal values is not one task.
+    s = rank_within_groups(s, keys, [F.col("person_mbrsh_id").asc()])
+    c = rank_within_groups(c, keys, [F.col("seq_num").desc()])
     cond = [s[k].eqNullSafe(c[k]) for k in keys] + [s["_rank"] == c["_rank"]]
     return s.join(c, cond, "inner").select(s["person_mbrsh_id"], c["seq_num"])
 

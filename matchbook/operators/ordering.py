@@ -41,6 +41,28 @@ def assign_seq_num(df: DataFrame, order: Sequence[Column], start: int = 1,
     ).drop("_pid", "_mid", "_m0", "_off")
 
 
+def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                       out: str = "_rank") -> DataFrame:
+    """``row_number()`` within groups of equal ``keys`` (nulls equal), in ``order``.
+
+    A window would send each group to one task; here the rows are numbered by one
+    distributed sort on (keys, order), which spreads a hot group over many tasks,
+    and each group's first number (a partial aggregation, one row per group) is
+    subtracted.  ``order`` must end with a unique column.
+    """
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    numbered = assign_seq_num(df, sort, start=0, out="_global")
+    firsts = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
+    firsts = firsts.select(*[F.col(k).alias(f"_gk_{k}") for k in keys], "_first")
+    cond = None
+    for k in keys:
+        term = numbered[k].eqNullSafe(firsts[f"_gk_{k}"])
+        cond = term if cond is None else cond & term
+    joined = numbered.join(firsts, cond, "inner")
+    return joined.withColumn(out, (F.col("_global") - F.col("_first") + 1).cast("long")).drop(
+        "_global", "_first", *[f"_gk_{k}" for k in keys])
+
+
 ASSIGN_SEQ_NUM_SQL = """
 SELECT seq_num,
        CAST({start} - 1 + row_number() OVER (ORDER BY file_process_dt, source_file_name, seq_num)

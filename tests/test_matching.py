@@ -186,3 +186,30 @@ CANDIDATE_CASES = [
 def test_candidates_match_sql(spark, odd, name, job, sql):
     from oracle import assert_same, connect
     assert_same(job(spark, odd), connect(odd), _with_month_snapshot(sql))
+
+
+def test_reprocess_pairs_by_rank_within_equal_values(spark):
+    """Within a group of equal values the n-th open snapshot (ascending id) takes the
+    n-th reported carrier row (descending seq_num); text compares trimmed and
+    case-insensitive, null equals null, and leftovers stay unpaired."""
+    common = {"logical_id": "LG1", "mbr_ssn_num": "900000001", "plan_cd": "A"}
+    snaps = snapshot_rows(spark, [
+        {"person_mbrsh_id": 11, **common, "claim_num": None, "cov_str_dt": JAN},
+        {"person_mbrsh_id": 12, **common, "claim_num": None, "cov_str_dt": JAN},
+        {"person_mbrsh_id": 13, **common, "claim_num": None, "cov_str_dt": JAN},
+        {"person_mbrsh_id": 14, **common, "claim_num": "C1", "cov_str_dt": JAN},
+        {"person_mbrsh_id": 15, **common, "claim_num": None, "cov_str_dt": JAN,
+         "matched_sw": "Y"},
+    ])
+    carrier = carrier_rows(spark, [
+        {"seq_num": 1, "logical_id": " lg1 ", "mbr_ssn_num": "900000001", "plan_cd": "a",
+         "carrier_name": "kapa ", "processing_status": "S", "cov_start_dt": JAN,
+         "recon_month": "202611"},
+        {"seq_num": 2, **common, "processing_status": "S", "cov_start_dt": JAN},
+        {"seq_num": 3, **common, "processing_status": "P", "cov_start_dt": JAN},
+        {"seq_num": 4, **common, "annuitant_num": "C1", "processing_status": "S",
+         "cov_start_dt": JAN, "cov_end_dt": MAR},
+    ])
+    got = {(r["person_mbrsh_id"], r["seq_num"])
+           for r in m.reprocess_pairs(snaps, carrier).collect()}
+    assert got == {(11, 2), (12, 1)}

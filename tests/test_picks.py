@@ -65,3 +65,16 @@ def test_dimension_broadcasts_only_within_its_row_bound(spark):
     hinted = dimension(small)
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert dimension(small, max_rows=5) is small
+
+
+def test_rank_within_groups_equals_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    # One hot group (a third of the rows), null keys and single-row groups.
+    rows = ([(1, "a", i) for i in range(300)] + [(None, None, 1000 + i) for i in range(50)]
+            + [(2, None, 2000 + i) for i in range(40)] + [(i, "b", 3000 + i) for i in range(500)])
+    df = spark.createDataFrame(rows, "k1 int, k2 string, id long").repartition(7)
+    got = ordering.rank_within_groups(df, ["k1", "k2"], [F.col("id").desc()], out="r")
+    want = df.withColumn("r", F.row_number().over(
+        Window.partitionBy("k1", "k2").orderBy(F.col("id").desc())))
+    assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
