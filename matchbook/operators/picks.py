@@ -12,7 +12,7 @@ tables; ``{first_day}``-style fields are filled with the run parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions.codes import code_ids, dimension, flag_code
@@ -329,7 +329,6 @@ def _two_picks(rows: DataFrame, key: str, first: list, second: list, keep: dict[
                first_cols: dict[str, str], second_cols: dict[str, str]) -> DataFrame:
     """Two top-1 picks over one shuffle: both windows share the partitioning by ``key``,
     and the final per-key aggregation needs no further exchange."""
-    from pyspark.sql import Window
     w1 = Window.partitionBy(key).orderBy(*first)
     w2 = Window.partitionBy(key).orderBy(*second)
     ranked = rows.withColumn("_r1", F.row_number().over(w1)).withColumn(
