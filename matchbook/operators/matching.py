@@ -253,14 +253,20 @@ def reserve(edges: DataFrame, carrier_rows: DataFrame) -> Reservation:
     active = cut_lineage(edges.select("seq_num", "person_mbrsh_id", "tier", "score"))
     decided, taken = None, None
     while not active.isEmpty():
-        by_row = Window.partitionBy("seq_num")
-        by_snap = Window.partitionBy("person_mbrsh_id")
-        e = (active.withColumn("_first", F.min("seq_num").over(by_snap))
-             .withColumn("_ready", F.min((F.col("_first") == F.col("seq_num")).cast("int"))
-                         .over(by_row)))
-        ready = e.filter(F.col("_ready") == 1).drop("_first", "_ready")
-        chosen = cut_lineage(survivors(lowest_tier(ready)).select(
-            "seq_num", "person_mbrsh_id", "tier"))
+        # A row is ready when it is the earliest claimant of every one of its candidates.
+        # Aggregations joined back (not windows), so a snapshot claimed by very many
+        # rows is partially aggregated and its join split by adaptive execution.
+        first = active.groupBy("person_mbrsh_id").agg(F.min("seq_num").alias("_first"))
+        blocked = (active.join(first, "person_mbrsh_id")
+                   .filter(F.col("_first") != F.col("seq_num")).select("seq_num").distinct())
+        ready = active.join(blocked, "seq_num", "left_anti")
+        # Survivors: lowest tier first, then the greatest score within it.
+        best = ready.groupBy("seq_num").agg(
+            F.min(F.struct(F.col("tier").alias("t"), (-F.col("score")).alias("ns")))
+            .alias("_best"))
+        chosen = ready.join(best, "seq_num").filter(
+            (F.col("tier") == F.col("_best.t")) & (F.col("score") == -F.col("_best.ns")))
+        chosen = cut_lineage(chosen.select("seq_num", "person_mbrsh_id", "tier"))
         now = (chosen.groupBy("seq_num")
                .agg(F.min("tier").alias("tier"), F.count(F.lit(1)).cast("int").alias("survivors"),
                     F.max("person_mbrsh_id").alias("snap_person_mbrsh_id")))
