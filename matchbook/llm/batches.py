@@ -34,3 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def text_id(column: str = "doc_id") -> Column:
     """The id as text, as the sampling rules hash it; a null id hashes as empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let executors delete shuffle files that no live DataFrame needs.
+
+    Spark deletes them once the driver's garbage is collected, which it does by itself only
+    every half hour.  Between the steps of a long job that would hold all steps' files on disk.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchbook.llm.batches import read_table, shuffle_partitions, slices
+from matchbook.llm.batches import (read_table, release_shuffle_files, shuffle_partitions,
+                                   slices)
 from matchbook.llm.rolling_hash import (gram_hashes, prefix_sums, scramble, substring_hashes,
                                         window_minima)
 from matchbook.session import cut_lineage
@@ -245,15 +246,17 @@ def find_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
                         F.hash(text).alias("text_key"), text.alias("text"))
     named = keyed.where("doc_id is not null").drop("row")
     found = cut_lineage(_find_anchors(named, buckets).groupBy("bucket").applyInArrow(_settle, _FOUND))
+    release_shuffle_files(docs.sparkSession)
 
     def gathered(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.groupBy("doc_id", "text_key").agg(
             *[F.flatten(F.collect_list(c)).alias(c) for c in columns])
 
     unsettled = gathered(found.where("size(open) > 0"), "open", "open_keys")
-    around = _cut_surroundings(named.dropDuplicates(["doc_id", "text_key"]).join(
-        unsettled, ["doc_id", "text_key"]), buckets)
-    refined = around.groupBy("bucket").applyInArrow(_refine, _FOUND)
+    refined = cut_lineage(
+        _cut_surroundings(named.join(unsettled, ["doc_id", "text_key"]), buckets)
+        .groupBy("bucket").applyInArrow(_refine, _FOUND))
+    release_shuffle_files(docs.sparkSession)
     none = F.array().cast("array<int>")
     covered = gathered(
         found.where("size(settled) > 0").select("doc_id", "text_key", "settled", none.alias("strings"))
