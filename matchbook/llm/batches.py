@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -41,5 +43,9 @@ def release_shuffle_files(spark: SparkSession) -> None:
 
     Spark deletes them once the driver's garbage is collected, which it does by itself only
     every half hour.  Between the steps of a long job that would hold all steps' files on disk.
+    Plans go in a first collection and what they refer to in a second.
     """
-    spark.sparkContext._jvm.System.gc()
+    gc.collect()
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
