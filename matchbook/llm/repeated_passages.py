@@ -31,6 +31,7 @@ from matchbook.session import cut_lineage
 
 LENGTH = 50
 GRAM = 20
+BUCKETS_PER_PARTITION = 4  # a task holds one bucket at a time
 REACH = LENGTH - GRAM  # bytes on either side of an anchor that a string with it can cover
 
 _BUCKETS = "bucket int, keys binary, contexts binary, docs binary, starts binary, texts binary"
@@ -240,7 +241,7 @@ def find_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     cut in two goes as a whole).  A null text is empty.  Rows without an id neither
     lose bytes nor count as earlier; rows that repeat an id never shorten one another.
     """
-    buckets = shuffle_partitions(docs.sparkSession)
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         F.hash(text).alias("text_key"), text.alias("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matchbook.llm.batches import read_table, slices, text_id, texts_of
 
-SAMPLE = 3000  # labelled documents of each class that a model is fitted on, at most
+SAMPLE = 1000  # labelled documents of each class that a model is fitted on, at most
 STEMS = (5, 6)  # lengths of word starts that count as features
 MAX_FEATURES = 4096
 MIN_Z = 5.0  # of a feature's lead among toxic documents
@@ -78,11 +78,18 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _pick_features(bags: list[list[set[str]]], labels: np.ndarray) -> dict[str, int]:
+def _bag(text: str) -> list[set[str]]:
+    """The features of each sentence."""
+    return [{f for w in _WORD.findall(s) for f in features(w)} for _, s in sentences(text.lower())]
+
+
+def _pick_features(texts: list[str], labels: np.ndarray) -> dict[str, int]:
     """Features that occur in clearly more toxic documents than chance would have it."""
     seen = (Counter(), Counter())
-    for bag, label in zip(bags, labels):
-        seen[label].update(set().union(*bag))
+    for label in (1, 0):  # only features of toxic documents matter in the others
+        for text in (t for t, y in zip(texts, labels) if y == label):
+            found = set().union(*_bag(text))
+            seen[label].update(found if label else found & seen[1].keys())
     n0, n1 = np.sum(labels == 0), np.sum(labels == 1)
     lead = {}
     for f, k1 in seen[1].items():
@@ -100,12 +107,10 @@ def fit(texts: list[str], labels: np.ndarray, odds: float = 1.0, steps: int = 40
     """
     if not (labels == 0).any() or not (labels == 1).any():
         return ToxicityModel({}, -30.0)
-    bags = [[{f for w in _WORD.findall(s) for f in features(w)} for _, s in sentences(t.lower())]
-            for t in texts]
-    index = _pick_features(bags, labels)
+    index = _pick_features(texts, labels)
     rows: dict[tuple, int] = defaultdict(int)  # sentences with the same features, by document
-    for d, bag in enumerate(bags):
-        for s in bag:
+    for d, text in enumerate(texts):
+        for s in _bag(text):
             if known := tuple(sorted(index[f] for f in s if f in index)):
                 rows[d, known] += 1
     if not rows:
