@@ -26,7 +26,7 @@ from matchbook.llm.word_cache import WordCache
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a space inside pieces
-CACHED_PAIRS = 4_000_000
+CACHED_PAIRS = 500_000
 
 
 class PieceTable:

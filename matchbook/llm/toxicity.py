@@ -26,7 +26,7 @@ SAMPLE = 1000  # labelled documents of each class that a model is fitted on, at
 STEMS = (5, 6)  # lengths of word starts that count as features
 MAX_FEATURES = 4096
 MIN_Z = 5.0  # of a feature's lead among toxic documents
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")

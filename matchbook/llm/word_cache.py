@@ -14,7 +14,7 @@ class WordCache:
     call to the next, so a long-lived worker's memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], limit: int = 1_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], limit: int = 300_000) -> None:
         self.encode, self.limit = encode, limit
         self._clear()
 
