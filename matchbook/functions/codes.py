@@ -1,34 +1,18 @@
 """Code-table lookups: code ids, decoding and outbound translation.
 
 The code table (``ref_code``) and the plan catalog are fixed-size dimensions
-that do not grow with the data, so they are broadcast explicitly once their row
-count is checked.  Every lookup
-is an equi-join on a distinct key, so it can never multiply data rows.
+that do not grow with the data, so adaptive execution broadcasts them by measured
+size.  Every lookup is an equi-join on a distinct key, so it can never multiply data rows.
 """
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest dimension, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-_ROW_COUNTS: dict[int, int] = {}
-
-
-def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a dimension (code table or plan catalog) once its row count is
-    checked to be at most ``max_rows``; a larger one is left to the planner, which
-    shuffles both sides or broadcasts by measured size under adaptive execution.
-    The count is taken once per distinct plan."""
-    key = df.semanticHash()
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
-
-
 def current_codes(ref: DataFrame) -> DataFrame:
     """Code rows with no effective end date."""
     return ref.filter(F.col("effective_end_date").isNull())
@@ -38,7 +22,8 @@ def current_codes(ref: DataFrame) -> DataFrame:
 CONTROL_CODES = ("YES", "NO", "SMT", "ACT", "DEN_INI", "CNC", "SUSP", "HOME_PHONE",
                  "MAILING_ADDRESS", "HOME_ADDRESS")
 
-_RESOLVED: dict[tuple[int, tuple[str, ...]], list[tuple]] = {}
+# By table object, so that a run that reads the code table anew sees its new content.
+_RESOLVED: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[tuple]]] = WeakKeyDictionary()
 
 
 def _control_rows(ref: DataFrame, codes: tuple[str, ...]) -> list[tuple]:
@@ -48,13 +33,13 @@ def _control_rows(ref: DataFrame, codes: tuple[str, ...]) -> list[tuple]:
     fixed-size code table), so it is fetched once and reused as literals; the ids
     then fold into filters that reach the Parquet scans.
     """
-    key = (ref.semanticHash(), codes)
-    if key not in _RESOLVED:
+    known = _RESOLVED.setdefault(ref, {})
+    if codes not in known:
         rows = (ref.filter(F.col("reference_code").isin(list(codes)))
                 .select("reference_data_id", "reference_type", "reference_code",
                         F.col("effective_end_date").isNull().alias("current")).collect())
-        _RESOLVED[key] = [tuple(r) for r in rows]
-    return _RESOLVED[key]
+        known[codes] = [tuple(r) for r in rows]
+    return known[codes]
 
 
 def code_ids(ref: DataFrame, code: str | list[str], ref_type: str | None = None,
@@ -89,7 +74,7 @@ def decode_code(df: DataFrame, column: str, ref: DataFrame, out: str,
     rows = current_codes(ref) if current_only else ref
     if ref_type is not None:
         rows = rows.filter(F.col("reference_type") == ref_type)
-    lookup = dimension(rows.select(F.col("reference_data_id").alias(f"_{out}_id"),
+    lookup = (rows.select(F.col("reference_data_id").alias(f"_{out}_id"),
                                    F.col("reference_code").alias(out)))
     return df.join(lookup, df[column] == lookup[f"_{out}_id"], "left").drop(f"_{out}_id")
 
@@ -100,7 +85,7 @@ def translate_by_id(df: DataFrame, column: str, ref: DataFrame, ref_type: str, o
     rows = ref.filter(F.col("reference_type") == ref_type)
     if current_only:
         rows = current_codes(rows)
-    lookup = dimension(rows.select(F.col("reference_data_id").alias(f"_{out}_id"),
+    lookup = (rows.select(F.col("reference_data_id").alias(f"_{out}_id"),
                                    F.col("rcno_code").alias(f"_{out}_rc")))
     joined = df.join(lookup, df[column] == lookup[f"_{out}_id"], "left")
     value = F.col(f"_{out}_rc")
@@ -121,6 +106,5 @@ def translate_by_text(df: DataFrame, column: str, ref: DataFrame, ref_type: str,
         rows = current_codes(rows)
     lookup = (rows.groupBy(F.col("reference_code").alias(f"_{out}_tx"))
               .agg(F.min_by("rcno_code", "reference_data_id").alias(f"_{out}_rc")))
-    lookup = dimension(lookup)
     joined = df.join(lookup, df[column] == lookup[f"_{out}_tx"], "left")
     return joined.withColumn(out, F.col(f"_{out}_rc")).drop(f"_{out}_tx", f"_{out}_rc")

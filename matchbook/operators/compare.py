@@ -72,14 +72,14 @@ def _side(df: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
 SNAPSHOT_SIDE = ["person_mbrsh_id", "seq_num", "recon_month", "carrier_name"] + [
     f.snapshot_col for f in FIELDS]
 CARRIER_SIDE = ["seq_num", "recon_month", "carrier_name", "processing_status",
-                "snap_person_mbrsh_id"] + sorted({f.carrier_col for f in FIELDS})
+                "snap_person_mbrsh_id", "snap_rec_seq_num"] + sorted({f.carrier_col for f in FIELDS})
 
 
 def pair_records(carrier: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each carrier row beside its linked snapshot (``c_`` and ``s_`` prefixed sides)."""
     c = _side(carrier, "c_", CARRIER_SIDE)
     s = _side(snapshot, "s_", SNAPSHOT_SIDE)
-    return c.join(s, c["c_snap_person_mbrsh_id"] == s["s_person_mbrsh_id"], "left")
+    return c.join(s, c["c_snap_rec_seq_num"] == s["s_seq_num"], "left")
 
 
 def with_field_flags(pairs: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def with_field_flags(pairs: DataFrame) -> DataFrame:
 
 def field_match_flags(carrier: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Flags for every linked pair of carrier row and snapshot."""
-    linked = carrier.filter(F.col("snap_person_mbrsh_id").isNotNull())
+    linked = carrier.filter(F.col("snap_rec_seq_num").isNotNull())
     pairs = with_field_flags(pair_records(linked, snapshot).filter(
         F.col("s_person_mbrsh_id").isNotNull()))
     return pairs.select(F.col("c_seq_num").alias("menr_rec_seq_num"),
@@ -122,10 +122,10 @@ def outbound_detail(carrier: DataFrame, snapshot: DataFrame, month: str) -> Data
                                    F.col("s_carrier_name")),
     })
 
-    linked_ids = carrier.filter(F.col("snap_person_mbrsh_id").isNotNull()).select(
-        F.col("snap_person_mbrsh_id").alias("person_mbrsh_id")).distinct()
+    linked_ids = carrier.filter(F.col("snap_rec_seq_num").isNotNull()).select(
+        F.col("snap_rec_seq_num").alias("seq_num")).distinct()
     lonely = open_snapshots(snapshot.filter(F.col("recon_month") == month)).join(
-        linked_ids, "person_mbrsh_id", "left_anti")
+        linked_ids, "seq_num", "left_anti")
     s = _side(lonely, "s_", SNAPSHOT_SIDE)
     snap_rows = s.withColumns({f"{f.name}_match_flag": F.lit("I") for f in FIELDS}).withColumns({
         "subscr_id_match_flag": F.lit("F"), "mbr_id_match_flag": F.lit("F"),
@@ -151,17 +151,20 @@ def finalize_statuses(outbound: DataFrame) -> DataFrame:
         F.when(F.col("snap_person_mbrsh_id").isNotNull(), F.lit("I")).alias("snap_status"))
 
 
-def apply_final_statuses(carrier: DataFrame, snapshot: DataFrame, outbound: DataFrame,
+def apply_final_statuses(carrier: DataFrame, snapshot: DataFrame, detail: DataFrame,
                          who: str, now) -> tuple[DataFrame, DataFrame]:
-    """Reported carrier rows go to ``S``; reported snapshots go to ``I``."""
+    """Reported carrier rows go to ``S``; reported snapshots go to ``I``.
+
+    ``detail`` holds the rows of ``outbound_detail``, which number the snapshot rows.
+    """
     from matchbook.operators.updates import apply_updates
-    sent = outbound.filter(F.col("menr_rec_seq_num").isNotNull()).select(
+    sent = detail.filter(F.col("menr_rec_seq_num").isNotNull()).select(
         F.col("menr_rec_seq_num").alias("seq_num"), F.lit("S").alias("processing_status"))
-    seen = outbound.filter(F.col("snap_person_mbrsh_id").isNotNull()).select(
-        F.col("snap_person_mbrsh_id").alias("person_mbrsh_id"),
+    seen = detail.filter(F.col("s_seq_num").isNotNull()).select(
+        F.col("s_seq_num").alias("seq_num"),
         F.lit("I").alias("processing_status")).distinct()
     return (apply_updates(carrier, sent, ["seq_num"], who, now),
-            apply_updates(snapshot, seen, ["person_mbrsh_id"], who, now))
+            apply_updates(snapshot, seen, ["seq_num"], who, now))
 
 
 def plan_counts(snapshot: DataFrame, carrier: DataFrame, month: str,

@@ -100,6 +100,33 @@ GROUP BY ALL
 """
 
 
+def hot_key_blocks(carrier_rows: DataFrame, snapshot: DataFrame, least: int = 3) -> DataFrame:
+    """Lookup keys that ``least`` or more carrier rows or snapshots share, with both counts.
+
+    Placeholder values stand out here before they slow matching down.  Both sides are counted
+    per key before they meet, so a hot key costs no more than another.
+    """
+    sides = []
+    for rows, side, ids in ((carrier_rows, "carrier_rows", ("mbr_ssn_num", "annuitant_num")),
+                            (snapshot, "snapshots", ("mbr_ssn_num", "claim_num"))):
+        names = [normalize_key(c, "lower").alias(c) for c in ("first_na", "last_na")]
+        no_names = [F.lit(None).cast("string").alias(c) for c in ("first_na", "last_na")]
+        kinds = [rows.select(F.lit(kind).alias("key_kind"), normalize_key(c, "none").alias("key_value"),
+                             *no_names, F.lit(None).cast("date").alias("birth_dt")).dropna(
+                                 subset=["key_value"]) for kind, c in zip(("ssn", "claim"), ids)]
+        kinds.append(rows.select(F.lit("name_dob").alias("key_kind"),
+                                 F.lit(None).cast("string").alias("key_value"), *names, "birth_dt")
+                     .dropna(subset=["first_na", "last_na", "birth_dt"]))
+        sides += [k.withColumn("_side", F.lit(side)) for k in kinds]
+    rows = sides[0]
+    for other in sides[1:]:
+        rows = rows.unionByName(other)
+    return (rows.groupBy("key_kind", "key_value", "first_na", "last_na", "birth_dt")
+            .agg(F.count_if(F.col("_side") == "carrier_rows").alias("carrier_rows"),
+                 F.count_if(F.col("_side") == "snapshots").alias("snapshots"))
+            .filter(F.greatest("carrier_rows", "snapshots") >= least))
+
+
 # --- candidates ----------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -231,7 +258,7 @@ def survivors(scored: DataFrame) -> DataFrame:
     return out.withColumn("survivors", F.count(F.lit(1)).over(w).cast("int"))
 
 
-# --- one-at-a-time rule by conflict-free rounds ---------------------------------------
+# --- one-at-a-time rule by claims ------------------------------------------------------
 
 @dataclass
 class Reservation:
@@ -248,48 +275,43 @@ class Reservation:
 def reserve(edges: DataFrame, carrier_rows: DataFrame) -> Reservation:
     """Decide every carrier row as if rows were taken one at a time in seq_num order.
 
-    ``edges``: (seq_num, person_mbrsh_id, tier, score) over the open pool.
+    ``edges``: (seq_num, person_mbrsh_id, tier, score) over the open pool.  All rows claim their
+    best candidates at once (lowest tier, then greatest score), and a snapshot keeps its
+    earliest claimant.  A claimant is only ever replaced by an earlier one, so whoever comes
+    after it has lost the snapshot for good and claims again among what is left.  Once no row
+    loses anything, every row holds what it would have taken in its turn.
     """
     active = cut_lineage(edges.select("seq_num", "person_mbrsh_id", "tier", "score"))
-    decided, taken = None, None
-    while not active.isEmpty():
-        # A row is ready when it is the earliest claimant of every one of its candidates.
-        # Aggregations joined back (not windows), so a snapshot claimed by very many
-        # rows is partially aggregated and its join split by adaptive execution.
-        first = active.groupBy("person_mbrsh_id").agg(F.min("seq_num").alias("_first"))
-        blocked = (active.join(first, "person_mbrsh_id")
-                   .filter(F.col("_first") != F.col("seq_num")).select("seq_num").distinct())
-        ready = active.join(blocked, "seq_num", "left_anti")
-        # Survivors: lowest tier first, then the greatest score within it.
-        best = ready.groupBy("seq_num").agg(
-            F.min(F.struct(F.col("tier").alias("t"), (-F.col("score")).alias("ns")))
-            .alias("_best"))
-        chosen = ready.join(best, "seq_num").filter(
-            (F.col("tier") == F.col("_best.t")) & (F.col("score") == -F.col("_best.ns")))
-        chosen = cut_lineage(chosen.select("seq_num", "person_mbrsh_id", "tier"))
-        now = (chosen.groupBy("seq_num")
-               .agg(F.min("tier").alias("tier"), F.count(F.lit(1)).cast("int").alias("survivors"),
-                    F.max("person_mbrsh_id").alias("snap_person_mbrsh_id")))
-        gone = chosen.select("seq_num", "person_mbrsh_id")
-        active = (active.join(chosen.select("seq_num").distinct(), "seq_num", "left_anti")
-                  .join(gone.select("person_mbrsh_id"), "person_mbrsh_id", "left_anti"))
-        active = cut_lineage(active)
-        decided = now if decided is None else decided.unionByName(now)
-        taken = gone if taken is None else taken.unionByName(gone)
-    base = carrier_rows.select("seq_num")
-    if decided is None:
-        out = base.select("seq_num", F.lit(None).cast("int").alias("tier"),
-                          F.lit(0).alias("survivors"),
-                          F.lit(None).cast("long").alias("snap_person_mbrsh_id"))
-        taken = edges.sparkSession.createDataFrame([], "seq_num long, person_mbrsh_id long")
-    else:
-        out = base.join(decided, "seq_num", "left")
+    left = active.count()
+    while True:
+        claims = _best_candidates(active)
+        holders = claims.groupBy("person_mbrsh_id").agg(F.min("seq_num").alias("_holder"))
+        kept = cut_lineage(active.join(holders, "person_mbrsh_id", "left")
+                           .filter(F.col("_holder").isNull() | (F.col("seq_num") <= F.col("_holder")))
+                           .select(*active.columns))
+        before, left = left, kept.count()
+        active = kept
+        if left == before:
+            break
+    taken = cut_lineage(_best_candidates(active).select("seq_num", "person_mbrsh_id", "tier"))
+    decided = taken.groupBy("seq_num").agg(
+        F.min("tier").alias("tier"), F.count(F.lit(1)).cast("int").alias("survivors"),
+        F.max("person_mbrsh_id").alias("snap_person_mbrsh_id"))
+    out = carrier_rows.select("seq_num").join(decided, "seq_num", "left")
     kind = (F.when(F.col("survivors") == 1, F.lit("exact"))
             .when(F.col("survivors") > 1, F.lit("multi")).otherwise(F.lit("none")))
     links = out.select("seq_num", kind.alias("match_kind"), "tier",
                        F.coalesce("survivors", F.lit(0)).cast("int").alias("survivors"),
                        "snap_person_mbrsh_id")
-    return Reservation(links, taken)
+    return Reservation(links, taken.drop("tier"))
+
+
+def _best_candidates(edges: DataFrame) -> DataFrame:
+    """Each carrier row's candidates of the lowest tier and, within it, the greatest score."""
+    best = edges.groupBy("seq_num").agg(
+        F.min(F.struct("tier", (-F.col("score")).alias("lack"))).alias("_best"))
+    return edges.join(best, "seq_num").filter(
+        (F.col("tier") == F.col("_best.tier")) & (F.col("score") == -F.col("_best.lack"))).drop("_best")
 
 
 def match_with_reservation(edges: DataFrame, carrier_rows: DataFrame) -> DataFrame:
@@ -494,17 +516,28 @@ def apply_snapshot_switches(snapshot: DataFrame, switches: DataFrame) -> DataFra
     return out.select(*snapshot.columns)
 
 
+def _exactly_linked(links: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Membership (``_pm``) and plan (``_plan``) of each exact match.
+
+    Links that carry the snapshot's own number (``snap_rec_seq_num``) are joined by it, because a
+    snapshot may hold several rows of one membership.
+    """
+    by_number = "snap_rec_seq_num" in links.columns
+    exact = links.filter(F.col("match_kind") == "exact").select(
+        "seq_num", F.col("snap_rec_seq_num" if by_number else "snap_person_mbrsh_id").alias("_link"))
+    rows = snapshot.select(F.col("seq_num" if by_number else "person_mbrsh_id").alias("_link"),
+                           F.col("person_mbrsh_id").alias("_pm"), F.col("plan_cd").alias("_plan"))
+    return exact.join(rows, "_link").drop("_link")
+
+
 def writeback_subscriber_id(enrollments: DataFrame, links: DataFrame, carrier_rows: DataFrame,
                             snapshot: DataFrame) -> DataFrame:
     """Exact matches of primary members write the carrier's subscriber id onto every
     enrollment row of the membership (any plan or version); the highest carrier
     seq_num wins.  One row per changed enrollment row."""
-    exact = links.filter(F.col("match_kind") == "exact").select(
-        "seq_num", F.col("snap_person_mbrsh_id").alias("_pm"))
-    prim = snapshot.filter(F.col("is_primary") == "Y").select(F.col("person_mbrsh_id").alias("_pm"))
     ids = carrier_rows.select("seq_num", "subscr_id").filter(F.col("subscr_id").isNotNull())
-    best = (exact.join(prim, "_pm", "left_semi").join(ids, "seq_num", "inner")
-            .groupBy("_pm").agg(F.max_by("subscr_id", "seq_num").alias("_new")))
+    best = (_exactly_linked(links, snapshot.filter(F.col("is_primary") == "Y"))
+            .join(ids, "seq_num", "inner").groupBy("_pm").agg(F.max_by("subscr_id", "seq_num").alias("_new")))
     rows = enrollments.join(best, enrollments["person_mbrsh_id"] == best["_pm"], "inner")
     return rows.select("plan_enrt_mbr_id", "person_mbrsh_id",
                        F.col("_new").alias("issuer_assigned_subscriber_id"))
@@ -514,11 +547,8 @@ def writeback_member_id(enrollments: DataFrame, links: DataFrame, carrier_rows:
                         snapshot: DataFrame) -> DataFrame:
     """Exact matches write the carrier's member id onto the membership's enrollment rows
     of the matched plan; the highest carrier seq_num wins."""
-    exact = links.filter(F.col("match_kind") == "exact").select(
-        "seq_num", F.col("snap_person_mbrsh_id").alias("_pm"))
-    plan = snapshot.select(F.col("person_mbrsh_id").alias("_pm"), F.col("plan_cd").alias("_plan"))
     ids = carrier_rows.select("seq_num", "mbr_id").filter(F.col("mbr_id").isNotNull())
-    best = (exact.join(plan, "_pm", "inner").join(ids, "seq_num", "inner")
+    best = (_exactly_linked(links, snapshot).join(ids, "seq_num", "inner")
             .groupBy("_pm", "_plan").agg(F.max_by("mbr_id", "seq_num").alias("_new")))
     rows = enrollments.join(best, (enrollments["person_mbrsh_id"] == best["_pm"])
                             & (enrollments["enrt_cd"] == best["_plan"]), "inner")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchbook.functions.codes import code_ids, dimension, flag_code
+from matchbook.functions.codes import code_ids, flag_code
 from matchbook.functions.dates import month_bounds
 from matchbook.functions.windows import top1
 from matchbook.operators.temporal import coverage_overlaps, current_rows
@@ -28,9 +28,8 @@ _NO_ID_SQL = ("(SELECT reference_data_id FROM ref_code "
 
 def plans_with_carrier(enrollments: DataFrame, catalog: DataFrame) -> DataFrame:
     """Enrollment rows inner-joined to the plan catalog on plan code and plan id."""
-    cat = dimension(catalog.select(F.col("plan_cd").alias("_cat_plan_cd"),
-                                   F.col("hpf_plan_id").alias("_cat_plan_id"),
-                                   "issuer_id", "carrier_name"))
+    cat = catalog.select(F.col("plan_cd").alias("_cat_plan_cd"),
+                         F.col("hpf_plan_id").alias("_cat_plan_id"), "issuer_id", "carrier_name")
     joined = enrollments.join(
         cat, (enrollments["enrt_cd"] == cat["_cat_plan_cd"])
         & (enrollments["hpf_plan_id"] == cat["_cat_plan_id"]), "inner")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.functions.expressions import blank_to_null
+from matchbook.functions.expressions import blank_to_null, normalize_key
 from matchbook.operators import matching as m
 from matchbook.operators.updates import apply_updates
 
@@ -40,22 +40,58 @@ def month_pending(carrier: DataFrame, month: str) -> DataFrame:
 
 
 def strict_edges(carrier_rows: DataFrame, pool: DataFrame) -> DataFrame:
-    """Edges under the older strict rule: only the tier of the first identifier the
-    carrier row has (SSN, else claim, else name and birth date), and only candidates
-    passing every narrowing stage; an emptied pool is no match."""
+    """Edges under the older strict rule, with full scores for the candidates that remain.
+
+    A carrier row looks only in the tier of its first identifier (SSN, else claim, else name
+    and birth date).  Then the snapshots found and the carrier rows with the same values are
+    narrowed side by side, stage by stage.  Narrowing stops with a match once both are down to
+    one; an emptied pool is no match; after the last stage all remaining snapshots count.
+    """
     first_id = (F.when(blank_to_null("mbr_ssn_num").isNotNull(), F.lit(1))
                 .when(blank_to_null("annuitant_num").isNotNull(), F.lit(2)).otherwise(F.lit(3)))
-    tiers = carrier_rows.select("seq_num", first_id.alias("_first_tier"))
-    # The strict rule looks only in the first identifier's tier, whatever the others find.
-    per_tier = None
+    rows = carrier_rows.withColumn("_first", first_id)
+    edges = None
     for t in m.DEFAULT_TIERS:
-        one = m.candidate_edges(carrier_rows, pool, (t,))
-        per_tier = one if per_tier is None else per_tier.unionByName(one)
-    edges = per_tier.join(tiers, "seq_num").filter(F.col("tier") == F.col("_first_tier")).drop(
-        "_first_tier")
-    scored = m.narrowing_score(edges, carrier_rows, pool)
-    full = (1 << len(m.NARROW_STAGES)) - 1
-    return scored.filter(F.col("score") == full)
+        one = m.candidate_edges(rows.filter(F.col("_first") == t.number), pool, (t,), scored=True)
+        edges = one if edges is None else edges.unionByName(one)
+    n = len(m.NARROW_STAGES)
+    # Stages passed without a gap, from the first on.
+    passed = sum(F.when(F.shiftright("score", n - k) == (1 << k) - 1, 1).otherwise(0)
+                 for k in range(1, n + 1))
+    edges = edges.withColumn("passed", passed)
+    found = edges.groupBy("seq_num").agg(*[
+        F.count(F.when(F.col("passed") >= k, 1)).alias(f"snaps_{k}") for k in range(n + 1)])
+
+    first_keys = [F.when(F.col("_first") == t.number,
+                         F.concat_ws("\x1f", *[F.lower(F.trim(F.col(c).cast("string")))
+                                              for c in t.carrier_cols])) for t in m.DEFAULT_TIERS]
+    keys = ["recon_month", normalize_key("carrier_name"), "_first", F.coalesce(*first_keys)]
+    peers = rows
+    for k in range(n + 1):
+        if k:
+            keys += [F.lower(F.trim(F.col(c).cast("string"))) for c, _ in m.NARROW_STAGES[k - 1][1]]
+        group = F.xxhash64(*keys)
+        sizes = rows.groupBy(group.alias(f"_g{k}")).agg(F.count(F.lit(1)).alias(f"peers_{k}"))
+        peers = peers.withColumn(f"_g{k}", group).join(sizes, f"_g{k}").drop(f"_g{k}")
+    alone = F.coalesce(*[F.when((F.col(f"snaps_{k}") == 1) & (F.col(f"peers_{k}") == 1), F.lit(k))
+                         for k in range(n + 1)], F.lit(n))
+    stop = found.join(peers.select("seq_num", *[f"peers_{k}" for k in range(n + 1)]), "seq_num").select(
+        "seq_num", alone.alias("stop"))
+    return (edges.join(stop, "seq_num").filter(F.col("passed") >= F.col("stop"))
+            .select("seq_num", "person_mbrsh_id", "tier", "score"))
+
+
+def _by_number(snapshot: DataFrame) -> DataFrame:
+    """The snapshot with its own row number in place of the membership id.
+
+    A history snapshot holds several rows of one membership, and each is matched by itself.
+    """
+    return snapshot.withColumns({"_membership": F.col("person_mbrsh_id"),
+                                 "person_mbrsh_id": F.col("seq_num")})
+
+
+def _by_membership(numbered: DataFrame) -> DataFrame:
+    return numbered.withColumn("person_mbrsh_id", F.col("_membership")).drop("_membership")
 
 
 def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFrame, month: str,
@@ -63,32 +99,32 @@ def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFram
     """Run the inbound batch for the month (``mode`` is ``relaxed`` or ``strict``)."""
     checked = month_pending(carrier, month)
     ready = checked.filter(F.col("processing_status") == "P")
-    pool = m.open_snapshots(snapshot.filter(F.col("recon_month") == month))
+    numbered = _by_number(snapshot)
+    pool = m.open_snapshots(numbered.filter(F.col("recon_month") == month))
     if mode == "strict":
         edges = strict_edges(ready, pool)
     else:
         edges = m.candidate_edges(ready, pool, scored=True)
     reservation = m.reserve(edges, ready)
-    links = reservation.links
+    members = snapshot.select(F.col("seq_num").alias("snap_rec_seq_num"),
+                              F.col("person_mbrsh_id").alias("snap_person_mbrsh_id"))
+    links = (reservation.links.withColumnRenamed("snap_person_mbrsh_id", "snap_rec_seq_num")
+             .join(members, "snap_rec_seq_num", "left"))
 
     statuses = m.flag_out_of_month(
         checked.select("seq_num", "processing_status", "cov_start_dt", "cov_end_dt"), links, month)
-    snap_seq = snapshot.select(F.col("person_mbrsh_id").alias("snap_person_mbrsh_id"),
-                               F.col("seq_num").alias("snap_rec_seq_num"))
-    rows = (statuses.join(links.select("seq_num", "match_kind", "snap_person_mbrsh_id"),
-                          "seq_num", "left")
-            .join(snap_seq, "snap_person_mbrsh_id", "left"))
-    rows = rows.join(checked.select("seq_num", "comments"), "seq_num", "left").select(
+    rows = (statuses.join(links.drop("tier", "survivors"), "seq_num", "left")
+            .join(checked.select("seq_num", "comments"), "seq_num", "left").select(
         "seq_num", "processing_status", "snap_person_mbrsh_id", "snap_rec_seq_num",
         F.when(F.col("match_kind") == "multi", F.lit("Y")).otherwise(F.lit("N"))
-        .alias("mul_match_sw"), "comments")
+        .alias("mul_match_sw"), "comments"))
 
     staged = carrier if "snap_person_mbrsh_id" in carrier.columns else carrier.withColumn(
         "snap_person_mbrsh_id", F.lit(None).cast("long"))
     new_carrier = apply_updates(staged, rows, ["seq_num"], m.INBOUND_JOB, now)
 
-    switches = m.snapshot_switches(links, reservation.taken, ready)
-    new_snapshot = m.apply_snapshot_switches(snapshot, switches)
+    switches = m.snapshot_switches(reservation.links, reservation.taken, ready)
+    new_snapshot = _by_membership(m.apply_snapshot_switches(numbered, switches))
     sub = m.writeback_subscriber_id(enrollments, links, ready, snapshot)
     mem = m.writeback_member_id(enrollments, links, ready, snapshot)
     new_enrollments = m.apply_enrollment_writebacks(enrollments, sub, mem)
@@ -113,12 +149,16 @@ class ReprocessResult:
 
 def reprocess(carrier: DataFrame, snapshot: DataFrame, now) -> ReprocessResult:
     """Retry open snapshots against reported carrier rows of any month, then requeue them."""
-    pairs = m.reprocess_unmatched(snapshot, carrier)
-    snap_seq = snapshot.select("person_mbrsh_id", F.col("seq_num").alias("snap_rec_seq_num"))
-    c_upd = pairs.join(snap_seq, "person_mbrsh_id", "left").select(
-        "seq_num", F.col("carrier_status").alias("processing_status"),
-        F.col("person_mbrsh_id").alias("snap_person_mbrsh_id"), "snap_rec_seq_num")
+    found = m.reprocess_unmatched(_by_number(snapshot), carrier).withColumnRenamed(
+        "person_mbrsh_id", "snap_rec_seq_num")
+    members = snapshot.select(F.col("seq_num").alias("snap_rec_seq_num"), "person_mbrsh_id")
+    pairs = found.join(members, "snap_rec_seq_num")
+    c_upd = pairs.select("seq_num", F.col("carrier_status").alias("processing_status"),
+                         F.col("person_mbrsh_id").alias("snap_person_mbrsh_id"), "snap_rec_seq_num")
     new_carrier = apply_updates(carrier, c_upd, ["seq_num"], m.INBOUND_JOB, now)
-    s_upd = pairs.select("person_mbrsh_id", "matched_sw", "mul_match_sw", "subscr_id", "mbr_id")
-    new_snapshot = apply_updates(snapshot, s_upd, ["person_mbrsh_id"], m.INBOUND_JOB, now)
-    return ReprocessResult(new_carrier, new_snapshot, pairs)
+    s_upd = pairs.select(F.col("snap_rec_seq_num").alias("seq_num"), "matched_sw", "mul_match_sw",
+                         "subscr_id", "mbr_id")
+    new_snapshot = apply_updates(snapshot, s_upd, ["seq_num"], m.INBOUND_JOB, now)
+    return ReprocessResult(new_carrier, new_snapshot, pairs.select(
+        "person_mbrsh_id", "seq_num", "carrier_status", "matched_sw", "mul_match_sw", "subscr_id",
+        "mbr_id"))

@@ -435,6 +435,18 @@ def flag_out_of_month(spark: SparkSession, sf_dir: str, month: str = MONTH) -> D
     return out.select("seq_num", "processing_status")
 
 
+def hot_key_blocks(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Keys that many carrier rows or snapshots share, to spot placeholders before matching."""
+    from matchbook.operators.matching import hot_key_blocks as blocks
+    return blocks(_ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month))
+
+
+def carrier_file_profile(spark: SparkSession, sf_dir: str, month: str = "202701") -> DataFrame:
+    """Profile the delivered carrier files of a month that is not loaded yet."""
+    from matchbook.sources.carrier_files import profile_carrier_files
+    return profile_carrier_files(sources(spark, sf_dir).carrier_file_line, month)
+
+
 def _run(spark: SparkSession, sf_dir: str, upto: str, month: str = MONTH, mode: str = "relaxed",
          builder=None):
     from matchbook.plans.reconcile import run_month
@@ -522,12 +534,15 @@ def discrepancy_summary(spark: SparkSession, sf_dir: str, month: str = MONTH) ->
     return summary(_outbound_detail(spark, sf_dir, month).select(*OUTBOUND_COLUMNS))
 
 
-def reconcile_month(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
-    """The month end to end on stored working tables; returns the outbound rows."""
+def reconcile_month(spark: SparkSession, sf_dir: str, month: str = MONTH, builder=None) -> DataFrame:
+    """The month end to end on stored working tables; returns the outbound rows.
+
+    ``builder`` makes the snapshot; by default it holds the members covered in the month.
+    """
     from matchbook.plans.reconcile import reconcile_month as run
     from matchbook.session import new_work_dir
     return run(spark, sources(spark, sf_dir), new_work_dir(spark, "reconcile"), month, BATCH,
-               CLOCK)
+               CLOCK, builder)
 
 
 def outbound_extract(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:

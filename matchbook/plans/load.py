@@ -31,10 +31,10 @@ def snapshot_table(spark: SparkSession, root: str) -> PartitionedTable:
 
 
 def backfilled_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.datetime,
-                        builder=None) -> DataFrame:
+                        builder=None, seq_start: int = 1) -> DataFrame:
     """The month's snapshot rows with the newest reported carrier values filled in (``hit``)."""
     builder = builder or build_month_snapshot
-    snap = builder(src, month, batch_run_id, now)
+    snap = builder(src, month, batch_run_id, now, seq_start=seq_start)
     latest = latest_carrier_record(src.carrier_feed, month)
     return backfill_merge(snap, latest, SNAPSHOT_JOB, now)
 
@@ -88,6 +88,12 @@ def counts_frame(spark: SparkSession, res: LoadResult) -> DataFrame:
         COUNTS_SCHEMA)
 
 
+def next_seq_num(table: PartitionedTable, month: str) -> int:
+    """The first snapshot number after those of all other stored months."""
+    others = table.read().filter(F.col("recon_month") != month)
+    return others.agg(F.coalesce(F.max("seq_num"), F.lit(0))).first()[0] + 1
+
+
 def load_snapshot(spark: SparkSession, src: Sources, table: PartitionedTable, month: str,
                   batch_run_id: int, now: dt.datetime, builder=None) -> DataFrame:
     """Replace the month with the new backfilled batch in one commit; return both counts.
@@ -95,7 +101,7 @@ def load_snapshot(spark: SparkSession, src: Sources, table: PartitionedTable, mo
     Every stored row of the month goes, whatever its carrier or batch; rerunning
     gives the same table and counts; with no covered members the month is empty.
     """
-    rows = backfilled_snapshot(src, month, batch_run_id, now, builder)
+    rows = backfilled_snapshot(src, month, batch_run_id, now, builder, next_seq_num(table, month))
     res = stage_snapshot(table, rows, month, batch_run_id)
     table.publish(res.folder, replace=[month], note=f"load {month}/{batch_run_id}")
     return counts_frame(spark, res)
@@ -108,7 +114,7 @@ def gated_publish(spark: SparkSession, src: Sources, table: PartitionedTable, mo
 
     On failure the published table keeps exactly its earlier content.
     """
-    rows = backfilled_snapshot(src, month, batch_run_id, now, builder)
+    rows = backfilled_snapshot(src, month, batch_run_id, now, builder, next_seq_num(table, month))
     res = stage_snapshot(table, rows, month, batch_run_id)
     staged = table.read_staged(res.folder).filter(F.col("recon_month") == month)
     verdict = quality_gates(staged, gates)

@@ -92,7 +92,7 @@ def run_month(spark: SparkSession, src: Sources, root: str, month: str, batch_ru
               upto: str | None = None) -> RunState:
     """Run (or resume) the stages in order under ``root``, optionally stopping after ``upto``."""
     t = ReconTables(spark, root)
-    marker_dir = join_path(root, "_stages")
+    marker_dir = join_path(root, "_stages", f"{month}-{batch_run_id}")
     state = RunState(t, {})
     for i, name in enumerate(STAGES):
         path = join_path(marker_dir, f"{i:02d}-{name}.json")
@@ -158,8 +158,8 @@ def _run_stage(name: str, t: ReconTables, v: dict[str, int], src: Sources, month
         snap = t.at(v, "snapshot").filter(F.col("recon_month") == month)
         carrier = t.at(v, "carrier")
         out = t.at(v, "outbound").filter(F.col("recon_month") == month)
-        new_carrier, new_snap = compare.apply_final_statuses(carrier, snap, out, OUTBOUND_JOB,
-                                                             now)
+        new_carrier, new_snap = compare.apply_final_statuses(
+            carrier, snap, compare.outbound_detail(carrier, snap, month), OUTBOUND_JOB, now)
         changed = carrier.join(out.select(F.col("menr_rec_seq_num").alias("seq_num")), "seq_num")
         _rewrite_months(t.carrier, new_carrier, changed)
         t.snapshot.replace_months(new_snap, [month])

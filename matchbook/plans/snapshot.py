@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchbook.functions.dates import month_bounds
 from matchbook.functions.codes import decode_code
 from matchbook.functions.windows import top1
 from matchbook.operators.enrich import with_primary_flag
@@ -259,6 +260,8 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
                    [F.col("application_id").desc(), F.col("plan_enrt_mbr_id").desc()])
     rows = active.unionByName(history).drop("_act", "_hist", "_submitted").distinct()
 
+    # Ended memberships are looked up like current ones.
+    people = src.person_mbrsh.withColumn("effective_end_date", F.lit(None).cast("date"))
     name = _lookup(latest_name(src.person_name), "person_membership_id", {
         "first_name": "_first", "middle_name": "_middle", "last_name": "_last"}, "ln")
     attrs = latest_attributes(src.person_addl_attr)
@@ -271,24 +274,24 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
                                     current_only=False),
                   "person_mbrsh_id", {"member_type": "member_type",
                                       "_po": "payroll_office_number"}, "le")
-    sub = _lookup(enrich.subscriber_ssn(src.person_mbrsh, src.person_addl_attr, ref),
+    sub = _lookup(enrich.subscriber_ssn(people, src.person_addl_attr, ref),
                   "person_membership_id", {"subscr_ssn_num": "subscr_ssn_num",
                                            "is_primary": "_primary"}, "ss")
     phone = _lookup(enrich.home_phone(src.person_contact, ref), "person_membership_id",
                     {"phone_number": "phone_num"}, "ph")
     email = _lookup(enrich.newest_email(src.person_contact), "person_membership_id",
                     {"email": "email"}, "em")
-    mail = _lookup(enrich.mailing_address(src.person_mbrsh, src.person_addl_attr, src.person_adr,
+    mail = _lookup(enrich.mailing_address(people, src.person_addl_attr, src.person_adr,
                                           ref), "person_membership_id", {
         "adr_str_1": "adr_str_1", "adr_str_2": "adr_str_2", "adr_str_3": "adr_str_3",
         "city_na": "city_na", "state_cd": "state_cd", "zip_code": "zip_code",
         "ctry_cd": "ctry_cd"}, "ma")
-    home = _lookup(enrich.home_address(src.person_mbrsh, src.person_addl_attr, src.person_adr,
+    home = _lookup(enrich.home_address(people, src.person_addl_attr, src.person_adr,
                                        ref), "person_membership_id", {
         "adr_str_1": "home_adr_str_1", "adr_str_2": "home_adr_str_2",
         "adr_str_3": "home_adr_str_3", "city_na": "home_city_na", "state_cd": "home_state_cd",
         "zip_code": "home_zip_code", "ctry_cd": "home_ctry_cd"}, "ha")
-    rel = _lookup(enrich.relationship_code(src.person_mbrsh, ref), "person_membership_id",
+    rel = _lookup(enrich.relationship_code(people, ref), "person_membership_id",
                   {"relationship_cd": "relationship_cd"}, "rc")
     for lookup, prefix in ((name, "ln"), (la, "la"), (emp, "le"), (sub, "ss"), (phone, "ph"),
                            (email, "em"), (mail, "ma"), (home, "ha"), (rel, "rc")):

@@ -8,6 +8,7 @@ is a private folder created and registered.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             # getCheckpointDir() appends a per-application folder; keep its parent.
             root = current.rsplit("/", 1)[0]
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="matchbook-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -54,13 +54,19 @@ def _list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def _write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that must not exist yet (raises if it does)."""
+    """Create a file that must not exist yet (raises if it does).
+
+    The text is written under another name first, so a crash leaves no half-written file.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    draft = p.suffix(f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(path)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:

@@ -77,12 +77,12 @@ def test_golden_switches(golden):
     assert after[1] == ("Y", "N") and after[4] == (None, None) and after[11] == (None, None)
 
 
-def test_golden_strict_mode_rejects_partial_match(spark, golden):
+def test_golden_strict_mode_stops_at_one_to_one(spark, golden):
     from matchbook.plans.inbound import strict_edges
     carrier, snaps = golden
     links = m.match_with_reservation(strict_edges(carrier, m.open_snapshots(snaps)), carrier)
     got = {r["seq_num"]: r["match_kind"] for r in links.collect()}
-    assert got[106] == "none" and got[101] == "none" and got[107] == "exact"
+    assert got[106] == "none" and got[101] == "exact" and got[107] == "exact"
 
 
 def test_narrowing_keeps_pool_when_filter_would_empty_it(golden):
@@ -213,3 +213,13 @@ def test_reprocess_pairs_by_rank_within_equal_values(spark):
     got = {(r["person_mbrsh_id"], r["seq_num"])
            for r in m.reprocess_pairs(snaps, carrier).collect()}
     assert got == {(11, 2), (12, 1)}
+
+
+def test_many_rows_with_one_key_each_take_their_own_best_match(spark):
+    n = 1000
+    pairs = spark.range(n).selectExpr("id AS seq_num").crossJoin(
+        spark.range(n).selectExpr("id AS person_mbrsh_id"))
+    edges = pairs.selectExpr("seq_num", "person_mbrsh_id", "1 AS tier",
+                             "IF(seq_num = person_mbrsh_id, 31, 7) AS score")
+    links = m.match_with_reservation(edges, spark.range(n).selectExpr("id AS seq_num"))
+    assert links.where("match_kind = 'exact' AND snap_person_mbrsh_id = seq_num").count() == n

@@ -59,14 +59,6 @@ def test_against_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same(job(spark, odd), connect(odd), sql)
 
 
-def test_dimension_broadcasts_only_within_its_row_bound(spark):
-    from matchbook.functions.codes import dimension
-    small = spark.range(10).withColumnRenamed("id", "k")
-    hinted = dimension(small)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert dimension(small, max_rows=5) is small
-
-
 def test_rank_within_groups_equals_row_number(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
