@@ -82,22 +82,36 @@ class WordEncoder:
     """The ids that a tokenizer gives whole texts, found word by word.
 
     The tokenizer never joins characters across a space, so a text's ids are those of its words.
-    Words are encoded many at a time, parted by a sign that is a token of its own.
+    Words are encoded many at a time, parted by a sign that is a token of its own.  A full stop or
+    comma after a letter is a token of its own too, so it is cut off before words are looked up.
     """
 
-    SIGN, TOGETHER = "|", 1000
+    SIGN, TOGETHER, WORDS = "|", 1000, 1_000_000
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         (self.sign,) = self._encode([self.SIGN])[0]
         self.wide = self.tokenizer.get_vocab_size() > 0x10000
-        self.cache = WordCache(self._encode_words)
+        self.tails = {t: self._encode([t])[0] for t in ".,"}
+        upper, lower = self._encode(["WORD", "word"])
+        self.ignores_case = upper == lower
+        self.cache = WordCache(self._encode_words, self.WORDS)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list:
+        tailed = {w for w in words if w[-1:] in self.tails and w[-2:-1].isalpha()}
+        whole = [w for w in words if w not in tailed]
+        ids = dict(zip(whole, self._encode_together(whole)))
+        self.cache.learn({w[:-1] for w in tailed} - ids.keys())
+        for w in tailed:
+            stem = ids.get(w[:-1])
+            ids[w] = [*(self.cache.known(w[:-1]).tolist() if stem is None else stem), *self.tails[w[-1]]]
+        return [ids[w] for w in words]
+
+    def _encode_together(self, words: list[str]) -> list:
         out: list = [None] * len(words)
         alone = [i for i, w in enumerate(words) if self.SIGN in w]
         for i, ids in zip(alone, self._encode([words[i] for i in alone])):
@@ -113,6 +127,9 @@ class WordEncoder:
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.ignores_case:  # ASCII letters only; the tokenizer folds the others
+            texts = [t.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+                     for t in texts]
         return self.cache.ids([t.replace("\n", " ").split(" ") for t in texts])
 
 

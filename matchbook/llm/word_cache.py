@@ -33,13 +33,21 @@ class WordCache:
             self.pool = self.pool.astype(np.uint32)
         self.pool = np.concatenate([self.pool, new.astype(self.pool.dtype)])
 
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet."""
+        if new := words.difference(self.place):
+            self._learn(sorted(new))
+
+    def known(self, word: str) -> np.ndarray:
+        """The ids of a word that has been learned."""
+        at = self.place[word]
+        return self.pool[self.starts[at]:self.starts[at + 1]]
+
     def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text, given as its words in order."""
         if len(self.place) > self.limit:
             self._clear()
-        new = set().union(*texts).difference(self.place)
-        if new:
-            self._learn(sorted(new))
+        self.learn(set().union(*texts))
         out = []
         for words in texts:
             at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
