@@ -26,6 +26,7 @@ from matchbook.llm.word_cache import WordCache
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a space inside pieces
+LETTER = "[A-Za-zÀ-ɏ]"
 CACHED_PAIRS = 500_000
 
 
@@ -128,7 +129,10 @@ class Codec:
     def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)
         self.table = PieceTable(self.model)
-        words = rf"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n"
+        # Merges never cross from a word to a sign that no piece has after a letter.
+        ends = "".join(c for c in ",.!?" if not any(re.search(rf"{LETTER}\{c}", t) for t in self.table.ids))
+        stem = rf"{BLANK}*{LETTER}+(?=[{ends}])|" if ends else ""
+        words = rf"{stem}{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n"
         self.split = re.compile(words if self.table.by_word else r"(?s).+").findall
         self.cache = WordCache(lambda words: [self.table.encode(w) for w in words])
 
