@@ -71,12 +71,6 @@ FROM carrier_feed
 """
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int | None = None) -> DataFrame:
-    """Multi-key, mixed-direction sort with an optional limit (planned as a top-k)."""
-    out = df.orderBy(*order)
-    return out.limit(k) if k is not None else out
-
-
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """A small unordered sample of whole rows."""
     return df.limit(n)

@@ -333,19 +333,3 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
                                F.col("cov_str_dt").asc_nulls_first(), F.col("_pem").asc()],
                          start=seq_start, out="seq_num")
     return out.select(*SNAPSHOT_COLUMNS)
-
-
-def harmonize_legacy(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Rename legacy person columns to the current layout (then ``unionByName``)."""
-    mapping = mapping or LEGACY_COLUMNS
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-# Legacy person columns and their current names.
-LEGACY_COLUMNS = {
-    "person_mbrsh_id": "person_membership_id", "appln_id": "application_id",
-    "is_prim_appl_cd": "is_primary_application_code", "is_cov_reqd_cd": "is_cover_required_code",
-    "first_na": "first_name", "middle_na": "middle_name", "last_na": "last_name",
-    "person_addl_attr_id": "person_additional_attribute_id", "dob_dt": "birth_date",
-    "itprwy_cd": "itprwy_code", "gender_cd": "gender_code", "effv_end_dt": "effective_end_date",
-}

@@ -7,7 +7,6 @@ is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -82,18 +81,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
