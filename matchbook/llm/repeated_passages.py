@@ -243,9 +243,9 @@ def find_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """
     buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                        F.hash(text).alias("text_key"), text.alias("text"))
-    named = keyed.where("doc_id is not null").drop("row")
+    doc_id, text_key = F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("text_key")
+    keyed = docs.select(F.struct("*").alias("row"), doc_id, text_key)
+    named = docs.select(doc_id, text_key, text.alias("text")).where("doc_id is not null")
     found = cut_lineage(_find_anchors(named, buckets).groupBy("bucket").applyInArrow(_settle, _FOUND))
     release_shuffle_files(docs.sparkSession)
 
@@ -267,9 +267,9 @@ def find_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sizes, spans, kept = [], [], []
-            for t, settled, strings in zip(*(batch.column(c).to_pylist()
-                                             for c in ("text", "settled", "strings"))):
-                data = t.encode("utf-8", "surrogatepass")
+            for t, settled, strings in zip(batch.column("row").field("text").to_pylist(),
+                                           *(batch.column(c).to_pylist() for c in ("settled", "strings"))):
+                data = (t or "").encode("utf-8", "surrogatepass")
                 gone = _spans(len(data), settled or [], strings or []).tolist()
                 edges = [0, *(e for span in gone for e in span), len(data)]
                 sizes.append(len(data))
@@ -286,7 +286,7 @@ def find_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
                                f"kept {'string' if as_text else 'binary'}")
     schema = StructType(keyed.select("row").schema.fields + added.fields)
     return (keyed.join(covered, ["doc_id", "text_key"], "left")
-            .select("row", "text", "settled", "strings").mapInArrow(cut, schema))
+            .select("row", "settled", "strings").mapInArrow(cut, schema))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
