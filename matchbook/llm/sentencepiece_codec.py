@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,6 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a space inside pieces
 LETTER = "[A-Za-zÀ-ɏ]"
 CACHED_PAIRS = 500_000
+CACHED_WORDS = 600_000
 
 
 class PieceTable:
@@ -134,13 +136,17 @@ class Codec:
         stem = rf"{BLANK}*{LETTER}+(?=[{ends}])|" if ends else ""
         words = rf"{stem}{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n"
         self.split = re.compile(words if self.table.by_word else r"(?s).+").findall
-        self.cache = WordCache(lambda words: [self.table.encode(w) for w in words])
+        self.cache = WordCache(self._encode_words, CACHED_WORDS)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self.table.encode(w) for w in words]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(i) for i in ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text between the begin and end ids; an empty text has only these."""
         first, last = [self.model.bos_id()], [self.model.eos_id()]
         words = [self.split(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
-        return [np.concatenate([first, ids, last]).astype("<u4") for ids in self.cache.ids(words)]
+        return [np.concatenate([first, ids, last]).astype("<u4") for ids in self.cache.ids(pa.array(words, pa.list_(pa.string())))]
 
     def decode(self, ids: np.ndarray) -> str:
         return self.model.decode(ids.tolist())
@@ -161,7 +167,7 @@ def encode_texts(docs: DataFrame, model_path: str, *keep: Column) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_path)
-        for batch in slices(batches):
+        for batch in slices(batches, 2048):
             ids = codec.encode(texts_of(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array([i.tobytes() for i in ids], pa.binary()),

@@ -18,11 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchbook.llm.batches import read_table, shuffle_partitions, slices, texts_of
+from matchbook.llm.batches import read_table, shuffle_partitions, slices
 from matchbook.llm.word_cache import WordCache
 from matchbook.session import new_work_dir
 
@@ -81,19 +82,20 @@ class EliasFano:
 class WordEncoder:
     """The ids that a tokenizer gives whole texts, found word by word.
 
-    The tokenizer never joins characters across a space, so a text's ids are those of its words.
-    Words are encoded many at a time, parted by a sign that is a token of its own.  A full stop or
-    comma after a letter is a token of its own too, so it is cut off before words are looked up.
+    The tokenizer never joins characters across a space, nor a letter and a punctuation mark.  So
+    marks are parted from the letters before them, and a text's ids are those of its words.
+    Words are encoded many at a time, parted by a sign that is a token of its own.
     """
 
     SIGN, TOGETHER, WORDS = "|", 1000, 1_000_000
+    # ASCII marks without the apostrophe; the capital dotted I is folded to a letter and an accent.
+    MARK_AFTER_LETTER = r"([^\PL\x{130}])([!-&(-/:-@\[-`{-~])"
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         (self.sign,) = self._encode([self.SIGN])[0]
         self.wide = self.tokenizer.get_vocab_size() > 0x10000
-        self.tails = {t: self._encode([t])[0] for t in ".,"}
         upper, lower = self._encode(["WORD", "word"])
         self.ignores_case = upper == lower
         self.cache = WordCache(self._encode_words, self.WORDS)
@@ -101,36 +103,32 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list:
-        tailed = {w for w in words if w[-1:] in self.tails and w[-2:-1].isalpha()}
-        whole = [w for w in words if w not in tailed]
-        ids = dict(zip(whole, self._encode_together(whole)))
-        self.cache.learn({w[:-1] for w in tailed} - ids.keys())
-        for w in tailed:
-            stem = ids.get(w[:-1])
-            ids[w] = [*(self.cache.known(w[:-1]).tolist() if stem is None else stem), *self.tails[w[-1]]]
-        return [ids[w] for w in words]
-
-    def _encode_together(self, words: list[str]) -> list:
-        out: list = [None] * len(words)
-        alone = [i for i, w in enumerate(words) if self.SIGN in w]
-        for i, ids in zip(alone, self._encode([words[i] for i in alone])):
-            out[i] = ids
-        rest = [i for i, w in enumerate(words) if self.SIGN not in w]
-        groups = [rest[i:i + self.TOGETHER] for i in range(0, len(rest), self.TOGETHER)]
-        joined = [f" {self.SIGN} ".join(words[i] for i in group) for group in groups]
-        for group, ids in zip(groups, self._encode(joined)):
-            ids = np.array(ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.sign)
-            for i, a, b in zip(group, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
-                out[i] = ids[a:b].tolist()
-        return out
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has."""
+        signed = [i for i, w in enumerate(words) if self.SIGN in w]
+        plain = words.copy()
+        for i in signed:
+            plain[i] = ""
+        joined = [f" {self.SIGN} ".join([*plain[i:i + self.TOGETHER], ""])
+                  for i in range(0, len(plain), self.TOGETHER)]
+        ids = np.concatenate([np.array(i, np.uint32) for i in self._encode(joined)])
+        cuts = np.flatnonzero(ids == self.sign)
+        sizes = np.diff(cuts, prepend=-1) - 1
+        ids = ids[ids != self.sign]
+        if signed:
+            alone = [np.array(i, np.uint32) for i in self._encode([words[i] for i in signed])]
+            before = np.cumsum(sizes)[signed]
+            ids = np.insert(ids, np.repeat(before, [len(a) for a in alone]), np.concatenate(alone))
+            sizes[signed] = [len(a) for a in alone]
+        return ids, sizes
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        texts = pc.fill_null(texts, "")
         if self.ignores_case:  # ASCII letters only; the tokenizer folds the others
-            texts = [t.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-                     for t in texts]
-        return self.cache.ids([t.replace("\n", " ").split(" ") for t in texts])
+            texts = pc.ascii_lower(texts)
+        texts = pc.replace_substring_regex(texts, self.MARK_AFTER_LETTER, r"\1 \2")
+        return self.cache.ids(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "))
 
 
 @lru_cache(maxsize=1)
@@ -149,9 +147,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str) -> None:
         encoder = _encoder(tokenizer_path)
         kind = np.dtype("<u4" if encoder.wide else "<u2")
         block, first, held, doc_ids, size = 0, 0, [], [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, 4096):  # few words are new in a large slice
             shard = batch.column("shard")[0].as_py()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts_of(batch))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 if held and size + len(ids) >= BLOCK_TOKENS:
                     yield _block(shard, block, first, held, doc_ids, kind)
                     block, first, held, doc_ids, size = block + 1, first + size, [], [], 0
