@@ -3,7 +3,8 @@
 Every k-gram of a text is hashed; from each window of consecutive hashes the smallest is
 kept, the rightmost among equals.  Any passage of ``K + WINDOW - 1`` characters that two
 texts share therefore leaves a common hash in both fingerprints, and the kept positions
-tell where it stands.
+tell where it stands.  Short texts have narrower windows and shorter grams, so a shared
+passage of half the longer text's length is enough for them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from matchbook.llm.batches import read_table, shuffle_partitions
 from matchbook.llm.rolling_hash import gram_hashes, prefix_sums, window_minima
 
-K = 24
-WINDOW = 65
+K = 16
+WINDOW = 17
 
 EDIT_COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                 "edited_fingerprint string, near_edited double, near_next double")
@@ -29,12 +30,23 @@ EDIT_COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint st
 def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (32 bits) and positions that stand for a text, in text order.
 
-    A text shorter than k characters is one gram; an empty text has no fingerprint.
+    The window is never wider than half of the text allows.  A text shorter than 2k
+    characters keeps all its grams, from half its length to k.  Narrower windows keep
+    what wider ones keep, so texts of different lengths stay comparable.  An empty text
+    has no fingerprint.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    hashes = gram_hashes(prefix_sums(codes), min(k, len(codes))) if len(codes) else codes
-    at = window_minima(hashes, window) if len(codes) else np.zeros(0, np.int64)
-    return (hashes[at] >> 32).astype(np.uint32), at
+    prefix, half = prefix_sums(codes), (len(codes) + 1) // 2
+    if half >= k:
+        hashes = gram_hashes(prefix, k)
+        at = window_minima(hashes, min(window, half - k + 1))
+        return (hashes[at] >> 32).astype(np.uint32), at
+    sizes = range(max(half, 1), min(k, len(codes)) + 1)
+    grams = [gram_hashes(prefix, size) for size in sizes]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
+    at = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(g)) for g in grams]])
+    order = np.argsort(at, kind="stable")
+    return (hashes[order] >> 32).astype(np.uint32), at[order]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -110,6 +110,22 @@ def test_winnowing_keeps_its_guarantee(docs, texts):
     assert sorted((r["doc_id"], r["edited_sha256"]) for r in got) == sorted(edited)
 
 
+def test_half_of_a_text_leaves_a_common_hash():
+    rng = random.Random(6)
+    for n in [*range(1, 200), 500]:
+        for m in {0, 1, n // 4, n // 2}:
+            text, other = ("".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(size)) for size in (n, m))
+            edited = text[:n - n // 2] + other
+            assert np.intersect1d(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]).size, (n, m)
+
+
+def test_a_short_shared_passage_is_found_in_long_texts():
+    rng = random.Random(7)
+    for _ in range(50):
+        a, b, shared = ("".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in (900, 700, 32))
+        assert np.intersect1d(winnowing.winnow(a + shared)[0], winnowing.winnow(shared + b)[0]).size
+
+
 def test_pieces_equal_the_library(docs, texts):
     path = _tokenizer(sentencepiece_codec.MODEL_FILE)
     model = SentencePieceProcessor(model_file=path)
