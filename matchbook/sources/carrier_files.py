@@ -1,6 +1,7 @@
 """Loading monthly carrier files into the staging table.
 
-Files are header CSV with the staging columns.  They are read with the declared
+Files are header CSV with the staging columns.  A large file can come in parts, in a
+folder ``source_file_name=<name>`` and without that column.  Files are read with the declared
 schema (nothing inferred); a record whose value does not fit its type goes to a
 quarantine table with its file name and raw text instead of failing the load.
 Files whose names are already in staging for the month are skipped, and rejects of
@@ -40,11 +41,14 @@ def quarantine_table(spark: SparkSession, root: str) -> PartitionedTable:
 def read_carrier_files(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV read with the staging schema; unparsable records keep their raw text."""
     schema = SOURCE_SCHEMAS["carrier_feed"] + f", {CORRUPT} string"
+    in_parts = F.col("_metadata.file_path").contains("/source_file_name=")
     return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT).option("escape", '"')
             # A missing value is an empty field; a quoted empty field is blank text.
             .option("nullValue", "\x00").option("emptyValue", "").csv(path)
-            .withColumns({"_file": F.col("_metadata.file_name"),
+            .withColumns({"_file": F.when(in_parts, F.col("source_file_name"))
+                          .otherwise(F.col("_metadata.file_name")),
+                          "_part": F.col("_metadata.file_name"),
                           "_block": F.col("_metadata.file_block_start"),
                           "_pos": F.monotonically_increasing_id()}))
 
@@ -74,8 +78,8 @@ def ingest_carrier_files(spark: SparkSession, staging: PartitionedTable,
         "processing_status": F.lit("P"), "snap_rec_seq_num": F.lit(None).cast("long"),
         "mul_match_sw": F.lit(None).cast("string"),
     }).drop("seq_num")
-    good = assign_seq_num(good, [F.col("_file").asc(), F.col("_block").asc(),
-                                 F.col("_pos").asc()], start=start, out="seq_num")
+    good = assign_seq_num(good, [F.col("_file").asc(), F.col("_part").asc(),
+                                 F.col("_block").asc(), F.col("_pos").asc()], start=start, out="seq_num")
     extra = dict(column_types(staging.schema))
     rows = good.select(*CARRIER_COLUMNS, *[F.lit(None).cast(extra[c]).alias(c)
                                            for c in staging_extra(staging)])
