@@ -53,14 +53,17 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits`` (the fingerprint as a signed long) for each row of ``docs``."""
+    """``doc_id, text_key, bits`` for each row of ``docs``: a hash of the text, and its
+    fingerprint as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bits = np.array([fingerprint(t, shingle_words) for t in texts_of(batch)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))],
-                                             ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(bits.view(np.int64))],
+                ["doc_id", "text_key", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        run, "doc_id long, text_key long, bits long")
 
 
 def _pivots() -> list[int]:
@@ -110,25 +113,36 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     many documents share them.  Null and empty texts share fingerprint zero.  A null doc_id
     never names a group; other columns are ignored.
     """
+    return _grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id, text_key, bits, first`` for each row of ``docs``; ``first`` is the ``doc_id, bits`` that
+    names the group, so that different texts under one id keep groups of their own."""
     marked = cut_lineage(fingerprint_documents(docs, shingle_words))
-    prints = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("node")))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "bits"))
+    prints = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
+                         .select("bits", named.alias("node")))
     found = connected_components(near_pairs(prints.where("node is not null"), max_bits))
     groups = (prints.join(found, "node", "left")
-              .select("bits", F.coalesce("component", "node").alias("component_id")))
-    return marked.join(groups, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+              .select("bits", F.coalesce("component", "node").alias("first")))
+    return marked.join(groups, "bits")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest id stays.
+    """The documents without near copies: of each group, one with the smallest id stays.
 
-    Rows without an id are kept; of rows that repeat a kept id, one stays.
+    Rows without an id are kept.  Different texts under one id stay if their groups differ.
     """
-    kept = (group_near_duplicates(docs).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    named = docs.where("doc_id is not null")
-    return (named.join(kept, named["doc_id"] == kept["kept_id"], "left_semi")
-            .dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")))
+    kept = (_grouped(docs).where("doc_id = first.doc_id and bits = first.bits")
+            .groupBy("doc_id", "bits").agg(F.min("text_key").alias("kept_key"))
+            .select(F.col("doc_id").alias("kept_id"), "kept_key"))
+    named = docs.where("doc_id is not null").select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    return (named.join(kept, (F.col("id") == F.col("kept_id")) & (F.col("key") == F.col("kept_key")), "left_semi")
+            .dropDuplicates(["id", "key"]).select("row.*").unionByName(docs.where("doc_id is null")))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

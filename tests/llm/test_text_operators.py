@@ -87,6 +87,13 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert sorted(kept) == sorted(set(group.values()))
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    rng = random.Random(8)
+    a, b = (" ".join(_word(rng) for _ in range(60)) for _ in range(2))
+    rows = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (3, b)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one_per_group(rows).collect())) == sorted([(1, a), (1, b)])
+
+
 def test_fingerprints_two_bits_apart_share_a_cell(spark):
     rng = random.Random(1)
     base = [rng.getrandbits(64) for _ in range(40)]
