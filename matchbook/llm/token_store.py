@@ -202,6 +202,22 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             .mapInArrow(run, "doc_id long, start long, ids binary"))
 
 
+def find_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """``doc_id, ids`` of the documents with one id, cut out of their blocks by two offsets each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"])
+                ids = np.frombuffer(row["ids"], f"<u{row['width']}")
+                found = [ids[ends.select(i - 1) if i else 0:ends.select(i)].astype("<u4").tobytes()
+                         for i, d in enumerate(row["doc_ids"]) if d == doc_id]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id] * len(found), pa.int64()), pa.array(found, pa.binary())], ["doc_id", "ids"])
+
+    return (spark.read.parquet(path).where(F.array_contains("doc_ids", F.lit(doc_id).cast("long")))
+            .select("doc_ids", "width", "ids", "low_bits", "low", "high").mapInArrow(run, "doc_id long, ids binary"))
+
+
 def store_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the ids of every document and read place, number and checksum back from the files."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

@@ -153,6 +153,18 @@ def test_token_files_hold_all_documents_in_order(spark, docs, texts):
         start += len(ids)
 
 
+def test_one_document_is_found_in_token_files(spark, tmp_path):
+    texts = [(i, [i + 2] * (i % 5) + [token_store.END_ID]) for i in range(30)]
+    held, names = [np.array(ids, "<u2") for _, ids in texts], [i for i, _ in texts]
+    block = token_store._block(0, 0, 0, held, names, np.dtype("<u2"))
+    path = str(tmp_path / "blocks")
+    spark.createDataFrame(block.to_pylist(), token_store.BLOCK).write.parquet(path)
+    for i in (0, 13, 29):
+        (found,) = token_store.find_document(spark, path, i).collect()
+        assert (found["doc_id"], np.frombuffer(found["ids"], "<u4").tolist()) == texts[i]
+    assert token_store.find_document(spark, path, 30).isEmpty()
+
+
 def test_select_finds_each_boundary():
     rng = np.random.default_rng(2)
     for top in (1, 2, 60, 100_000):
