@@ -66,24 +66,22 @@ def _gaps(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def grow_tree(rows: list[list[tuple[int, int, int]]], times: np.ndarray) -> tuple[np.ndarray, ...]:
+def grow_tree(size: np.ndarray, counts: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
     """Corrections for pairs of sources from rows of ``(source, share, share of zero)``.
 
-    The rows are sorted, so those that share a path stand together.  Returns the sources of
-    ancestor and node and the correction of both: what their gap differs by from the sum of the
-    gaps that each has with a zero of the other.
+    ``counts`` holds the items of all rows end to end and ``size`` how many each has.  The rows are
+    sorted, so those that share a path stand together.  Returns the sources of ancestor and node
+    and the correction of both: what their gap differs by from the sum of the gaps that each has
+    with a zero of the other.
     """
-    size = np.array([len(r) for r in rows])
-    items = np.full((len(rows), max(size.max(initial=0), 1), 3), -1, np.int64)
-    items[np.arange(items.shape[1]) < size[:, None]] = [i for r in rows for i in r]
-    source, p, zero = (items[:, :, i] for i in range(3))
-    same = (items[1:] == items[:-1]).all(axis=2) & (source[1:] >= 0)
+    items = np.full((len(size), max(size.max(initial=0), 1), 3), -1, np.int64)
+    items[np.arange(items.shape[1]) < size[:, None]] = counts
+    source, p, zero = (np.ascontiguousarray(items[:, :, i]) for i in range(3))
+    same = (source[1:] == source[:-1]) & (p[1:] == p[:-1]) & (source[1:] >= 0)
     shared = np.concatenate([[0], np.cumprod(same, axis=1).sum(axis=1)])  # of a row's path with the last
-    found = []
+    found = [np.zeros((3, 0), np.int64)]
     for depth in range(1, items.shape[1]):
         on = np.flatnonzero(size > depth)
-        if not len(on):
-            break
         # A node opens where a path leaves the one before it at this depth or above.
         opens = np.minimum.reduceat(shared[:on[-1] + 1], np.append(0, on[:-1] + 1)) <= depth
         opens[0] = True
@@ -92,28 +90,28 @@ def grow_tree(rows: list[list[tuple[int, int, int]]], times: np.ndarray) -> tupl
         for above in range(depth):
             a, b = (node, above), (node, depth)
             value = (_gaps(p[a], p[b]) - _gaps(p[a], zero[b]) - _gaps(zero[a], p[b]) + _gaps(zero[a], zero[b]))
-            found.append((source[a], source[b], value * weight))
-    if not found:
-        return tuple(np.zeros((3, 0), np.int64))
-    return tuple(np.concatenate(c) for c in zip(*found))
+            found.append(np.stack([source[a], source[b], value * weight]))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def _tree_corrections(patterns: DataFrame) -> DataFrame:
     """``lang, source, other, value`` summed over pieces of the tree; ``source`` comes before ``other``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, TREE_ROWS):
-            langs, items, times = (batch.column(c).to_pylist() for c in ("lang", "items", "times"))
-            names = {s: i for i, s in enumerate(sorted({(g, i["source"]) for g, r in zip(langs, items) for i in r}))}
-            rows = [[(names[g, i["source"]], i["p"], i["zero"]) for i in r] for g, r in zip(langs, items)]
-            a, b, value = grow_tree(rows, np.array(times, np.int64))
-            pairs, place = np.unique(a * len(names) + b, return_inverse=True)
+            items, lang = batch.column("items"), batch.column("lang").dictionary_encode()
+            size, flat = items.value_lengths().to_numpy(), items.flatten()
+            source = flat.field("source").dictionary_encode()
+            wide = len(source.dictionary)
+            code = np.repeat(lang.indices.to_numpy().astype(np.int64), size) * wide + source.indices.to_numpy()
+            a, b, value = grow_tree(size, np.stack([code, *(flat.field(c).to_numpy() for c in ("p", "zero"))], axis=1),
+                                    batch.column("times").to_numpy())
+            pairs, place = np.unique(a * wide + b % wide, return_inverse=True)
             total = np.zeros(len(pairs), np.int64)
             np.add.at(total, place, value)
-            known = list(names)
-            ends = [(known[k // len(names)], known[k % len(names)]) for k in pairs.tolist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([a[0] for a, _ in ends], pa.string()), pa.array([a[1] for a, _ in ends], pa.string()),
-                 pa.array([b[1] for _, b in ends], pa.string()), pa.array(total)], ["lang", "source", "other", "value"])
+                [lang.dictionary.take(pa.array(pairs // wide // wide)),
+                 source.dictionary.take(pa.array(pairs // wide % wide)),
+                 source.dictionary.take(pa.array(pairs % wide)), pa.array(total)], ["lang", "source", "other", "value"])
 
     # Any cut of the sorted rows gives whole results, so equal first counts need not share a task.
     return (patterns.repartitionByRange(shuffle_partitions(patterns.sparkSession), "lang", "items")
@@ -131,17 +129,25 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERM
     compared like any other; in a language without vocabulary all values are 0.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = cut_lineage(_count_terms(docs))
-    vocabulary = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("in_lang"))
-                  .where(F.col("docs") >= min_docs).drop("docs"))
-    counts = cut_lineage(counts.drop("docs").join(vocabulary, ["lang", "term"]))
+    vocabulary = cut_lineage(
+        _count_terms(docs).groupBy("lang", "term")
+        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("in_lang"),
+             F.sort_array(F.collect_list(F.struct("source", "n"))).alias("items"))  # an item per source
+        .where(F.col("docs") >= min_docs).drop("docs"))
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    totals = vocabulary.select("lang", F.inline("items")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     none = {c: F.coalesce(c, F.lit(0)) for c in ("total", "terms", "lang_total")}
     groups = cut_lineage(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
                          .join(sizes, "lang", "left").withColumns(none)
                          .withColumn("zero", _share("0", "total", "terms")))
-    used = cut_lineage(counts.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total", "terms")))
+    by_lang = groups.groupBy("lang", "terms", "lang_total").agg(
+        F.map_from_entries(F.collect_list(F.struct("source", F.struct("total", "zero")))).alias("sources"))
+    shared = F.expr("transform(items, i -> struct(i.source as source, "
+                    "1L + (cast(i.n + 2 as decimal(19,0)) * 1000000000BD) "
+                    "div cast(sources[i.source].total + 2 * terms as decimal(19,0)) as p, "
+                    "sources[i.source].zero as zero))")
+    vocabulary = cut_lineage(vocabulary.join(by_lang, "lang").withColumn("items", shared).drop("sources"))
+    used = vocabulary.select("lang", "term", "in_lang", "terms", "lang_total", F.inline("items"))
 
     q = _share("in_lang", "lang_total", "terms")
     terms = (used.withColumn("q", q).where("p > q")
@@ -156,9 +162,7 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERM
     single = (single.join(others, "lang").where("source <> other")
               .select("lang", "source", "other",
                       (F.col("times") * (_gap("p", "other_zero") - _gap("zero", "other_zero"))).alias("value")))
-    patterns = (used.groupBy("lang", "term")
-                .agg(F.sort_array(F.collect_list(F.struct("source", "p", "zero"))).alias("items"))
-                .where(F.size("items") > 1).groupBy("lang", "items").agg(F.count("*").alias("times")))
+    patterns = vocabulary.where(F.size("items") > 1).groupBy("lang", "items").agg(F.count("*").alias("times"))
     one_way = single.unionByName(_tree_corrections(patterns))
     turned = one_way.select("lang", F.col("other").alias("source"), F.col("source").alias("other"), "value")
     pairs = (constant.unionByName(one_way).unionByName(turned).groupBy("lang", "source", "other")
