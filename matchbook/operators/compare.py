@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions.expressions import as_text, loose_equals, normalize_key, open_end
@@ -54,6 +54,8 @@ HEADER_COLUMNS = ["menr_rec_seq_num", "snap_person_mbrsh_id", "recon_month",
                   "original_menr_recon_month", "carrier_name", "processing_status",
                   "subscr_id_match_flag", "mbr_id_match_flag"]
 OUTBOUND_COLUMNS = HEADER_COLUMNS + FLAG_COLUMNS
+# Names the snapshot row where a membership has several.
+SNAPSHOT_ROW = "snap_plan_enrt_mbr_id"
 
 
 def field_equal(f: Field, s: str, c: str) -> Column:
@@ -69,7 +71,7 @@ def _side(df: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
-SNAPSHOT_SIDE = ["person_mbrsh_id", "seq_num", "recon_month", "carrier_name"] + [
+SNAPSHOT_SIDE = ["person_mbrsh_id", "plan_enrt_mbr_id", "seq_num", "recon_month", "carrier_name"] + [
     f.snapshot_col for f in FIELDS]
 CARRIER_SIDE = ["seq_num", "recon_month", "carrier_name", "processing_status",
                 "snap_person_mbrsh_id", "snap_rec_seq_num"] + sorted({f.carrier_col for f in FIELDS})
@@ -78,7 +80,7 @@ CARRIER_SIDE = ["seq_num", "recon_month", "carrier_name", "processing_status",
 def pair_records(carrier: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each carrier row beside its linked snapshot (``c_`` and ``s_`` prefixed sides)."""
     c = _side(carrier, "c_", CARRIER_SIDE)
-    s = _side(snapshot, "s_", SNAPSHOT_SIDE)
+    s = _side(snapshot, "s_", [c for c in SNAPSHOT_SIDE if c in snapshot.columns])
     return c.join(s, c["c_snap_rec_seq_num"] == s["s_seq_num"], "left")
 
 
@@ -104,8 +106,10 @@ def outbound_detail(carrier: DataFrame, snapshot: DataFrame, month: str) -> Data
 
     Carrier side: every carrier row whose status is ``MI`` or ``P``, with its linked
     snapshot if any.  Snapshot side: open snapshots of the month linked by no
-    carrier row.
+    carrier row.  ``snap_plan_enrt_mbr_id`` is the enrollment of a snapshot row that has one.
     """
+    if "plan_enrt_mbr_id" not in snapshot.columns:
+        snapshot = snapshot.withColumn("plan_enrt_mbr_id", F.lit(None).cast("long"))
     reported = carrier.filter(F.col("processing_status").isin("MI", "P"))
     pairs = pair_records(reported, snapshot)
     paired = F.col("s_person_mbrsh_id").isNotNull()
@@ -135,12 +139,13 @@ def outbound_detail(carrier: DataFrame, snapshot: DataFrame, month: str) -> Data
         "carrier_name": F.col("s_carrier_name"),
     })
     both = carrier_rows.unionByName(snap_rows, allowMissingColumns=True)
-    return both.withColumns({"recon_month": F.lit(month), "processing_status": F.lit("P")})
+    return both.withColumns({"recon_month": F.lit(month), "processing_status": F.lit("P"),
+                             SNAPSHOT_ROW: F.col("s_plan_enrt_mbr_id")})
 
 
 def build_outbound(carrier: DataFrame, snapshot: DataFrame, month: str) -> DataFrame:
     """The outbound comparison rows of the month."""
-    return outbound_detail(carrier, snapshot, month).select(*OUTBOUND_COLUMNS)
+    return outbound_detail(carrier, snapshot, month).select(*OUTBOUND_COLUMNS, SNAPSHOT_ROW)
 
 
 def finalize_statuses(outbound: DataFrame) -> DataFrame:
@@ -228,3 +233,29 @@ def discrepancy_summary(outbound: DataFrame) -> DataFrame:
         F.count(F.when(flag == "M", 1)).alias("matched"),
         F.count(F.when(flag == "N", 1)).alias("mismatched"),
         F.count(F.when(flag == "I", 1)).alias("snapshot_only"))
+
+
+def persistent_discrepancies(outbound: DataFrame, months: list[str]) -> DataFrame:
+    """Discrepancies of the last of ``months`` with the start and length of their unbroken run.
+
+    A membership has a discrepancy for each field that its carrier row gives otherwise, or the
+    single one ``record`` if no carrier row reports it.  A month without the discrepancy, or
+    without the membership, breaks a run; another plan, carrier or value does not.
+    """
+    if not months:
+        months = [""]
+    fields = F.array(*[F.when(F.col(f"{f.name}_match_flag") == "N", F.lit(f.name)) for f in FIELDS])
+    found = F.when(F.col("menr_rec_seq_num").isNull(), F.array(F.lit("record"))).otherwise(fields)
+    place = F.array_position(F.array(*[F.lit(m) for m in months]), F.col("recon_month"))
+    rows = (outbound.filter(F.col("snap_person_mbrsh_id").isNotNull())
+            .select("snap_person_mbrsh_id", "carrier_name", place.alias("place"), F.explode(found).alias("field"))
+            .filter(F.col("field").isNotNull()))
+    rows = rows.groupBy("snap_person_mbrsh_id", "field", "place").agg(F.max("carrier_name").alias("carrier_name"))
+    # Counted back from the last month, an unbroken run has as many rows as months.
+    back = F.row_number().over(Window.partitionBy("snap_person_mbrsh_id", "field").orderBy(F.desc("place")))
+    run = rows.withColumn("back", back).filter(F.col("place") + F.col("back") == len(months) + 1)
+    return run.groupBy("snap_person_mbrsh_id", "field").agg(
+        F.max_by("carrier_name", "place").alias("carrier_name"), F.min("place").alias("first"),
+        F.count(F.lit(1)).cast("int").alias("months")).select(
+        "snap_person_mbrsh_id", "field", "carrier_name",
+        F.element_at(F.array(*[F.lit(m) for m in months]), F.col("first").cast("int")).alias("since_month"), "months")

@@ -9,10 +9,9 @@
   whose flag vector is lexicographically greatest, so it is one ranking instead
   of five passes.
 * Reservation (a matched snapshot leaves the pool for later carrier rows) is
-  order dependent.  It is solved in conflict-free rounds: a carrier row whose
-  every candidate has no earlier undecided claimant is decided now, with the
-  same result as the one-at-a-time rule.  Each round is a few aggregations over
-  the remaining edges, and the edges are checkpointed between rounds.
+  order dependent.  All rows claim their best candidates at once and a snapshot
+  keeps its earliest claimant; whoever loses a claim claims again, which ends
+  with the same result as the one-at-a-time rule.
 """
 
 from __future__ import annotations
@@ -367,8 +366,7 @@ def plan_start_candidates(carrier_rows: DataFrame, snapshot: DataFrame) -> DataF
                          F.col("cov_str_dt").alias("_start"),
                          F.col("recon_month").alias("_month")).dropna(
         subset=["_plan", "_start", "_month"])
-    return left.join(right, ["_plan", "_start", "_month"], "inner").select(
-        "seq_num", "person_mbrsh_id").distinct()
+    return left.join(right, ["_plan", "_start", "_month"], "inner").select("seq_num", "person_mbrsh_id")
 
 
 def _loose_sql(a: str, b: str) -> str:
@@ -482,7 +480,7 @@ def snapshot_switches(links: DataFrame, taken: DataFrame, carrier_rows: DataFram
 
     Every survivor of a multi-match gets ``mul_match_sw=Y``; the linked snapshot
     also gets ``matched_sw=Y``; an exact match sets ``matched_sw=Y``,
-    ``mul_match_sw=N``.  Linked snapshots take the carrier row's ids.
+    ``mul_match_sw=N``.  All of them take the carrier row's ids.
     """
     matched = links.filter(F.col("match_kind").isin("exact", "multi")).select(
         "seq_num", "match_kind", "snap_person_mbrsh_id")
@@ -496,7 +494,6 @@ def snapshot_switches(links: DataFrame, taken: DataFrame, carrier_rows: DataFram
         F.when(linked, F.lit("Y")).otherwise(F.lit(None).cast("string")).alias("new_matched_sw"),
         F.when(F.col("match_kind") == "multi", F.lit("Y")).otherwise(F.lit("N"))
         .alias("new_mul_match_sw"),
-        linked.alias("is_linked"),
         F.col("_subscr_id").alias("new_subscr_id"), F.col("_mbr_id").alias("new_mbr_id"))
 
 
@@ -505,13 +502,12 @@ def apply_snapshot_switches(snapshot: DataFrame, switches: DataFrame) -> DataFra
     sw = switches.withColumnRenamed("person_mbrsh_id", "_sw_id")
     rows = snapshot.join(sw, snapshot["person_mbrsh_id"] == sw["_sw_id"], "left")
     hit = F.col("_sw_id").isNotNull()
-    linked = hit & F.col("is_linked")
     out = rows.withColumns({
         "matched_sw": F.when(hit, F.coalesce(F.col("new_matched_sw"), F.col("matched_sw")))
         .otherwise(F.col("matched_sw")),
         "mul_match_sw": F.when(hit, F.col("new_mul_match_sw")).otherwise(F.col("mul_match_sw")),
-        "subscr_id": F.when(linked, F.col("new_subscr_id")).otherwise(F.col("subscr_id")),
-        "mbr_id": F.when(linked, F.col("new_mbr_id")).otherwise(F.col("mbr_id")),
+        "subscr_id": F.when(hit, F.col("new_subscr_id")).otherwise(F.col("subscr_id")),
+        "mbr_id": F.when(hit, F.col("new_mbr_id")).otherwise(F.col("mbr_id")),
     })
     return out.select(*snapshot.columns)
 
@@ -532,15 +528,20 @@ def _exactly_linked(links: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def writeback_subscriber_id(enrollments: DataFrame, links: DataFrame, carrier_rows: DataFrame,
                             snapshot: DataFrame) -> DataFrame:
-    """Exact matches of primary members write the carrier's subscriber id onto every
-    enrollment row of the membership (any plan or version); the highest carrier
-    seq_num wins.  One row per changed enrollment row."""
+    """Exact matches of primary members write the carrier's subscriber id onto the household.
+
+    A household enrollment (``plan_enrt_id``) is shared by the members covered together, so every
+    row of each one that the matched membership stands in is reached: any member, plan or
+    version.  The highest carrier seq_num wins.  One row per enrollment row reached, also where
+    it held the same id before."""
     ids = carrier_rows.select("seq_num", "subscr_id").filter(F.col("subscr_id").isNotNull())
-    best = (_exactly_linked(links, snapshot.filter(F.col("is_primary") == "Y"))
-            .join(ids, "seq_num", "inner").groupBy("_pm").agg(F.max_by("subscr_id", "seq_num").alias("_new")))
-    rows = enrollments.join(best, enrollments["person_mbrsh_id"] == best["_pm"], "inner")
-    return rows.select("plan_enrt_mbr_id", "person_mbrsh_id",
-                       F.col("_new").alias("issuer_assigned_subscriber_id"))
+    newest = F.max_by(F.struct("seq_num", "subscr_id"), "seq_num").alias("_best")
+    matched = (_exactly_linked(links, snapshot.filter(F.col("is_primary") == "Y"))
+               .join(ids, "seq_num", "inner").groupBy("_pm").agg(newest))
+    households = (enrollments.select("plan_enrt_id", F.col("person_mbrsh_id").alias("_pm"))
+                  .join(matched, "_pm").select("plan_enrt_id", "_best.*").groupBy("plan_enrt_id").agg(newest))
+    return enrollments.join(households, "plan_enrt_id").select(
+        "plan_enrt_mbr_id", "person_mbrsh_id", F.col("_best.subscr_id").alias("issuer_assigned_subscriber_id"))
 
 
 def writeback_member_id(enrollments: DataFrame, links: DataFrame, carrier_rows: DataFrame,

@@ -22,7 +22,6 @@ class InboundResult:
     """Tables after the inbound batch, plus the per-row outcome."""
     carrier: DataFrame          # whole staging table with new statuses and links
     snapshot: DataFrame         # snapshot rows with switches and carrier ids
-    enrollments: DataFrame      # enrollment rows with written-back ids
     links: DataFrame            # match outcome per validated carrier row
     rows: DataFrame             # one row per pending carrier row of the month
     subscriber_writeback: DataFrame
@@ -65,12 +64,12 @@ def strict_edges(carrier_rows: DataFrame, pool: DataFrame) -> DataFrame:
     first_keys = [F.when(F.col("_first") == t.number,
                          F.concat_ws("\x1f", *[F.lower(F.trim(F.col(c).cast("string")))
                                               for c in t.carrier_cols])) for t in m.DEFAULT_TIERS]
-    keys = ["recon_month", normalize_key("carrier_name"), "_first", F.coalesce(*first_keys)]
+    keys = [F.col("recon_month"), normalize_key("carrier_name"), F.col("_first"), F.coalesce(*first_keys)]
     peers = rows
     for k in range(n + 1):
         if k:
             keys += [F.lower(F.trim(F.col(c).cast("string"))) for c, _ in m.NARROW_STAGES[k - 1][1]]
-        group = F.xxhash64(*keys)
+        group = F.struct(*[key.alias(f"k{i}") for i, key in enumerate(keys)])  # nulls in it are equal
         sizes = rows.groupBy(group.alias(f"_g{k}")).agg(F.count(F.lit(1)).alias(f"peers_{k}"))
         peers = peers.withColumn(f"_g{k}", group).join(sizes, f"_g{k}").drop(f"_g{k}")
     alone = F.coalesce(*[F.when((F.col(f"snaps_{k}") == 1) & (F.col(f"peers_{k}") == 1), F.lit(k))
@@ -127,8 +126,7 @@ def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFram
     new_snapshot = _by_membership(m.apply_snapshot_switches(numbered, switches))
     sub = m.writeback_subscriber_id(enrollments, links, ready, snapshot)
     mem = m.writeback_member_id(enrollments, links, ready, snapshot)
-    new_enrollments = m.apply_enrollment_writebacks(enrollments, sub, mem)
-    return InboundResult(new_carrier, new_snapshot, new_enrollments, links,
+    return InboundResult(new_carrier, new_snapshot, links,
                          rows.drop("comments"), sub, mem)
 
 

@@ -452,7 +452,7 @@ def _run(spark: SparkSession, sf_dir: str, upto: str, month: str = MONTH, mode:
     from matchbook.plans.reconcile import run_month
     from matchbook.session import new_work_dir
     return run_month(spark, sources(spark, sf_dir), new_work_dir(spark, f"month-{upto}"), month,
-                     BATCH, CLOCK, builder, mode, upto)
+                     BATCH, CLOCK, builder or snapshot.build_month_snapshot, mode, upto)
 
 
 def match_inbound(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
@@ -501,8 +501,9 @@ def field_match_flags(spark: SparkSession, sf_dir: str, month: str = MONTH) -> D
 def build_outbound(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
     """Outbound comparison rows after inbound matching and reprocessing (stored as P)."""
     from pyspark.sql import functions as F
+    from matchbook.operators.compare import OUTBOUND_COLUMNS
     state = _run(spark, sf_dir, "outbound", month)
-    return state.table("outbound").filter(F.col("recon_month") == month)
+    return state.table("outbound").filter(F.col("recon_month") == month).select(*OUTBOUND_COLUMNS)
 
 
 def finalize_statuses(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
@@ -534,15 +535,49 @@ def discrepancy_summary(spark: SparkSession, sf_dir: str, month: str = MONTH) ->
     return summary(_outbound_detail(spark, sf_dir, month).select(*OUTBOUND_COLUMNS))
 
 
-def reconcile_month(spark: SparkSession, sf_dir: str, month: str = MONTH, builder=None) -> DataFrame:
+def reconcile_month(spark: SparkSession, sf_dir: str, month: str = MONTH,
+                    builder=snapshot.build_month_snapshot) -> DataFrame:
     """The month end to end on stored working tables; returns the outbound rows.
 
-    ``builder`` makes the snapshot; by default it holds the members covered in the month.
+    ``builder`` makes the snapshot; here it holds the members covered in the month.
     """
+    from matchbook.operators.compare import OUTBOUND_COLUMNS
     from matchbook.plans.reconcile import reconcile_month as run
     from matchbook.session import new_work_dir
     return run(spark, sources(spark, sf_dir), new_work_dir(spark, "reconcile"), month, BATCH,
-               CLOCK, builder)
+               CLOCK, builder).select(*OUTBOUND_COLUMNS)
+
+
+def reconcile_month_history(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """The month end to end against seven years of coverage, ended and cancelled included.
+
+    A membership can have several snapshot rows; ``snap_plan_enrt_mbr_id`` tells them apart.
+    """
+    from matchbook.operators.compare import HEADER_COLUMNS, FLAG_COLUMNS, SNAPSHOT_ROW
+    from matchbook.plans.reconcile import reconcile_month as run
+    from matchbook.session import new_work_dir
+    rows = run(spark, sources(spark, sf_dir), new_work_dir(spark, "reconcile-history"), month, BATCH,
+               CLOCK, backfill=False)
+    return rows.select(*HEADER_COLUMNS[:2], SNAPSHOT_ROW, *HEADER_COLUMNS[2:], *FLAG_COLUMNS)
+
+
+def _restated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from matchbook.plans.reconcile import restate_months as restate
+    from matchbook.session import new_work_dir
+    return restate(spark, sources(spark, sf_dir), new_work_dir(spark, "restate"), BATCH, CLOCK)
+
+
+def restate_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every carrier month again, first to last, each on what the earlier ones left."""
+    from matchbook.operators.compare import OUTBOUND_COLUMNS
+    return _restated(spark, sf_dir).select(*OUTBOUND_COLUMNS)
+
+
+def persistent_discrepancies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Discrepancies open in the latest month, with the month since which each has stood."""
+    from matchbook.operators.compare import persistent_discrepancies as persistent
+    from matchbook.plans.reconcile import carrier_months
+    return persistent(_restated(spark, sf_dir), carrier_months(sources(spark, sf_dir).carrier_feed))
 
 
 def outbound_extract(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
@@ -590,8 +625,9 @@ def build_history_snapshot(spark: SparkSession, sf_dir: str, month: str = MONTH,
                            batch_run_id: int = BATCH, now: dt.datetime = CLOCK,
                            recon_date: dt.date = RECON_DATE,
                            years: int = LOOKBACK_YEARS) -> DataFrame:
-    return snapshot.build_history_snapshot(sources(spark, sf_dir), month, batch_run_id, now,
+    rows = snapshot.build_history_snapshot(sources(spark, sf_dir), month, batch_run_id, now,
                                            recon_date, None, years)
+    return rows.select(*snapshot.SNAPSHOT_COLUMNS)
 
 
 def match_outcome_summary(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:

@@ -20,8 +20,9 @@ from matchbook.sources.schemas import SNAPSHOT_SCHEMA
 from matchbook.sources.storage import PartitionedTable
 from matchbook.sources.tables import Sources
 
-# Stored snapshot: the snapshot columns, partitioned by month and batch.
-SNAPSHOT_TABLE_SCHEMA = SNAPSHOT_SCHEMA
+# Stored snapshot: the snapshot columns, partitioned by month and batch, and for rows that stand for one
+# enrollment of a membership that enrollment's id.
+SNAPSHOT_TABLE_SCHEMA = SNAPSHOT_SCHEMA + ", plan_enrt_mbr_id long"
 
 COUNTS_SCHEMA = "recon_month string, batch_run_id long, inserted_count long, updated_count long"
 
@@ -95,13 +96,19 @@ def next_seq_num(table: PartitionedTable, month: str) -> int:
 
 
 def load_snapshot(spark: SparkSession, src: Sources, table: PartitionedTable, month: str,
-                  batch_run_id: int, now: dt.datetime, builder=None) -> DataFrame:
+                  batch_run_id: int, now: dt.datetime, builder=None, backfill: bool = True) -> DataFrame:
     """Replace the month with the new backfilled batch in one commit; return both counts.
 
     Every stored row of the month goes, whatever its carrier or batch; rerunning
     gives the same table and counts; with no covered members the month is empty.
+    Without ``backfill`` nothing comes from carrier records.
     """
-    rows = backfilled_snapshot(src, month, batch_run_id, now, builder, next_seq_num(table, month))
+    start = next_seq_num(table, month)
+    if backfill:
+        rows = backfilled_snapshot(src, month, batch_run_id, now, builder, start)
+    else:
+        rows = (builder or build_month_snapshot)(src, month, batch_run_id, now, seq_start=start).withColumn(
+            "hit", F.lit(False))
     res = stage_snapshot(table, rows, month, batch_run_id)
     table.publish(res.folder, replace=[month], note=f"load {month}/{batch_run_id}")
     return counts_frame(spark, res)

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchbook.functions.dates import month_bounds
-from matchbook.functions.codes import decode_code
+from matchbook.functions.codes import code_ids, decode_code, flag_code, is_code, translate_by_id, translate_by_text
 from matchbook.functions.windows import top1
 from matchbook.operators.enrich import with_primary_flag
 from matchbook.operators.ordering import assign_seq_num
@@ -42,6 +42,13 @@ def _left(base: DataFrame, lookup: DataFrame, base_key: str, prefix: str) -> Dat
         f"{prefix}_key")
 
 
+def _primary_letter(ref: DataFrame) -> Column:
+    """``Y`` for the YES id, ``N`` for the NO id, else null."""
+    code = "is_primary_application_code"
+    return (F.when(is_code(code, code_ids(ref, "YES")), F.lit("Y"))
+            .when(is_code(code, code_ids(ref, "NO")), F.lit("N")))
+
+
 def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.datetime,
                          seq_start: int = 1) -> DataFrame:
     """One row per current membership covered in the month, with plan and contact data."""
@@ -58,9 +65,9 @@ def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.da
     name = _lookup(latest_name(src.person_name), "person_membership_id", {
         "first_name": "first_na", "middle_name": "_middle", "last_name": "last_na"}, "ln")
     attrs = latest_attributes(src.person_addl_attr)
-    la = _lookup(attrs, "person_membership_id", {
-        "birth_date": "birth_dt", "gender_code": "_gender", "ssn_tx": "mbr_ssn_num",
-        "csa_csf_num": "claim_num"}, "la")
+    la = _lookup(translate_by_id(attrs, "gender_code", ref, "Gender", "_sex", current_only=False),
+                 "person_membership_id", {"birth_date": "birth_dt", "_sex": "sex_cd",
+                                          "ssn_tx": "mbr_ssn_num", "csa_csf_num": "claim_num"}, "la")
     emp = _lookup(latest_employment(src.person_employment), "person_mbrsh_id", {
         "member_type": "member_type", "payroll_office_number": "payroll_office_number"}, "le")
     contact = _lookup(preferred_contacts(src.person_contact, ref), "person_membership_id",
@@ -88,11 +95,11 @@ def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.da
         F.col("person_membership_id").alias("person_mbrsh_id"),
         F.col("application_id").alias("appln_id"),
         null_s.alias("logical_id"),
-        F.when(F.col("is_primary"), F.lit("Y")).otherwise(F.lit("N")).alias("is_primary"),
+        _primary_letter(ref).alias("is_primary"),
         "first_na",
         F.coalesce(F.col("_middle"), F.lit("")).alias("middle_na"),
         "last_na", "birth_dt",
-        F.col("_gender").cast("string").alias("sex_cd"),
+        F.coalesce("sex_cd", F.lit("U")).alias("sex_cd"),
         "mbr_ssn_num", "subscr_ssn_num", "claim_num", "member_type", "payroll_office_number",
         "plan_cd", "carrier_name", "cov_str_dt", "cov_end_dt",
         F.lit(None).cast("date").alias("extnd_cov_end_dt"),
@@ -158,10 +165,11 @@ ha AS (""" + p.PREFERRED_HOME_ADDRESS_SQL + """),
 ps AS (""" + p.PRIMARY_SUBSCRIBER_SQL + """),
 base AS (
   SELECT m.person_membership_id, m.application_id,
-         coalesce(m.is_primary_application_code IN """ + p._YES_ID_SQL + """, false) AS prim,
+         CASE WHEN m.is_primary_application_code IN """ + p._YES_ID_SQL + """ THEN 'Y'
+              WHEN m.is_primary_application_code IN """ + p._NO_ID_SQL + """ THEN 'N' END AS prim,
          lp.plan_cd, lp.carrier_name, lp.member_cov_start_dt, lp.member_cov_end_dt,
          lp.issuer_assigned_subscriber_id, lp.issuer_assigned_member_id,
-         ln.first_name, ln.middle_name, ln.last_name, la.birth_date, la.gender_code, la.ssn_tx,
+         ln.first_name, ln.middle_name, ln.last_name, la.birth_date, g.rcno_code AS sex, la.ssn_tx,
          la.csa_csf_num, le.member_type, le.payroll_office_number, ph.phone_number, em.email,
          ma.line1_address AS a1, ma.line2_address AS a2, ma.line3_address AS a3, ma.city AS ac,
          ma.state_code AS ast, ma.zip_code AS az, ma.country_code AS actry,
@@ -172,6 +180,7 @@ base AS (
   JOIN lp ON lp.person_mbrsh_id = m.person_membership_id
   LEFT JOIN ln ON ln.person_membership_id = m.person_membership_id
   LEFT JOIN la ON la.person_membership_id = m.person_membership_id
+  LEFT JOIN ref_code g ON g.reference_data_id = la.gender_code AND g.reference_type = 'Gender'
   LEFT JOIN le ON le.person_mbrsh_id = m.person_membership_id
   LEFT JOIN ph ON ph.person_membership_id = m.person_membership_id
   LEFT JOIN em ON em.person_membership_id = m.person_membership_id
@@ -184,9 +193,9 @@ SELECT CAST({seq_start} - 1 + row_number() OVER (ORDER BY person_membership_id)
          AS seq_num,
        '{month}' AS recon_month, CAST({batch_run_id} AS BIGINT) AS batch_run_id,
        person_membership_id AS person_mbrsh_id, application_id AS appln_id,
-       CAST(NULL AS VARCHAR) AS logical_id, CASE WHEN prim THEN 'Y' ELSE 'N' END AS is_primary,
+       CAST(NULL AS VARCHAR) AS logical_id, prim AS is_primary,
        first_name AS first_na, coalesce(middle_name, '') AS middle_na, last_name AS last_na,
-       birth_date AS birth_dt, CAST(gender_code AS VARCHAR) AS sex_cd, ssn_tx AS mbr_ssn_num,
+       birth_date AS birth_dt, coalesce(sex, 'U') AS sex_cd, ssn_tx AS mbr_ssn_num,
        subscr_ssn_num, csa_csf_num AS claim_num, member_type, payroll_office_number, plan_cd,
        carrier_name, member_cov_start_dt AS cov_str_dt, member_cov_end_dt AS cov_end_dt,
        CAST(NULL AS DATE) AS extnd_cov_end_dt, issuer_assigned_subscriber_id AS subscr_id,
@@ -194,7 +203,7 @@ SELECT CAST({seq_start} - 1 + row_number() OVER (ORDER BY person_membership_id)
        a1 AS adr_str_1, a2 AS adr_str_2, a3 AS adr_str_3, ac AS city_na, ast AS state_cd,
        az AS zip_code, actry AS ctry_cd, h1 AS home_adr_str_1, h2 AS home_adr_str_2,
        h3 AS home_adr_str_3, hc AS home_city_na, hst AS home_state_cd, hz AS home_zip_code,
-       hctry AS home_ctry_cd, CASE WHEN prim THEN '18' END AS relationship_cd,
+       hctry AS home_ctry_cd, CASE WHEN prim = 'Y' THEN '18' END AS relationship_cd,
        CAST(NULL AS VARCHAR) AS matched_sw, CAST(NULL AS VARCHAR) AS mul_match_sw,
        CAST(NULL AS VARCHAR) AS mapped_sw, 'P' AS processing_status,
        CAST(NULL AS VARCHAR) AS comments, '""" + SNAPSHOT_JOB + """' AS created_by,
@@ -223,9 +232,9 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
     ``CNC`` or ``SUSP`` enrollments, one per (person, plan, span) from the newest
     application.  Both carry names (cut to 30), SSNs, subscriber SSN, home phone,
     newest email, the address owner's mailing and home addresses, relationship and
-    the outbound gender and payroll codes, projected to the snapshot columns.
+    the outbound gender and payroll codes, projected to the snapshot columns and the
+    ``plan_enrt_mbr_id`` that each row stands for.
     """
-    from matchbook.functions.codes import code_ids, flag_code, translate_by_id, translate_by_text
     from matchbook.operators import enrich
     from matchbook.operators.temporal import valid_coverage
 
@@ -305,7 +314,7 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
         F.col("person_membership_id").alias("person_mbrsh_id"),
         F.col("application_id").alias("appln_id"),
         F.col("logcl_appln_id_tx").alias("logical_id"),
-        F.when(F.col("_is_primary"), F.lit("Y")).otherwise(F.lit("N")).alias("is_primary"),
+        _primary_letter(ref).alias("is_primary"),
         F.substring("_first", 1, NAME_WIDTH).alias("first_na"),
         F.substring("_middle", 1, NAME_WIDTH).alias("middle_na"),
         F.substring("_last", 1, NAME_WIDTH).alias("last_na"),
@@ -327,9 +336,8 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
         F.lit(now).cast("timestamp_ntz").alias("created_dt"),
         F.lit(SNAPSHOT_JOB).alias("updated_by"),
         F.lit(now).cast("timestamp_ntz").alias("updated_dt"),
-        F.col("plan_enrt_mbr_id").alias("_pem"),
+        "plan_enrt_mbr_id",
     )
-    out = assign_seq_num(out, [F.col("person_mbrsh_id").asc(), F.col("plan_cd").asc_nulls_first(),
-                               F.col("cov_str_dt").asc_nulls_first(), F.col("_pem").asc()],
+    out = assign_seq_num(out, [F.col("person_mbrsh_id").asc(), F.col("plan_enrt_mbr_id").asc()],
                          start=seq_start, out="seq_num")
-    return out.select(*SNAPSHOT_COLUMNS)
+    return out.select(*SNAPSHOT_COLUMNS, "plan_enrt_mbr_id")

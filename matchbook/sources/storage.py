@@ -174,9 +174,13 @@ class PartitionedTable:
         return keys
 
     def stage(self, df: DataFrame) -> str:
-        """Write rows to a new version folder without publishing them; returns the folder."""
+        """Write rows to a new version folder without publishing them; returns the folder.
+
+        Columns of the table that the rows lack are null.
+        """
         folder = f"v-{uuid.uuid4().hex}"
-        cols = [c for c in StructType.fromDDL(self.schema).fieldNames()]
+        cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self._struct()]
         writer = df.select(*cols).write.mode("errorifexists")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from matchbook.plans import jobs
 from matchbook.plans.reconcile import reconcile_month, run_month
-from matchbook.plans.snapshot import build_history_snapshot
+from matchbook.plans.snapshot import build_month_snapshot
 from matchbook.session import new_work_dir
 
 
-@pytest.mark.parametrize("builder", [None, build_history_snapshot], ids=["month", "history"])
+@pytest.mark.parametrize("builder", [build_month_snapshot, None], ids=["month", "history"])
 def test_two_months_in_one_workspace(spark, sf0001, builder):
     src, root = jobs.sources(spark, sf0001), new_work_dir(spark, "two-months")
     before = src.carrier_feed.count()
