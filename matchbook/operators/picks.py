@@ -12,7 +12,7 @@ tables; ``{first_day}``-style fields are filled with the run parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions.codes import code_ids, flag_code
@@ -77,7 +77,8 @@ WHERE rn = 1
 """
 
 
-def _versioned_order(id_col: str):
+def versioned_order(id_col: str) -> list[Column]:
+    """The newest version first."""
     return [
         F.col("effective_start_date").desc_nulls_first(),
         F.col("update_datetime").desc_nulls_last(),
@@ -88,7 +89,7 @@ def _versioned_order(id_col: str):
 
 def latest_name(names: DataFrame) -> DataFrame:
     """Each membership's current name version, as stored."""
-    picked = top1(current_rows(names), ["person_membership_id"], _versioned_order("person_name_id"))
+    picked = top1(current_rows(names), ["person_membership_id"], versioned_order("person_name_id"))
     return picked.select("person_membership_id", "person_name_id", "first_name",
                          "middle_name", "last_name")
 
@@ -107,7 +108,7 @@ FROM (
 def latest_attributes(attrs: DataFrame) -> DataFrame:
     """Each membership's birth date, sex, SSN and claim number from one current version."""
     picked = top1(current_rows(attrs), ["person_membership_id"],
-                  _versioned_order("person_additional_attribute_id"))
+                  versioned_order("person_additional_attribute_id"))
     return picked.select("person_membership_id", "person_additional_attribute_id", "birth_date",
                          "gender_code", "ssn_tx", "csa_csf_num", "itprwy_code")
 

@@ -646,3 +646,86 @@ def match_outcome_summary(spark: SparkSession, sf_dir: str, month: str = MONTH)
     return (rows.groupBy(normalize_key("carrier_name", "upper").alias("carrier_name"),
                          kind.alias("outcome"), "tier")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+# --- looking back and looking after ---------------------------------------------------
+
+SNAPSHOT_TIME = dt.datetime(2026, 12, 15)
+
+
+def snapshot_as_of(spark: SparkSession, sf_dir: str, month: str = "202606",
+                   day: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """A month's snapshot as the exchange's records stood on a past day."""
+    from matchbook.plans.past import snapshot_as_of as as_of
+    return as_of(sources(spark, sf_dir), month, day)
+
+
+def retroactive_changes(spark: SparkSession, sf_dir: str, now: dt.date = RECON_DATE) -> DataFrame:
+    """What has changed in each reported month since its carrier files were processed."""
+    from pyspark.sql import functions as F
+    from matchbook.functions.dates import is_valid_month
+    from matchbook.plans import past
+    s = sources(spark, sf_dir)
+    return past.retroactive_changes(s, past.reported_days(s.carrier_feed, is_valid_month(F.col("recon_month"))), now)
+
+
+def enrollment_history(spark: SparkSession, sf_dir: str, recon_date: dt.date = RECON_DATE,
+                       years: int = LOOKBACK_YEARS) -> DataFrame:
+    """Active and ended coverage of today's and the legacy system, each span once."""
+    from matchbook.plans.coverage_history import enrollment_history as history
+    return history(sources(spark, sf_dir), recon_date, years)
+
+
+def duplicate_people(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """People registered under several person ids."""
+    from matchbook.operators.people import duplicate_people as duplicates
+    return duplicates(sources(spark, sf_dir))
+
+
+def overlapping_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When people are covered by two enrollments at once."""
+    from matchbook.operators.people import overlapping_coverage as overlapping
+    s = sources(spark, sf_dir)
+    return overlapping(s.plan_enrt_mbr, s.person_mbrsh, s.ref_code)
+
+
+def near_miss_candidates(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """Unmatched carrier rows and snapshots that a typing error or two keeps apart."""
+    from matchbook.operators.matching import reserve_links
+    from matchbook.operators.review import near_miss_candidates as near
+    ready, snap = _ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month)
+    found = reserve_links(ready, snap)
+    return near(ready.join(found.links.filter("match_kind = 'none'").select("seq_num"), "seq_num"),
+                snap.join(found.taken.select("person_mbrsh_id"), "person_mbrsh_id", "left_anti"))
+
+
+def match_accuracy(spark: SparkSession, sf_dir: str, month: str = MONTH) -> DataFrame:
+    """The month's matches against the membership ids that carriers send back."""
+    from matchbook.operators.matching import match_links as links
+    from matchbook.operators.review import match_accuracy as accuracy
+    ready, snap = _ready(spark, sf_dir), _snapshot_of(spark, sf_dir, month)
+    return accuracy(links(ready, snap), ready, snap)
+
+
+def audit_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How full and varied carrier columns are per month; the last month is added to stored summaries."""
+    from matchbook.operators import drift
+    from matchbook.session import new_work_dir
+    from matchbook.sources.storage import distinct_months
+    carrier = sources(spark, sf_dir).carrier_feed
+    table = drift.summary_table(spark, new_work_dir(spark, "drift"))
+    months = sorted(distinct_months(carrier))
+    for some in (months[:-1], months[-1:]):
+        drift.add_months(table, carrier, some)
+    return drift.audit_drift(table.read())
+
+
+def members_to_refresh(spark: SparkSession, sf_dir: str, since: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Members whose records changed after a snapshot was taken, from the stream of changes."""
+    from matchbook.session import join_path, new_work_dir
+    from matchbook.streaming import cdc, refresh
+    s, root = sources(spark, sf_dir), new_work_dir(spark, "refresh")
+    table = refresh.changed_table(spark, join_path(root, "changed"))
+    refresh.watch_changes(cdc.read_change_files(spark, s.path("change_log") + "*"), table,
+                          join_path(root, "checkpoint"), since).awaitTermination()
+    return refresh.members_to_refresh(table.read(), s.person_mbrsh, s.plan_enrt_mbr)

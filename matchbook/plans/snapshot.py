@@ -51,7 +51,15 @@ def _primary_letter(ref: DataFrame) -> Column:
 
 def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.datetime,
                          seq_start: int = 1) -> DataFrame:
-    """One row per current membership covered in the month, with plan and contact data."""
+    """One row per current membership covered in the month, numbered in the order of their ids."""
+    rows = month_snapshot_rows(src, month, batch_run_id, now)
+    return assign_seq_num(rows, [F.col("person_mbrsh_id").asc()], start=seq_start,
+                          out="seq_num").select(*SNAPSHOT_COLUMNS)
+
+
+def month_snapshot_rows(src: Sources, month: str, batch_run_id: int, now: dt.datetime) -> DataFrame:
+    """The rows of the month snapshot without their numbers, so that a reader of few columns
+    computes only those."""
     ref = src.ref_code
     members = with_primary_flag(current_rows(src.person_mbrsh), ref)
     plan = _lookup(latest_plan(src.plan_enrt_mbr, src.plan_catalog, month), "person_mbrsh_id", {
@@ -89,7 +97,7 @@ def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.da
     base = _left(base, pss, "application_id", "ps")
 
     null_s = F.lit(None).cast("string")
-    rows = base.select(
+    return base.select(
         F.lit(month).alias("recon_month"),
         F.lit(batch_run_id).cast("long").alias("batch_run_id"),
         F.col("person_membership_id").alias("person_mbrsh_id"),
@@ -115,8 +123,6 @@ def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.da
         F.lit(SNAPSHOT_JOB).alias("updated_by"),
         F.lit(now).cast("timestamp_ntz").alias("updated_dt"),
     )
-    rows = assign_seq_num(rows, [F.col("person_mbrsh_id").asc()], start=seq_start, out="seq_num")
-    return rows.select(*SNAPSHOT_COLUMNS)
 
 
 def preload_latest_plans(src: Sources, recon_date: dt.date, years: int = 7) -> DataFrame:

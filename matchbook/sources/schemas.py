@@ -80,6 +80,24 @@ SOURCE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# The enrollment system used before this one.
+LEGACY_SCHEMAS: dict[str, str] = {
+    "legacy_mbrsh": (
+        "person_mbrsh_id long, person_id long, appln_id long, is_prim_appl_cd long, "
+        "is_cov_reqd_cd long, crtd_dt timestamp_ntz"
+    ),
+    "legacy_person": (
+        "legacy_person_id long, person_mbrsh_id long, first_na string, middle_na string, "
+        "last_na string, ssn_tx string, csa_csf_num string, dob_dt date, gender_cd long, "
+        "effv_end_dt date"
+    ),
+    "legacy_plan_enrt_mbr": (
+        "plan_enrt_mbr_id long, plan_enrt_id long, person_mbrsh_id long, enrt_cd string, "
+        "hpf_plan_id long, member_enrt_status_cd long, member_cov_start_dt date, "
+        "member_cov_end_dt date, effv_end_dt date"
+    ),
+}
+
 # Declared key of each source table; storage enforces none of them.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "ref_code": ("reference_data_id",),

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchbook.sources.schemas import SOURCE_SCHEMAS
+from matchbook.sources.schemas import LEGACY_SCHEMAS, SOURCE_SCHEMAS
 
 
 def scan_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = scan_table(self.spark, self.path(name), SOURCE_SCHEMAS.get(name))
+            self._frames[name] = scan_table(self.spark, self.path(name), (SOURCE_SCHEMAS | LEGACY_SCHEMAS).get(name))
         return self._frames[name]
 
     def exists(self, name: str) -> bool:

@@ -223,3 +223,38 @@ def test_many_rows_with_one_key_each_take_their_own_best_match(spark):
                              "IF(seq_num = person_mbrsh_id, 31, 7) AS score")
     links = m.match_with_reservation(edges, spark.range(n).selectExpr("id AS seq_num"))
     assert links.where("match_kind = 'exact' AND snap_person_mbrsh_id = seq_num").count() == n
+
+
+def test_subscriber_id_reaches_the_whole_household(spark):
+    """Two memberships share household enrollment 50; two carrier rows compete for it."""
+    from builders import frame
+    from matchbook.sources.schemas import SOURCE_SCHEMAS
+    rows = [(1, 50, 7), (2, 50, 8), (3, 51, 7), (4, 52, 9), (5, 50, 8)]
+    enrollments = frame(spark, SOURCE_SCHEMAS["plan_enrt_mbr"], [
+        {"plan_enrt_mbr_id": i, "plan_enrt_id": e, "person_mbrsh_id": p, "enrt_cd": "A"} for i, e, p in rows])
+    snaps = snapshot_rows(spark, [{**_snap(i, f"10000000{i}", None, i), "is_primary": p}
+                                  for i, p in ((7, "Y"), (8, "Y"), (9, "N"))])
+    carrier = carrier_rows(spark, [{**_carrier(100 + i, f"10000000{i}", None, i), "subscr_id": f"S{i}", "mbr_id": f"M{i}"}
+                                   for i in (7, 8, 9)])
+    links = m.match_links(carrier, snaps)
+    sub = m.writeback_subscriber_id(enrollments, links, carrier, snaps)
+    assert sorted(map(tuple, sub.collect())) == [(1, 7, "S8"), (2, 8, "S8"), (3, 7, "S7"), (5, 8, "S8")]
+    mem = m.writeback_member_id(enrollments, links, carrier, snaps)
+    assert sorted(map(tuple, mem.collect())) == [(1, 7, "M7"), (2, 8, "M8"), (3, 7, "M7"), (4, 9, "M9"), (5, 8, "M8")]
+
+
+def test_every_survivor_takes_the_carrier_ids(spark):
+    snaps = snapshot_rows(spark, [{**_snap(i, "100000006", "C6", 6), "subscr_id": "old"} for i in (6, 7)])
+    carrier = carrier_rows(spark, [{**_carrier(105, "100000006", "C6", 6), "subscr_id": None, "mbr_id": "M"}])
+    res = m.reserve_links(carrier, snaps)
+    after = m.apply_snapshot_switches(snaps, m.snapshot_switches(res.links, res.taken, carrier)).collect()
+    assert {(r["person_mbrsh_id"], r["subscr_id"], r["mbr_id"], r["matched_sw"]) for r in after} == {
+        (6, None, "M", None), (7, None, "M", "Y")}
+
+
+def test_peers_with_nulls_in_other_places_are_told_apart(spark):
+    from matchbook.plans.inbound import strict_edges
+    carrier = carrier_rows(spark, [_carrier(1, "100000001", "C1", 1, end=None), _carrier(2, "100000001", None, 1, end=MAR)])
+    snaps = snapshot_rows(spark, [_snap(1, "100000001", "C1", 1)])
+    got = {r["seq_num"]: r["match_kind"] for r in m.match_with_reservation(strict_edges(carrier, snaps), carrier).collect()}
+    assert got == {1: "exact", 2: "none"}
