@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchbook.llm.batches import read_table, slices, text_id, texts_of
+from matchbook.llm.batches import read_table, slices, text_id
 
 SAMPLE = 1000  # labelled documents of each class that a model is fitted on, at most
 STEMS = (5, 6)  # lengths of word starts that count as features
@@ -161,6 +161,9 @@ def score_texts(docs: DataFrame, model: ToxicityModel, *keep: Column) -> DataFra
     The columns ``keep`` come first.  Null and empty texts score 0.  ``worst_sentence`` has start
     and length, in characters, of the sentence with the highest score (null if none has any).
     """
+    rows = docs.select(F.struct(*keep).alias("row"))
+    inside = "text" in rows.schema["row"].dataType.names  # then each text travels once
+    rows = rows if inside else docs.select(F.struct(*keep).alias("row"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 
@@ -168,7 +171,8 @@ def score_texts(docs: DataFrame, model: ToxicityModel, *keep: Column) -> DataFra
         model = shared.value
         for batch in slices(batches):
             scores, worst = [], []
-            for text in texts_of(batch):
+            texts = batch.column("row").field("text") if inside else batch.column("text")
+            for text in (t or "" for t in texts.to_pylist()):
                 found = model.sentence_scores(text)
                 top = max(found, key=lambda s: s[2], default=None)
                 scores.append(float(1 - math.prod(1 - p for _, _, p in found)))
@@ -178,7 +182,6 @@ def score_texts(docs: DataFrame, model: ToxicityModel, *keep: Column) -> DataFra
                  pa.array([int(s >= 0.5) for s in scores], pa.int32()), pa.array(worst, span)],
                 ["row", "score", "predicted", "worst_sentence"])
 
-    rows = docs.select(F.struct(*keep).alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
     schema = (f"row {kind}, score double, predicted int, "
               "worst_sentence struct<start: long, length: long>")
