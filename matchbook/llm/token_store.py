@@ -98,6 +98,7 @@ class WordEncoder:
         self.wide = self.tokenizer.get_vocab_size() > 0x10000
         upper, lower = self._encode(["WORD", "word"])
         self.ignores_case = upper == lower
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cache = WordCache(self._encode_words, self.WORDS)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -123,8 +124,24 @@ class WordEncoder:
         return ids, sizes
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
-        """The ids of each text; null counts as empty."""
+        """The ids of each text; null counts as empty.
+
+        The tokenizer finds its added tokens before it looks at words, so texts that hold one go to
+        it as they are.
+        """
         texts = pc.fill_null(texts, "")
+        special = np.zeros(len(texts), bool)
+        for token in self.added:
+            special |= pc.match_substring(texts, token, ignore_case=True).to_numpy(zero_copy_only=False)
+        if special.any():
+            ids = self.encode_plain(pc.if_else(pa.array(special), "", texts))
+            for i in np.flatnonzero(special).tolist():
+                ids[i] = np.array(self._encode([texts[i].as_py()])[0], np.uint32)
+            return ids
+        return self.encode_plain(texts)
+
+    def encode_plain(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of texts without added tokens."""
         if self.ignores_case:  # ASCII letters only; the tokenizer folds the others
             texts = pc.ascii_lower(texts)
         texts = pc.replace_substring_regex(texts, self.MARK_AFTER_LETTER, r"\1 \2")
