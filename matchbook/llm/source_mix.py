@@ -61,11 +61,12 @@ def mix_sources(docs: DataFrame, importance: Column | None = None, share: float
                 seed: int = 7) -> DataFrame:
     """Decide how many copies of each document a mix takes.
 
-    Returns ``doc_id, text_key, size, source_size, target, copies, taken``, a row per distinct
-    id and text with ``repeats`` input rows.  ``importance`` (positive, 1 by default) scales a
-    document's expected copies within its source.  Repeated rows are drawn alike.  Null and
-    empty texts have size 0 and are never drawn; a source without words has target 0.  Ranks are counted in bins, so that only the bin in which a source reaches its target is
-    ordered; a source of any size is spread over all tasks.
+    Returns ``doc_id, text_key, size, source_size, target, copies, taken`` for each row.
+    ``importance`` (positive, 1 by default) scales a document's expected copies within its source.
+    Repeated rows have the same rank and are taken one after another.  Null and empty texts have
+    size 0 and are never drawn; a source without words has target 0.  Ranks are counted in bins, so
+    that only the bin in which a source reaches its target is ordered; a source of any size is
+    spread over all tasks.
     """
     sized = cut_lineage(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
@@ -100,7 +101,8 @@ def mix_sources(docs: DataFrame, importance: Column | None = None, share: float
     rows = (rows.join(bins, rows["source"].eqNullSafe(bins["source"]) & (rows["bin"] == bins["bin"]))
             .drop(bins["source"]).drop(bins["bin"]))
     # A bin that fits is taken whole; the one that doesn't is taken up to the target.
-    within = Window.partitionBy("source", "bin").orderBy("rank", "doc_id", "text_key")
+    within = (Window.partitionBy("source", "bin").orderBy("rank", "doc_id", "text_key")
+              .rowsBetween(Window.unboundedPreceding, 0))  # repeated rows one by one
     inside = (F.col("left") > 0) & (F.col("words") > F.col("left"))
     split = rows.where(inside).withColumn(
         "extra", (F.sum("more").over(within) - F.col("more") / 2 <= F.col("left")))
@@ -112,12 +114,17 @@ def mix_sources(docs: DataFrame, importance: Column | None = None, share: float
 
 
 def repeat_to_mix(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as many times as the mix takes it, in the same columns."""
-    taken = (mix_sources(docs).where("copies > 0")
-             .groupBy("doc_id", "text_key").agg(F.max("copies").cast("int").alias("copies")))
+    """The mix itself: each document as many times as the mix takes it, in the same columns.
+
+    Rows that repeat id and text share what the mix takes of them, give or take a copy.
+    """
+    taken = (mix_sources(docs).groupBy("doc_id", "text_key").agg(F.avg("copies").alias("share"))
+             .where("share > 0"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
-                       F.xxhash64("text").alias("key"))
+                       F.xxhash64("text").alias("key"),
+                       (F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**40)) / 2.0**40).alias("draw"))
     return (rows.join(taken, rows["id"].eqNullSafe(taken["doc_id"]) & (rows["key"] == taken["text_key"]))
+            .withColumn("copies", F.floor(F.col("share") + F.col("draw")).cast("int")).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -153,6 +154,26 @@ def test_token_files_hold_all_documents_in_order(spark, docs, texts):
         start += len(ids)
 
 
+def test_added_tokens_inside_texts_are_encoded_like_the_library():
+    path = _tokenizer(token_store.TOKENIZER_FILE)
+    tokenizer, encoder, rng = Tokenizer.from_file(path), token_store.WordEncoder(path), random.Random(9)
+    # Made-up texts that hold the tokenizer's own control tokens, whole, cut and in capitals.
+    parts = encoder.added + [t[:-1] for t in encoder.added] + [t.upper() for t in encoder.added]
+    parts += ["Word", " ", ".", "\n", "é", "two words "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(2000)]
+    got = encoder.encode(pa.array(texts + [None]))
+    assert [g.tolist() for g in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts] + [[]]
+
+
+def test_repeated_rows_reach_the_target(spark):
+    rows = [(i, f"a b {i}", "s") for i in range(100)] + [(7, "c d e", "s")] * 200
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mix.mix_sources(docs, share=0.5)
+    target, taken = mixed.agg(F.first("target"), F.sum("taken")).first()
+    assert abs(taken - target) <= 3
+    assert source_mix.repeat_to_mix(docs).count() > 1.2 * docs.count()
+
+
 def test_one_document_is_found_in_token_files(spark, tmp_path):
     texts = [(i, [i + 2] * (i % 5) + [token_store.END_ID]) for i in range(30)]
     held, names = [np.array(ids, "<u2") for _, ids in texts], [i for i, _ in texts]
