@@ -4,9 +4,10 @@ Every word opens a window of itself and the next words of its piece, padded with
 piece's end.  Only these longest windows are counted; a ROLLUP over the window's columns then
 sums them over their last words, which gives the count of every shorter phrase.
 
-Most windows open with pairs that are too rare to stand in any phrase that counts.  A first pass
-counts hashes of words and pairs, and a bit filter of the frequent ones cuts windows short where
-nothing frequent can follow.  The filter never misses a frequent pair, so no count changes.
+Most windows open with words that are too rare together to stand in any phrase that counts.  So
+hashes of words and pairs are counted first, then those of the triples that frequent pairs make,
+and a bit filter of the frequent ones cuts windows short where nothing frequent can follow.  The
+filter never misses a frequent pair or triple, so no count changes.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ class _Slice:
         self.single = scramble(word + lang)
         self.paired = self.words.piece[1:] == self.words.piece[:-1]  # with the next word
         self.pair = scramble(self.single[:-1] * np.uint64(3) + word[1:])
+        self.word = word
+
+    def triples(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, whether it makes a known pair with the next; and the hashes of all triples."""
+        return self.paired & _known(bits, self.pair), scramble(self.pair[:-1] * np.uint64(3) + self.word[2:])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
@@ -54,15 +60,26 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
             yield found
 
 
-def _frequent_keys(docs: DataFrame, min_count: int) -> DataFrame:
-    """``key`` of the words and pairs that occur ``min_count`` times or more in a language."""
+def _frequent_keys(docs: DataFrame, min_count: int, bits: np.ndarray | None = None) -> DataFrame:
+    """``key`` of the words and pairs that occur ``min_count`` times or more in a language.
+
+    With a filter of these, the triples instead.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for s in _slices(batches):
-            keys, counts = np.unique(np.concatenate([s.single, s.pair[s.paired]]), return_counts=True)
+            if bits is None:
+                keys = np.concatenate([s.single, s.pair[s.paired]])
+            else:
+                goes_on, triple = s.triples(bits)
+                keys = triple[goes_on[:-1] & goes_on[1:]]
+            keys, counts = np.unique(keys, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    return (docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= min_count).select("key"))
+    return cut_lineage(docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                       .where(F.col("n") >= min_count).select("key"))
 
 
 def _bit_filter(keys: DataFrame) -> np.ndarray:
@@ -83,7 +100,7 @@ def _known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _count_windows(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``lang, w1 ... w5, n``: how often each padded window occurs.
+    """``lang, w1 ... w5, n``: how often each padded window occurs among some documents.
 
     A word too rare for any phrase counts as null, so that it still adds to all words.
     """
@@ -94,10 +111,12 @@ def _count_windows(docs: DataFrame, bits: np.ndarray) -> DataFrame:
         for s in _slices(batches):
             n = len(s.words.ids)
             ids = np.append(s.words.ids.astype(np.int64) + 1, np.zeros(LONGEST, np.int64))  # 0 is null
-            goes_on = np.append(s.paired & _known(bits, s.pair), np.zeros(LONGEST, bool))
-            window, reached = [np.where(_known(bits, s.single), ids[:n], 0)], np.ones(n, bool)
+            pair, triple = s.triples(bits)
+            more = np.append(_known(bits, triple), np.zeros(LONGEST + 2, bool))
+            window, reached = [np.where(_known(bits, s.single), ids[:n], 0)], np.append(pair, False)
             for k in range(1, LONGEST):
-                reached &= goes_on[k - 1:k - 1 + n]
+                if k > 1:
+                    reached &= more[k - 2:k - 2 + n] & np.append(pair, np.zeros(k, bool))[k - 1:k - 1 + n]
                 window.append(np.where(reached, ids[k:k + n], 0))
             code = s.lang.astype(np.int64)
             for column in window:  # equal windows get equal numbers
@@ -108,7 +127,7 @@ def _count_windows(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 [s.langs.take(pa.array(s.lang[first])), *columns, pa.array(counts)], ["lang", *WORDS, "n"])
 
     schema = ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"])
-    return docs.mapInArrow(run, schema).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, schema)
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -116,8 +135,9 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
     A row with no words holds the number of all words of the language.
     """
-    keys = cut_lineage(_frequent_keys(docs, min_count))
-    windows = _count_windows(docs, _bit_filter(keys))
+    keys = _frequent_keys(docs, min_count)
+    triples = _frequent_keys(docs, min_count, _bit_filter(keys))
+    windows = _count_windows(docs, _bit_filter(keys.unionByName(triples)))
     size = F.lit(LONGEST) - F.bit_count(F.grouping_id())
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), size.alias("size"))
     words = F.slice(F.array(*WORDS), 1, F.greatest("size", F.lit(0)))
