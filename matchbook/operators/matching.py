@@ -271,7 +271,7 @@ class Reservation:
     taken: DataFrame
 
 
-def reserve(edges: DataFrame, carrier_rows: DataFrame) -> Reservation:
+def reserve(edges: DataFrame, carrier_rows: DataFrame, sizes: DataFrame | None = None) -> Reservation:
     """Decide every carrier row as if rows were taken one at a time in seq_num order.
 
     ``edges``: (seq_num, person_mbrsh_id, tier, score) over the open pool.  All rows claim their
@@ -279,6 +279,8 @@ def reserve(edges: DataFrame, carrier_rows: DataFrame) -> Reservation:
     earliest claimant.  A claimant is only ever replaced by an earlier one, so whoever comes
     after it has lost the snapshot for good and claims again among what is left.  Once no row
     loses anything, every row holds what it would have taken in its turn.
+
+    ``sizes(person_mbrsh_id, snapshots)`` tells how many snapshots an id stands for, 1 by default.
     """
     active = cut_lineage(edges.select("seq_num", "person_mbrsh_id", "tier", "score"))
     left = active.count()
@@ -293,8 +295,10 @@ def reserve(edges: DataFrame, carrier_rows: DataFrame) -> Reservation:
         if left == before:
             break
     taken = cut_lineage(_best_candidates(active).select("seq_num", "person_mbrsh_id", "tier"))
-    decided = taken.groupBy("seq_num").agg(
-        F.min("tier").alias("tier"), F.count(F.lit(1)).cast("int").alias("survivors"),
+    counted = (taken.withColumn("snapshots", F.lit(1)) if sizes is None
+               else taken.join(sizes, "person_mbrsh_id"))
+    decided = counted.groupBy("seq_num").agg(
+        F.min("tier").alias("tier"), F.sum("snapshots").cast("int").alias("survivors"),
         F.max("person_mbrsh_id").alias("snap_person_mbrsh_id"))
     out = carrier_rows.select("seq_num").join(decided, "seq_num", "left")
     kind = (F.when(F.col("survivors") == 1, F.lit("exact"))
@@ -319,12 +323,62 @@ def match_with_reservation(edges: DataFrame, carrier_rows: DataFrame) -> DataFra
     return reserve(edges, carrier_rows).links
 
 
+def _repeats(id_col: str) -> Column:
+    """The id where several rows share it, else null; such rows stay out of classes."""
+    return F.when(F.count(F.lit(1)).over(Window.partitionBy(id_col)) > 1, F.col(id_col))
+
+
+def _snapshot_classes(pool: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Snapshots with equal match columns as one row, under the greatest of their ids.
+
+    Returns the classes, with their number of ``snapshots``, and the class of each id.
+    """
+    rows = cut_lineage(pool.select("person_mbrsh_id", *columns, _repeats("person_mbrsh_id").alias("_own")))
+    key = F.struct(*columns, "_own")  # nulls in it are equal
+    classes = cut_lineage(rows.groupBy(key.alias("_class")).agg(
+        F.max("person_mbrsh_id").alias("person_mbrsh_id"),
+        F.when(F.max("_own").isNull(), F.count(F.lit(1))).otherwise(1).alias("snapshots")))
+    members = (rows.select(F.col("person_mbrsh_id").alias("_member"), key.alias("_class"))
+               .join(classes.select("_class", "person_mbrsh_id"), "_class")
+               .select("person_mbrsh_id", "_member").distinct())
+    return classes.select("person_mbrsh_id", "snapshots", "_class.*").drop("_own"), members
+
+
+def _first_of_equals(carrier_rows: DataFrame, columns: list[str], most: int) -> DataFrame:
+    """The ``most`` earliest of the carrier rows with equal match columns, with the first as ``_head``.
+
+    Spark applies the limit before it shuffles, so a class of any size stays small.
+    """
+    equals = Window.partitionBy(*columns, "_own").orderBy("seq_num")
+    so_far = equals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = carrier_rows.select("seq_num", *columns, _repeats("seq_num").alias("_own"))
+    return rows.select("*", F.row_number().over(equals).alias("_place"),
+                       F.min("seq_num").over(so_far).alias("_head")).filter(F.col("_place") <= most)
+
+
 def reserve_links(carrier_rows: DataFrame, snapshot: DataFrame,
                   tiers=DEFAULT_TIERS) -> Reservation:
-    """Match pending carrier rows to open snapshots in load order, with reservation."""
-    pool = open_snapshots(snapshot)
-    edges = candidate_edges(carrier_rows, pool, tiers, scored=True)
-    return reserve(edges, carrier_rows)
+    """Match pending carrier rows to open snapshots in load order, with reservation.
+
+    Equal snapshots get the same score from any carrier row, so they leave the pool together and
+    are matched as one.  Of equal carrier rows, each takes all that is left at the best pair of
+    tier and score, so no more of them can match than there are such pairs.  A value that many
+    rows share on both sides therefore makes few candidates.
+    """
+    s_cols = sorted({"recon_month", "carrier_name", *SNAPSHOT_MATCH_COLS[1:],
+                     *[c for t in tiers for c in t.snapshot_cols]})
+    c_cols = sorted({"recon_month", "carrier_name", *CARRIER_MATCH_COLS[1:],
+                     *[c for t in tiers for c in t.carrier_cols]})
+    classes, members = _snapshot_classes(open_snapshots(snapshot), s_cols)
+    firsts = cut_lineage(_first_of_equals(carrier_rows, c_cols, len(tiers) << len(NARROW_STAGES)))
+    heads = firsts.filter(F.col("_place") == 1)
+    edges = (candidate_edges(heads, classes, tiers, scored=True).withColumnRenamed("seq_num", "_head")
+             .join(firsts.select("_head", "seq_num").distinct(), "_head"))
+    sizes = classes.groupBy("person_mbrsh_id").agg(F.max("snapshots").alias("snapshots"))
+    found = reserve(edges, carrier_rows, sizes)
+    taken = found.taken.join(members, "person_mbrsh_id").select(
+        "seq_num", F.col("_member").alias("person_mbrsh_id"))
+    return Reservation(found.links, taken)
 
 
 def match_links(carrier_rows: DataFrame, snapshot: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:

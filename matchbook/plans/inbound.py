@@ -99,12 +99,11 @@ def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFram
     checked = month_pending(carrier, month)
     ready = checked.filter(F.col("processing_status") == "P")
     numbered = _by_number(snapshot)
-    pool = m.open_snapshots(numbered.filter(F.col("recon_month") == month))
+    of_month = numbered.filter(F.col("recon_month") == month)
     if mode == "strict":
-        edges = strict_edges(ready, pool)
+        reservation = m.reserve(strict_edges(ready, m.open_snapshots(of_month)), ready)
     else:
-        edges = m.candidate_edges(ready, pool, scored=True)
-    reservation = m.reserve(edges, ready)
+        reservation = m.reserve_links(ready, of_month)
     members = snapshot.select(F.col("seq_num").alias("snap_rec_seq_num"),
                               F.col("person_mbrsh_id").alias("snap_person_mbrsh_id"))
     links = (reservation.links.withColumnRenamed("snap_person_mbrsh_id", "snap_rec_seq_num")

@@ -225,6 +225,31 @@ def test_many_rows_with_one_key_each_take_their_own_best_match(spark):
     assert links.where("match_kind = 'exact' AND snap_person_mbrsh_id = seq_num").count() == n
 
 
+def test_a_value_shared_by_many_rows_on_both_sides_makes_few_candidates(spark):
+    """Made-up placeholder rows: 20,000 equal carrier rows and 20,000 equal snapshots, and one
+    snapshot of another plan, which is left for the second carrier row."""
+    n = 20000
+    one_row = carrier_rows(spark, [_carrier(1, "100000001", "C1", 1)]).drop("seq_num")
+    one_snap = snapshot_rows(spark, [_snap(1, "100000001", "C1", 1)]).drop("person_mbrsh_id")
+    carrier = spark.range(1, n + 1).withColumnRenamed("id", "seq_num").join(one_row)
+    snaps = spark.range(1, n + 1).withColumnRenamed("id", "person_mbrsh_id").join(one_snap).unionByName(
+        snapshot_rows(spark, [_snap(n + 5, "100000001", "C1", 1, plan="B")]))
+    res = m.reserve_links(carrier, snaps)
+    got = [tuple(r) for r in res.links.where("match_kind <> 'none'").orderBy("seq_num").collect()]
+    assert got == [(1, "multi", 1, n, n), (2, "exact", 1, 1, n + 5)]
+    assert res.links.count() == n and res.taken.distinct().count() == n + 1
+
+
+def test_ids_that_several_snapshots_share_count_once(spark):
+    snaps = snapshot_rows(spark, [_snap(7, "100000001", "C1", 1), _snap(7, "100000001", "C1", 1),
+                                  _snap(8, "100000002", "C2", 2), _snap(8, "100000002", "C2", 2, plan="B")])
+    carrier = carrier_rows(spark, [_carrier(1, "100000001", "C1", 1), _carrier(2, "100000002", "C2", 2),
+                                   _carrier(2, "100000002", "C2", 2)])
+    res = m.reserve_links(carrier, snaps)
+    assert sorted(map(tuple, res.links.distinct().collect())) == [(1, "exact", 1, 1, 7), (2, "exact", 1, 1, 8)]
+    assert sorted(map(tuple, res.taken.collect())) == [(1, 7), (2, 8)]
+
+
 def test_subscriber_id_reaches_the_whole_household(spark):
     """Two memberships share household enrollment 50; two carrier rows compete for it."""
     from builders import frame
