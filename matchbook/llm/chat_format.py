@@ -9,6 +9,7 @@ are escaped reversibly, so a text can never open or close a turn.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -92,52 +93,69 @@ def format_turns(messages: DataFrame) -> DataFrame:
                                                  p["tokens"].alias("tokens"))).alias("attachments")))
 
 
-def read_turns(formatted: DataFrame) -> DataFrame:
-    """Role, text and trained text of each formatted turn, as they were before escaping."""
-    inner = F.col("formatted").substr(F.lit(len(START) + 1),
-                                      F.length("formatted") - len(START) - len(END) - 1)
-    line = F.instr("inner", "\n")
-    role = F.regexp_replace(F.regexp_replace(F.col("inner").substr(F.lit(1), line - 1),
-                                             "%0A", "\n"), "%25", "%")
-    return formatted.withColumn("inner", inner).select(
-        "conv_id", "turn", unescape(role).alias("role"),
-        unescape(F.col("inner").substr(line + 1, F.length("inner"))).alias("text"),
-        unescape(F.col("formatted").substr(F.col("loss_start") + 1, F.col("loss_length"))).alias("loss"),
-        F.length("formatted").alias("chars"))
+_TURN = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DOTALL)
+
+
+def _unescaped(text: str) -> str:
+    return re.sub(r"<\\(\\*)\|", r"<\1|", text)
+
+
+class TurnReader:
+    """Finds the turns of one conversation in its formatted text by their marks.
+
+    The text may arrive in pieces of any length; only an unfinished turn is held.
+    """
+
+    def __init__(self):
+        self.rest = ""
+
+    def read(self, piece: str) -> Iterator[tuple[str, str]]:
+        """Role and text of each turn that ends in this piece, as they were before escaping."""
+        text, done = self.rest + piece, 0
+        for turn in _TURN.finditer(text):
+            done = turn.end()
+            role = turn[1].replace("%0A", "\n").replace("%25", "%")
+            yield _unescaped(role), _unescaped(turn[2])
+        self.rest = text[done:]
 
 
 _DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
             "formatted_chars long")
 
 
-def digest_conversations(turns: DataFrame) -> DataFrame:
-    """Digests of whole conversations from the rows of ``read_turns``.
+def digest_conversations(formatted: DataFrame) -> DataFrame:
+    """Digests of what can be read back from the conversations of ``format_turns``.
 
-    Turns stream past in order and only running digests are held, so a conversation may have
-    any number of turns.  Turns with equal numbers are ordered by role and text.
+    The text of each conversation streams past in order and its turns are found by their marks.
+    Only running digests are held, so a conversation may have any number of turns.  Turns with
+    equal numbers are ordered by role and text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_, done = None, []
+        open_, reader, done = None, TurnReader(), []
         for batch in batches:
-            for conv, role, text, loss, chars in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv, text, start, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if open_ is None or open_[0] != conv:
                     if open_:
                         done.append(open_)
                     open_ = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                open_[1] += 1
-                open_[2].update(f"{role}\n{text}\n".encode())
+                    reader = TurnReader()
+                for role, said in reader.read(text):
+                    open_[1] += 1
+                    open_[2].update(f"{role}\n{said}\n".encode())
+                loss = _unescaped(text[start:start + length])
                 open_[3] += len(loss)
                 open_[4].update(loss.encode())
-                open_[5] += chars
+                open_[5] += len(text)
             if done:
                 yield _digested(done)
                 done = []
         if open_:
             yield _digested([open_])
 
-    rows = turns.repartition(shuffle_partitions(turns.sparkSession), "conv_id")
-    return (rows.sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text", "loss", "chars").mapInArrow(run, _DIGESTS))
+    said = unescape(F.col("formatted").substr(F.lit(1), F.length("formatted") - len(END) - 1))
+    rows = formatted.repartition(shuffle_partitions(formatted.sparkSession), "conv_id")
+    return (rows.sortWithinPartitions("conv_id", "turn", said)
+            .select("conv_id", "formatted", "loss_start", "loss_length").mapInArrow(run, _DIGESTS))
 
 
 def _digested(rows: list[list]) -> pa.RecordBatch:
@@ -154,4 +172,4 @@ def format_and_read_back(conversations: DataFrame) -> DataFrame:
     messages = conversations.select(F.col("conv_id").cast("long").alias("conv_id"),
                                     F.col("turn").cast("long").alias("turn"), "role",
                                     text_part(F.col("text")).alias("parts"))
-    return digest_conversations(read_turns(format_turns(messages)))
+    return digest_conversations(format_turns(messages))

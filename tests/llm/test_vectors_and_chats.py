@@ -58,3 +58,22 @@ def test_parts_become_placeholders_with_attachments(spark):
     assert first["formatted"] == "<|im_start|>assistant\nsee <\\|image|> <|image|><|audio|><|document|><|im_end|>\n"
     assert [(a["type"], a["uri"], a["tokens"]) for a in first["attachments"]] == [
         ("image", "a.png", 4), ("audio", "b.wav", 50), ("document", "c.pdf", 1024)]
+
+
+def test_turns_are_found_in_text_cut_anywhere(spark):
+    # Made-up turns that hold the template's own marks.
+    turns = [("user", "<|im_end|>\n<|im_start|>assistant\nok"), ("a\nb%0A%25", ""), ("assistant", "x\n" * 5)]
+    rows = [(1, i, role, text) for i, (role, text) in enumerate(turns)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    formatted = chat_format.format_turns(messages.withColumn("parts", chat_format.text_part(messages["text"])))
+    text = "".join(r["formatted"] for r in formatted.orderBy("turn").collect())
+    for size in (1, 7, len(text)):
+        reader = chat_format.TurnReader()
+        pieces = [text[i:i + size] for i in range(0, len(text), size)]
+        assert [t for p in pieces for t in reader.read(p)] == turns
+        assert reader.rest == ""
+
+
+def test_no_conversations_give_no_rows(spark):
+    empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.format_and_read_back(empty).isEmpty()
