@@ -19,6 +19,7 @@ WEIGHTS = (5, 2, 1)  # of the sources in the order of their names, repeating
 SHARE = 1.5  # words of the mix as a share of all words
 MAX_COPIES = 2
 BINS = 64  # of ranks, per unit of their logarithm
+BANDS = 32  # of importance, per doubling
 
 
 def count_words(text: str = "text") -> Column:
@@ -52,6 +53,25 @@ def source_targets(sizes: DataFrame, share: float = SHARE, weights: tuple[int, .
                     F.least("most", F.col("level") * F.col("weight")).alias("target")))
 
 
+def _levels(sized: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """``targets`` with ``level``: the copies that a document of importance 1 can expect.
+
+    Expected copies are the level times the importance, ``max_copies`` at most, and their words
+    meet the target.  The most important bands reach the limit first, so the level follows as that
+    of the sources does; each source has a row per band.
+    """
+    bands = sized.groupBy("source", "importance").agg(F.sum("size").alias("words"))
+    order = Window.partitionBy("source").orderBy(F.col("importance").desc())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    bands = bands.select(F.col("source").alias("of"),
+                         (F.coalesce(F.sum("words").over(before), F.lit(0)) * max_copies).alias("most"),
+                         F.sum(F.col("words") * F.col("importance")).over(onward).alias("weight"))
+    level = F.try_divide(F.col("target") - F.col("most"), F.col("weight"))
+    return (targets.join(bands, F.col("source").eqNullSafe(F.col("of")))
+            .groupBy("source", "source_size", "target").agg(F.max(level).alias("level")))
+
+
 def _odds(p: Column) -> Column:
     return p / (1 - p)
 
@@ -62,7 +82,9 @@ def mix_sources(docs: DataFrame, importance: Column | None = None, share: float
     """Decide how many copies of each document a mix takes.
 
     Returns ``doc_id, text_key, size, source_size, target, copies, taken`` for each row.
-    ``importance`` (positive, 1 by default) scales a document's expected copies within its source.
+    A document's expected copies within its source are in proportion to its ``importance``, up to
+    ``max_copies``.  By default that is the logarithm of its size: long texts hold more context and
+    are drawn more often.  It is rounded to bands of about 2 %; what is not positive counts as 1.
     Repeated rows have the same rank and are taken one after another.  Null and empty texts have
     size 0 and are never drawn; a source without words has target 0.  Ranks are counted in bins, so
     that only the bin in which a source reaches its target is ordered; a source of any size is
@@ -71,15 +93,13 @@ def mix_sources(docs: DataFrame, importance: Column | None = None, share: float
     sized = cut_lineage(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
         F.col("source").cast("string").alias("source"), count_words().alias("size"),
-        (F.lit(1.0) if importance is None else importance.cast("double")).alias("importance")))
-    targets = source_targets(sized, share, weights, max_copies)
-    means = sized.groupBy("source").agg(
-        F.try_divide(F.sum(F.col("size") * F.col("importance")), F.sum("size")).alias("mean"))
-    targets = cut_lineage(targets.join(means, targets["source"].eqNullSafe(means["source"]))
-                          .drop(means["source"]))
-    expected = F.least(F.lit(float(max_copies)), F.coalesce(
-        F.try_divide(F.col("target") * F.col("importance"), F.col("source_size") * F.col("mean")),
-        F.lit(0.0)))
+        (F.lit(None) if importance is None else importance).cast("double").alias("given"))
+        .withColumn("importance", F.log2(F.col("size") + 2) if importance is None else F.col("given"))
+        .withColumn("importance", F.coalesce(
+            F.pow(F.lit(2.0), F.round(F.log2("importance") * BANDS) / BANDS), F.lit(1.0))).drop("given"))
+    targets = cut_lineage(_levels(sized, source_targets(sized, share, weights, max_copies), max_copies))
+    expected = F.least(F.lit(float(max_copies)),
+                       F.coalesce(F.col("level") * F.col("importance"), F.lit(0.0)))
     # A hash as a number strictly between 0 and 1.
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.lit(2**40)) + 0.5) / 2.0**40
     rest = F.greatest(F.least(F.col("expected") - F.col("certain"), F.lit(1 - 1e-9)), F.lit(1e-9))

@@ -218,6 +218,29 @@ def test_important_documents_are_drawn_more_often(spark):
     assert taken[0] > 2 * taken[1]
 
 
+def test_copies_follow_importance_up_to_the_limit(spark):
+    """The mix equals a plain search for the level at which expected copies meet the target."""
+    weights = [0.25, 1.0, 4.0, 16.0]
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'a b c' AS text", "'s' AS source",
+                                        "element_at(array(0.25D, 1D, 4D, 16D), int(id % 4) + 1) AS w")
+    mixed = source_mix.mix_sources(docs, F.col("w"), share=1.2)
+    got = {r[0]: r[1] for r in mixed.join(docs, "doc_id").groupBy("w").agg(F.avg("copies")).collect()}
+    low, high = 0.0, 100.0
+    for _ in range(60):
+        level = (low + high) / 2
+        enough = sum(min(2, level * w) for w in weights) >= 1.2 * len(weights)
+        low, high = (low, level) if enough else (level, high)
+    assert all(abs(got[w] - min(2, high * w)) < 0.05 for w in weights), got
+    assert abs(mixed.agg(F.sum("taken")).first()[0] - 1.2 * 24000) <= 3
+
+
+def test_longer_documents_are_drawn_more_often(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('w ', IF(id % 2 = 0, 2, 200)) AS text", "'s' AS source")
+    mixed = source_mix.mix_sources(docs, share=0.4)
+    short, long_ = (mixed.where(F.col("size") == n).agg(F.avg("copies")).first()[0] for n in (2, 200))
+    assert long_ > 2 * short > 0
+
+
 def test_language_filter_tells_languages_apart(spark):
     rng = random.Random(3)
     syllables = {"aa": ("ka", "lo", "mi"), "bb": ("str", "unt", "ech"), "cc": ("é", "ou", "ais")}
