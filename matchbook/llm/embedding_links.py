@@ -158,15 +158,19 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     Returns ``vec_id, n_links, component_id, kept``.  Vectors with a cosine of ``min_cosine`` or
     more (computed in double precision) are linked; vectors that are null, zero or hold null
     or non-finite components link with nothing.  Equal vectors are compared once and counted
-    as often as they occur.  All vectors have the same length; other columns are ignored.
+    as often as they occur.  Vectors of another length than most link with nothing, equal ones
+    included; of lengths that are equally frequent the smaller counts.  Other columns are ignored.
     """
     units = cut_lineage(_unit_vectors(vectors))
-    total = units.count()
+    lengths = units.groupBy(F.size("embedding").alias("length")).count()
+    usual = lengths.orderBy(F.col("count").desc(), "length").first()
+    total = usual["count"] if usual else 0
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.col("embedding").cast("array<double>").alias("embedding"))
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                            F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    units = units.where(F.size("embedding") == usual["length"])
     count = min(MAX_PIVOTS, math.ceil(math.sqrt(total) / 16))
     picked = units.orderBy(F.xxhash64("node"), "node").limit(count).toArrow().to_batches()
     pivots = np.array([v for b in picked for v in _normalised(b)])

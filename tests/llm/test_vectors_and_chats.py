@@ -22,7 +22,8 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     group = np.arange(len(rows))
     for _ in rows:
         group = np.minimum(group, np.where(close, group, len(rows)).min(axis=1))
-    odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] + [1.0] * 7), (903, [None] + [1.0] * 7)]
+    odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] + [1.0] * 7), (903, [None] + [1.0] * 7),
+           (904, [1.0]), (905, [1.0] * 9), (906, [1.0] * 9)]
     data = [(i, v.tolist()) for i, v in enumerate(rows)] + odd
     got = embedding_links.link_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>"))
     want = {i: (int(close[i].sum()), int(group[i]), bool(group[i] == i)) for i in range(len(rows))}
@@ -77,3 +78,7 @@ def test_turns_are_found_in_text_cut_anywhere(spark):
 def test_no_conversations_give_no_rows(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_format.format_and_read_back(empty).isEmpty()
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert embedding_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).isEmpty()
