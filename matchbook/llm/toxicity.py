@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import read_table, slices, text_id
+from matchbook.session import cut_lineage
 
 SAMPLE = 1000  # labelled documents of each class that a model is fitted on, at most
 STEMS = (5, 6)  # lengths of word starts that count as features
-MAX_FEATURES = 4096
 MIN_Z = 5.0  # of a feature's lead among toxic documents
 CACHED_WORDS = 200_000
 
@@ -83,36 +83,57 @@ def _bag(text: str) -> list[set[str]]:
     return [{f for w in _WORD.findall(s) for f in features(w)} for _, s in sentences(text.lower())]
 
 
-def _pick_features(texts: list[str], labels: np.ndarray) -> dict[str, int]:
-    """Features that occur in clearly more toxic documents than chance would have it."""
-    seen = (Counter(), Counter())
-    for label in (1, 0):  # only features of toxic documents matter in the others
-        for text in (t for t, y in zip(texts, labels) if y == label):
-            found = set().union(*_bag(text))
-            seen[label].update(found if label else found & seen[1].keys())
-    n0, n1 = np.sum(labels == 0), np.sum(labels == 1)
-    lead = {}
-    for f, k1 in seen[1].items():
-        k0 = seen[0][f]
-        p = (k0 + k1 + 1) / (n0 + n1 + 2)
-        lead[f] = (k1 / n1 - k0 / n0) / math.sqrt(p * (1 - p) * (1 / n0 + 1 / n1))
-    best = sorted((f for f in lead if lead[f] >= MIN_Z), key=lambda f: (-lead[f], f))
-    return {f: i for i, f in enumerate(best[:MAX_FEATURES])}
-
-
-def fit(texts: list[str], labels: np.ndarray, odds: float = 1.0, steps: int = 400) -> ToxicityModel:
+def _telling_features(rows: DataFrame, clean: int, toxic: int) -> list[str]:
+    """Features that occur in clearly more toxic documents of ``rows(toxic, text)`` than chance would have it.
+
+    A feature needs some 25 toxic documents for that, so few pass however long the texts are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            seen = (Counter(), Counter())
+            for label, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+                seen[label].update(set().union(*_bag(text)))
+            for label, counts in enumerate(seen):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(counts, pa.string()), pa.array([label] * len(counts), pa.int32()),
+                     pa.array(counts.values(), pa.int64())], ["feature", "toxic", "n"])
+
+    counts = (rows.select("toxic", "text").mapInArrow(run, "feature string, toxic int, n long")
+              .groupBy("feature").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("k1"),
+                                      F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("k0")))
+    p = (F.col("k0") + F.col("k1") + 1) / (clean + toxic + 2)
+    lead = (F.col("k1") / toxic - F.col("k0") / clean) / F.sqrt(p * (1 - p) * (1 / clean + 1 / toxic))
+    return sorted(counts.where(lead >= MIN_Z).select("feature").toArrow().column("feature").to_pylist())
+
+
+def _telling_sentences(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Each row's sentences that hold features in ``names``, as their numbers, and how often they occur."""
+    shared = rows.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(names)})
+    kind = pa.list_(pa.struct([("known", pa.list_(pa.int32())), ("times", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        for batch in slices(batches):
+            found = []
+            for text in batch.column("text").to_pylist():
+                bags = Counter(tuple(sorted(index[f] for f in s if f in index)) for s in _bag(text))
+                found.append([{"known": k, "times": n} for k, n in sorted(bags.items()) if k])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, kind)],
+                                             ["doc_id", "toxic", "sentences"])
+
+    return rows.select("doc_id", "toxic", "text").mapInArrow(
+        run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, toxic int, "
+             "sentences array<struct<known: array<int>, times: long>>")
+
+
+def fit(documents: list[dict], names: list[str], odds: float = 1.0, steps: int = 400) -> ToxicityModel:
     """Fit sentence weights to document labels by gradient steps on the noisy-or likelihood.
 
-    ``odds`` is how much rarer toxic documents are than in the sample.
+    ``documents`` are rows of ``_telling_sentences``; ``odds`` is how much rarer toxic documents are
+    than among them.
     """
-    if not (labels == 0).any() or not (labels == 1).any():
-        return ToxicityModel({}, -30.0)
-    index = _pick_features(texts, labels)
-    rows: dict[tuple, int] = defaultdict(int)  # sentences with the same features, by document
-    for d, text in enumerate(texts):
-        for s in _bag(text):
-            if known := tuple(sorted(index[f] for f in s if f in index)):
-                rows[d, known] += 1
+    labels = np.array([d["toxic"] for d in documents], int)
+    rows = {(i, tuple(s["known"])): s["times"] for i, d in enumerate(documents) for s in d["sentences"]}
     if not rows:
         return ToxicityModel({}, -30.0)
     doc = np.array([d for d, _ in rows])
@@ -120,8 +141,8 @@ def fit(texts: list[str], labels: np.ndarray, odds: float = 1.0, steps: int = 40
     sizes = [len(known) for _, known in rows]
     row, col = np.repeat(np.arange(len(rows)), sizes), np.concatenate([k for _, k in rows])
     weight = np.where(labels == 1, 1.0, odds)
-    w, bias = np.full(len(index), 1.0), -3.0
-    moments = [np.zeros(len(index) + 1), np.zeros(len(index) + 1)]
+    w, bias = np.full(len(names), 1.0), -3.0
+    moments = [np.zeros(len(names) + 1), np.zeros(len(names) + 1)]
     for step in range(1, steps + 1):
         p = _sigmoid(np.bincount(row, w[col], len(doc)) + bias)
         clean = np.bincount(doc, times * np.log1p(-p), len(labels))  # log P(no toxic sentence)
@@ -133,14 +154,15 @@ def fit(texts: list[str], labels: np.ndarray, odds: float = 1.0, steps: int = 40
         move = 0.1 * (moments[0] / (1 - 0.9 ** step)
                       / (np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-8))
         w, bias = w + move[:-1], bias + move[-1]
-    return ToxicityModel({f: float(w[i]) for f, i in index.items()}, float(bias))
+    return ToxicityModel(dict(zip(names, w.tolist())), float(bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit a model on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
     At most ``sample`` documents of each class are used, chosen by a hash of their id; null
-    labels and texts are left out.
+    labels and texts are left out.  Texts stay with the tasks, however long they are.  Without
+    documents of both classes all texts score 0.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     known = (marked.groupBy("toxic").count()).collect()
@@ -149,10 +171,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
               for t in (0, 1)]
     rows = (docs.where("text is not null").select("doc_id", "text")
             .join(picked[0].unionByName(picked[1]), "doc_id").select("doc_id", "text", "toxic"))
-    found = sorted(rows.toArrow().to_pylist(), key=lambda r: (r["doc_id"], r["toxic"], r["text"]))
-    taken = [min(counts.get(t, 0), sample) / max(counts.get(t, 0), 1) for t in (0, 1)]
-    return fit([r["text"] for r in found], np.array([r["toxic"] for r in found], int),
-               odds=(taken[1] / taken[0]) if all(taken) else 1.0)
+    rows = cut_lineage(rows)
+    used = dict(rows.groupBy("toxic").count().toArrow().to_pandas().itertuples(index=False))
+    if len(used) < 2:
+        return ToxicityModel({}, -30.0)
+    names = _telling_features(rows, used[0], used[1])
+    found = _telling_sentences(rows, names).toArrow().to_pylist()
+    taken = [min(counts[t], sample) / counts[t] for t in (0, 1)]
+    return fit(sorted(found, key=lambda d: (d["doc_id"], d["toxic"], str(d["sentences"]))), names,
+               odds=taken[1] / taken[0])
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, *keep: Column) -> DataFrame:

@@ -253,12 +253,14 @@ def test_language_filter_tells_languages_apart(spark):
     assert got.where("lang <> lang_pred or score < 0 or score > 1").isEmpty()
 
 
-def test_toxic_sentence_is_found_from_document_labels():
+def test_toxic_sentence_is_found_from_document_labels(spark):
     rng = random.Random(4)
     clean = [". ".join(" ".join(_word(rng) for _ in range(6)) for _ in range(5)) for _ in range(200)]
     # "vilewort" is made up and stands for an insult.
     toxic = [f"{t}. {_word(rng)} vilewort{_word(rng)} {_word(rng)}. {t[:30]}" for t in clean[:100]]
-    model = toxicity.fit(toxic[:80] + clean[100:180], np.array([1] * 80 + [0] * 80))
+    rows = [(i, t, int(i < 80)) for i, t in enumerate(toxic[:80] + clean[100:180])] + [(-1, None, 1), (-2, "", 0)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(known.drop("toxic"), known.drop("text"))
     assert all(model.score(t) >= 0.5 for t in toxic[80:]) and all(model.score(t) < 0.5 for t in clean[180:])
     worst = max(model.sentence_scores(toxic[90]), key=lambda s: s[2])
     assert "vilewort" in worst[1]
@@ -272,3 +274,5 @@ def test_empty_table(spark):
     assert winnowing.compare_with_edits(empty).isEmpty()
     assert source_mix.mix_sources(empty).isEmpty()
     assert language_id.identify(empty, language_id.train(empty), F.col("doc_id")).isEmpty()
+    unlabelled = toxicity.train(empty, empty.select("doc_id", F.lit(1).alias("toxic")))
+    assert toxicity.score_texts(empty, unlabelled, F.col("doc_id")).isEmpty()
