@@ -78,9 +78,10 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _bag(text: str) -> list[set[str]]:
-    """The features of each sentence."""
-    return [{f for w in _WORD.findall(s) for f in features(w)} for _, s in sentences(text.lower())]
+def _bags(text: str) -> Iterator[set[str]]:
+    """The features of each sentence, one sentence at a time."""
+    for sentence in _SENTENCE.finditer(text.lower()):
+        yield {f for w in _WORD.findall(sentence.group()) for f in features(w)}
 
 
 def _telling_features(rows: DataFrame, clean: int, toxic: int) -> list[str]:
@@ -89,10 +90,10 @@ def _telling_features(rows: DataFrame, clean: int, toxic: int) -> list[str]:
     A feature needs some 25 toxic documents for that, so few pass however long the texts are.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 32):
             seen = (Counter(), Counter())
             for label, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
-                seen[label].update(set().union(*_bag(text)))
+                seen[label].update({f for bag in _bags(text) for f in bag})
             for label, counts in enumerate(seen):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(counts, pa.string()), pa.array([label] * len(counts), pa.int32()),
@@ -113,10 +114,10 @@ def _telling_sentences(rows: DataFrame, names: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, 32):
             found = []
             for text in batch.column("text").to_pylist():
-                bags = Counter(tuple(sorted(index[f] for f in s if f in index)) for s in _bag(text))
+                bags = Counter(tuple(sorted(index[f] for f in s if f in index)) for s in _bags(text))
                 found.append([{"known": k, "times": n} for k, n in sorted(bags.items()) if k])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, kind)],
                                              ["doc_id", "toxic", "sentences"])
