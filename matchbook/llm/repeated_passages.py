@@ -9,6 +9,7 @@ a smaller id.  The work has three steps, none of which sees more than a share of
 2. Where surroundings differ, the suffixes within them are sorted by bucket-pointer
    refinement: buckets of equal 8-grams are split by the bucket of the suffix 8 bytes later,
    the new buckets are used for the next, longer step, and so on up to ``LENGTH`` bytes.
+   Surroundings that are too many for that in one task are compared one offset at a time.
 3. The findings are joined to the documents and the covered bytes are removed.
 """
 
@@ -32,6 +33,8 @@ from matchbook.session import cut_lineage
 LENGTH = 50
 GRAM = 20
 BUCKETS_PER_PARTITION = 4  # a task holds one bucket at a time
+BUCKET_BYTES = 4 << 20  # of text, for each bucket at most on average
+REFINED_BYTES = 4 << 20  # of surroundings; refining takes about 80 times as much memory
 REACH = LENGTH - GRAM  # bytes on either side of an anchor that a string with it can cover
 
 _BUCKETS = "bucket int, keys binary, contexts binary, docs binary, starts binary, texts binary"
@@ -157,7 +160,7 @@ def _cut_surroundings(docs: DataFrame, buckets: int) -> DataFrame:
     """The bytes around open anchors, dealt into buckets by q-gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4096):
-            pieces, keys, ids, starts = [], [], [], []
+            pieces, keys, ids, starts, anchors = [], [], [], [], []
             for doc_id, key, text, open_, names in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode("utf-8", "surrogatepass")
                 for at, name in zip(open_, names):
@@ -166,17 +169,19 @@ def _cut_surroundings(docs: DataFrame, buckets: int) -> DataFrame:
                     keys.append(name)
                     ids.append((doc_id, key))
                     starts.append(lo)
+                    anchors.append(at - lo)
             if not pieces:
                 continue
             names, ids = np.array(keys, np.int64), np.array(ids, np.int64)
             begin = np.array(starts, np.int32)
-            size = np.array([len(p) for p in pieces], np.uint8)
+            # Length of the surroundings, then where the anchor is in them.
+            shape = np.array([len(p) for p in pieces], np.uint16) | np.array(anchors, np.uint16) << 8
             order, edges = _dealt(scramble(names.astype(np.uint64)), buckets)
             rows = []
             for b in range(buckets):
                 o = order[edges[b]:edges[b + 1]]
                 if len(o):
-                    rows.append((b, b"".join([pieces[i] for i in o.tolist()]), _bytes(size[o]),
+                    rows.append((b, b"".join([pieces[i] for i in o.tolist()]), _bytes(shape[o]),
                                  _bytes(ids[o, 0]), _bytes(begin[o]),
                                  _bytes(ids[o, 1].astype(np.int32))))
             yield _rows(rows)
@@ -207,9 +212,12 @@ def sort_into_buckets(data: np.ndarray, length: int) -> np.ndarray:
 def _refine(table: pa.Table) -> pa.Table:
     """Strings of ``LENGTH`` bytes in one bucket of surroundings that an earlier document holds."""
     data = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8)
-    size = _joined(table, "contexts", np.uint8).astype(np.int64)
+    shape = _joined(table, "contexts", np.uint16)
+    size, anchor = (shape & 255).astype(np.int64), (shape >> 8).astype(np.int64)
     doc, text_key = _joined(table, "docs", np.int64), _joined(table, "texts", np.int32)
     begin = _joined(table, "starts", np.int32)
+    if len(data) > REFINED_BYTES:
+        return pa.concat_tables(_compare_offsets(data, size, anchor, doc, text_key, begin))
     piece = np.repeat(np.arange(len(size)), size)
     offset = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
     whole = np.flatnonzero(offset + LENGTH <= size[piece])
@@ -223,6 +231,29 @@ def _refine(table: pa.Table) -> pa.Table:
     return _by_document(doc, text_key, start, everywhere, ~everywhere, np.zeros(len(late), np.int64))
 
 
+def _compare_offsets(data, size, anchor, doc, text_key, begin) -> Iterator[pa.Table]:
+    """What ``_refine`` finds, with few bytes of memory for each of the surroundings.
+
+    Equal strings have their least q-gram at the same offset, so strings with the anchor at
+    different offsets need no comparison.
+    """
+    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))  # the 8 bytes from each start on
+    first = np.cumsum(size) - size
+    for offset in range(REACH + 1):
+        piece = np.flatnonzero((anchor >= offset) & (anchor - offset + LENGTH <= size))
+        if not len(piece):
+            continue
+        start = (first + anchor - offset)[piece]
+        text = [words[start + i] for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+        order = np.lexsort((doc[piece], *text))
+        new = _new(*[word[order] for word in text])
+        piece = piece[order]
+        late = piece[doc[piece] > doc[piece][new][np.cumsum(new) - 1]]
+        everywhere = np.ones(len(late), bool)
+        yield _by_document(doc[late], text_key[late], (begin + anchor - offset)[late].astype(np.int32),
+                           everywhere, ~everywhere, np.zeros(len(late), np.int64))
+
+
 def _spans(n: int, settled: list[int], strings: list[int]) -> np.ndarray:
     """Maximal covered runs of a text of n bytes, as rows of start and end."""
     lo = np.concatenate([np.array(settled, np.int64) - REACH, np.array(strings, np.int64)])
@@ -241,8 +272,9 @@ def find_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     cut in two goes as a whole).  A null text is empty.  Rows without an id neither
     lose bytes nor count as earlier; rows that repeat an id never shorten one another.
     """
-    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession), n_bytes // BUCKET_BYTES)
     doc_id, text_key = F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("text_key")
     keyed = docs.select(F.struct("*").alias("row"), doc_id, text_key)
     named = docs.select(doc_id, text_key, text.alias("text")).where("doc_id is not null")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,27 @@ def test_buckets_tell_equal_strings():
     assert all((bucket[i] == bucket[j]) == (i % 3 == j % 3) for i in whole for j in whole)
 
 
+def test_many_surroundings_of_one_anchor_need_little_memory():
+    """Invented surroundings of one anchor, most of them unlike any other."""
+    rng = np.random.default_rng(4)
+    n, anchor, reach = 60_000, b"a phrase used widely", repeated_passages.REACH
+    text = rng.integers(97, 123, (n, 2 * reach + len(anchor)), np.uint8)
+    text[:, reach:reach + len(anchor)] = np.frombuffer(anchor, np.uint8)
+    text[n // 2:n // 2 + 100, :60] = text[:100, :60]
+    text[:100, 60], text[n // 2:n // 2 + 100, 60] = ord("1"), ord("2")
+    columns = {"keys": text.tobytes(), "docs": np.arange(n), "starts": np.full(n, 7, np.int32),
+               "contexts": np.full(n, text.shape[1] | reach << 8, np.uint16), "texts": np.zeros(n, np.int32)}
+    table = pa.table({k: [v if isinstance(v, bytes) else repeated_passages._bytes(v)]
+                      for k, v in columns.items()})
+    tracemalloc.start()
+    found = repeated_passages._refine(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    strings = {(r["doc_id"], at) for r in found.to_pylist() for at in r["settled"]}
+    assert strings == {(n // 2 + i, 7 + at) for i in range(100) for at in range(11)}
+    assert peak < 20 * text.size
+
+
 def test_near_duplicate_groups_equal_brute_force(docs, texts):
     def plain(text: str) -> int:
         words = text.encode().lower().split()
