@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchbook.functions.expressions import blank_to_null, normalize_key
 from matchbook.operators import matching as m
 from matchbook.operators.updates import apply_updates
+from matchbook.session import cut_lineage
 
 
 @dataclass
@@ -106,8 +107,9 @@ def match_inbound(carrier: DataFrame, snapshot: DataFrame, enrollments: DataFram
         reservation = m.reserve_links(ready, of_month)
     members = snapshot.select(F.col("seq_num").alias("snap_rec_seq_num"),
                               F.col("person_mbrsh_id").alias("snap_person_mbrsh_id"))
-    links = (reservation.links.withColumnRenamed("snap_person_mbrsh_id", "snap_rec_seq_num")
-             .join(members, "snap_rec_seq_num", "left"))
+    # Every table written from here on joins the links, so they are worked out once.
+    links = cut_lineage(reservation.links.withColumnRenamed("snap_person_mbrsh_id", "snap_rec_seq_num")
+                        .join(members, "snap_rec_seq_num", "left"))
 
     statuses = m.flag_out_of_month(
         checked.select("seq_num", "processing_status", "cov_start_dt", "cov_end_dt"), links, month)
@@ -149,7 +151,7 @@ def reprocess(carrier: DataFrame, snapshot: DataFrame, now) -> ReprocessResult:
     found = m.reprocess_unmatched(_by_number(snapshot), carrier).withColumnRenamed(
         "person_mbrsh_id", "snap_rec_seq_num")
     members = snapshot.select(F.col("seq_num").alias("snap_rec_seq_num"), "person_mbrsh_id")
-    pairs = found.join(members, "snap_rec_seq_num")
+    pairs = cut_lineage(found.join(members, "snap_rec_seq_num"))  # both tables and the outcome read them
     c_upd = pairs.select("seq_num", F.col("carrier_status").alias("processing_status"),
                          F.col("person_mbrsh_id").alias("snap_person_mbrsh_id"), "snap_rec_seq_num")
     new_carrier = apply_updates(carrier, c_upd, ["seq_num"], m.INBOUND_JOB, now)

@@ -26,7 +26,7 @@ from matchbook.operators.ordering import last_file_date
 from matchbook.plans import inbound
 from matchbook.plans.load import load_snapshot, snapshot_table
 from matchbook.plans.snapshot import build_history_snapshot, build_month_snapshot
-from matchbook.session import join_path
+from matchbook.session import cut_lineage, join_path
 from matchbook.sources.schemas import SOURCE_SCHEMAS
 from matchbook.sources.storage import PartitionedTable, distinct_months, read_marker, write_marker
 from matchbook.sources.tables import Sources
@@ -207,8 +207,9 @@ def _run_stage(name: str, t: ReconTables, v: dict[str, int], src: Sources, month
         snap = t.at(v, "snapshot").filter(F.col("recon_month") == month)
         carrier = t.at(v, "carrier")
         out = t.at(v, "outbound").filter(F.col("recon_month") == month)
-        new_carrier, new_snap = compare.apply_final_statuses(
-            carrier, snap, compare.outbound_detail(_arrived(carrier, month), snap, month), OUTBOUND_JOB, now)
+        reported = cut_lineage(compare.outbound_detail(_arrived(carrier, month), snap, month).select(
+            "menr_rec_seq_num", "s_seq_num"))
+        new_carrier, new_snap = compare.apply_final_statuses(carrier, snap, reported, OUTBOUND_JOB, now)
         changed = carrier.join(out.select(F.col("menr_rec_seq_num").alias("seq_num")), "seq_num")
         _rewrite_months(t.carrier, new_carrier, changed)
         t.snapshot.replace_months(new_snap, [month])

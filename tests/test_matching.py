@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from builders import APR, JAN, MAR, carrier_rows, ids, snapshot_rows
 from matchbook.operators import matching as m
 from matchbook.plans import jobs
+from matchbook.plans.inbound import reprocess
 from sequential_model import sequential_matches
 
 
@@ -215,6 +216,16 @@ def test_reprocess_pairs_by_rank_within_equal_values(spark):
     assert got == {(11, 2), (12, 1)}
 
 
+def test_reprocessed_pairs_are_worked_out_once(spark):
+    """Both tables and the outcome read the pairs, so none of them may repeat the search."""
+    common = {"logical_id": "LG1", "mbr_ssn_num": "900000001", "plan_cd": "A"}
+    snaps = snapshot_rows(spark, [{"person_mbrsh_id": 11, **common, "cov_str_dt": JAN}])
+    carrier = carrier_rows(spark, [{"seq_num": 1, **common, "cov_start_dt": JAN, "processing_status": "S"}])
+    found = reprocess(carrier.selectExpr("*", "CAST(NULL AS LONG) AS snap_person_mbrsh_id"), snaps, None)
+    assert [(r["person_mbrsh_id"], r["seq_num"]) for r in found.pairs.collect()] == [(11, 1)]
+    assert "Join" not in found.pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_many_rows_with_one_key_each_take_their_own_best_match(spark):
     n = 1000
     pairs = spark.range(n).selectExpr("id AS seq_num").crossJoin(
