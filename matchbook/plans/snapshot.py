@@ -50,26 +50,44 @@ def _primary_letter(ref: DataFrame) -> Column:
 
 
 def build_month_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.datetime,
-                         seq_start: int = 1) -> DataFrame:
-    """One row per current membership covered in the month, numbered in the order of their ids."""
-    rows = month_snapshot_rows(src, month, batch_run_id, now)
-    return assign_seq_num(rows, [F.col("person_mbrsh_id").asc()], start=seq_start,
-                          out="seq_num").select(*SNAPSHOT_COLUMNS)
+                         seq_start: int = 1, details: DataFrame | None = None) -> DataFrame:
+    """One row per current membership covered in the month, numbered in the order of their ids.
+
+    ``details``: ``member_details`` of the same tables, kept by callers that build several months.
+    """
+    # Lookups add one row at most, so the members are numbered while their rows are still short.
+    members = assign_seq_num(_covered_members(src, month), [F.col("person_membership_id").asc()],
+                             start=seq_start, out="seq_num")
+    return _month_rows(src, members, month, batch_run_id, now, details).select(*SNAPSHOT_COLUMNS)
 
 
 def month_snapshot_rows(src: Sources, month: str, batch_run_id: int, now: dt.datetime) -> DataFrame:
     """The rows of the month snapshot without their numbers, so that a reader of few columns
     computes only those."""
-    ref = src.ref_code
-    members = with_primary_flag(current_rows(src.person_mbrsh), ref)
+    return _month_rows(src, _covered_members(src, month), month, batch_run_id, now).drop("seq_num")
+
+
+def _covered_members(src: Sources, month: str) -> DataFrame:
+    """Current memberships with their plan for the month."""
+    members = with_primary_flag(current_rows(src.person_mbrsh), src.ref_code).select(
+        "person_membership_id", "application_id", "is_primary_application_code", "is_primary")
     plan = _lookup(latest_plan(src.plan_enrt_mbr, src.plan_catalog, month), "person_mbrsh_id", {
         "plan_cd": "plan_cd", "carrier_name": "carrier_name",
         "member_cov_start_dt": "cov_str_dt", "member_cov_end_dt": "cov_end_dt",
         "issuer_assigned_subscriber_id": "subscr_id", "issuer_assigned_member_id": "mbr_id"},
         "lp")
-    base = members.join(plan, members["person_membership_id"] == plan["lp_key"], "inner").drop(
-        "lp_key")
+    return members.join(plan, members["person_membership_id"] == plan["lp_key"], "inner").drop("lp_key")
+
+
+def member_details(src: Sources) -> DataFrame:
+    """What the month snapshot looks up for each current membership, whatever the month."""
+    return _with_details(src, current_rows(src.person_mbrsh).select(
+        "person_membership_id", "application_id").distinct())
+
 
+def _with_details(src: Sources, base: DataFrame) -> DataFrame:
+    """Memberships with names, attributes, employment, contacts, addresses and subscriber SSN."""
+    ref = src.ref_code
     name = _lookup(latest_name(src.person_name), "person_membership_id", {
         "first_name": "first_na", "middle_name": "_middle", "last_name": "last_na"}, "ln")
     attrs = latest_attributes(src.person_addl_attr)
@@ -91,19 +109,32 @@ def month_snapshot_rows(src: Sources, month: str, batch_run_id: int, now: dt.dat
     pss = _lookup(primary_subscriber(src.person_mbrsh, src.person_addl_attr, ref, attrs),
                   "application_id", {"subscr_ssn_num": "subscr_ssn_num"}, "ps")
 
+    base = _left(base, pss, "application_id", "ps")
     for lookup, prefix in ((name, "ln"), (la, "la"), (emp, "le"), (contact, "pc"),
                            (addr, "pa")):
         base = _left(base, lookup, "person_membership_id", prefix)
-    base = _left(base, pss, "application_id", "ps")
-
+    return base
+
+
+def _month_rows(src: Sources, members: DataFrame, month: str, batch_run_id: int, now: dt.datetime,
+                details: DataFrame | None = None) -> DataFrame:
+    """Snapshot rows of the covered ``members``, with their ``seq_num`` if they have one."""
+    if details is None:
+        base = _with_details(src, members)
+    else:
+        known = details.withColumnsRenamed({"person_membership_id": "_d_id", "application_id": "_d_app"})
+        base = members.join(known, (F.col("person_membership_id") == F.col("_d_id"))
+                            & F.col("application_id").eqNullSafe(F.col("_d_app")), "left")
     null_s = F.lit(None).cast("string")
+    number = F.col("seq_num") if "seq_num" in members.columns else F.lit(None).cast("long").alias("seq_num")
     return base.select(
+        number,
         F.lit(month).alias("recon_month"),
         F.lit(batch_run_id).cast("long").alias("batch_run_id"),
         F.col("person_membership_id").alias("person_mbrsh_id"),
         F.col("application_id").alias("appln_id"),
         null_s.alias("logical_id"),
-        _primary_letter(ref).alias("is_primary"),
+        _primary_letter(src.ref_code).alias("is_primary"),
         "first_na",
         F.coalesce(F.col("_middle"), F.lit("")).alias("middle_na"),
         "last_na", "birth_dt",
@@ -274,6 +305,9 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
                    ["person_id", "plan_cd", "member_cov_start_dt", "member_cov_end_dt"],
                    [F.col("application_id").desc(), F.col("plan_enrt_mbr_id").desc()])
     rows = active.unionByName(history).drop("_act", "_hist", "_submitted").distinct()
+    # Lookups add one row at most, so the rows are numbered while they are still short.
+    rows = assign_seq_num(rows, [F.col("person_membership_id").asc(), F.col("plan_enrt_mbr_id").asc()],
+                          start=seq_start, out="seq_num")
 
     # Ended memberships are looked up like current ones.
     people = src.person_mbrsh.withColumn("effective_end_date", F.lit(None).cast("date"))
@@ -314,8 +348,8 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
     rows = with_primary_flag(rows, ref, "_is_primary")
 
     null_s = F.lit(None).cast("string")
-    out = rows.select(
-        F.lit(month).alias("recon_month"),
+    return rows.select(
+        "seq_num", F.lit(month).alias("recon_month"),
         F.lit(batch_run_id).cast("long").alias("batch_run_id"),
         F.col("person_membership_id").alias("person_mbrsh_id"),
         F.col("application_id").alias("appln_id"),
@@ -343,7 +377,4 @@ def build_history_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.
         F.lit(SNAPSHOT_JOB).alias("updated_by"),
         F.lit(now).cast("timestamp_ntz").alias("updated_dt"),
         "plan_enrt_mbr_id",
-    )
-    out = assign_seq_num(out, [F.col("person_mbrsh_id").asc(), F.col("plan_enrt_mbr_id").asc()],
-                         start=seq_start, out="seq_num")
-    return out.select(*SNAPSHOT_COLUMNS, "plan_enrt_mbr_id")
+    ).select(*SNAPSHOT_COLUMNS, "plan_enrt_mbr_id")

@@ -45,3 +45,16 @@ def test_a_later_month_restates_no_earlier_row(spark, sf0001):
     both = restate_months(spark, upto("202608"), root, 1, jobs.CLOCK).collect()
     assert one and rows_of(one) == rows_of(r for r in both if r["recon_month"] == "202607") and len(both) > len(one)
     assert rows_of(restate_months(spark, upto("202608"), root, 1, jobs.CLOCK).collect()) == rows_of(both)
+
+
+def test_members_looked_up_once_serve_every_month(spark, sf0001):
+    src = jobs.sources(spark, sf0001)
+    details = snapshot.member_details(src).persist()
+    for month in (jobs.PRIOR_MONTH, jobs.MONTH):
+        alone = snapshot.build_month_snapshot(src, month, 1, jobs.CLOCK, 5)
+        shared = snapshot.build_month_snapshot(src, month, 1, jobs.CLOCK, 5, details)
+        assert sorted(map(str, alone.collect())) == sorted(map(str, shared.collect()))
+    # Nobody is looked up again.
+    assert any("person_adr" in f for f in alone.inputFiles())
+    assert not any("person_adr" in f for f in shared.inputFiles())
+    details.unpersist()
