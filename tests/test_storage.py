@@ -73,3 +73,13 @@ def test_load_snapshot_counts_repeat_on_rerun(spark, sf001):
     second = load_snapshot(spark, src, t, jobs.PRIOR_MONTH, jobs.BATCH, jobs.CLOCK).first()
     assert first == second and t.read().count() == rows_after_first == first["inserted_count"]
     assert 0 < first["updated_count"] <= first["inserted_count"]
+
+
+def test_many_batches_are_read_in_one_scan(spark):
+    t = _table(spark)
+    assert t.read().count() == 0
+    for batch in (1, 2, 3):
+        t.append(_rows(spark, "202612", batch, 2))
+    plan = t.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert t.read().count() == 6
