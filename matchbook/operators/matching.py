@@ -657,11 +657,19 @@ def reprocess_pairs(snapshot: DataFrame, carrier: DataFrame) -> DataFrame:
     c = reported.select("seq_num", *c_keys, F.col("cov_start_dt").alias(f"_g{n}"),
                         open_end("cov_end_dt").alias(f"_g{n + 1}"))
     keys = [f"_g{i}" for i in range(n + 2)]
+    # Most reported rows share their values with no open snapshot; those are not ranked.
+    wanted = s.select(*[F.col(k).alias(f"_w{k}") for k in keys]).distinct()
+    c = c.join(wanted, [F.col(k).eqNullSafe(F.col(f"_w{k}")) for k in keys], "left_semi")
     # Ranks by a distributed sort, so one large group of equal values is not one task.
-    s = rank_within_groups(s, keys, [F.col("person_mbrsh_id").asc()])
-    c = rank_within_groups(c, keys, [F.col("seq_num").desc()])
-    cond = [s[k].eqNullSafe(c[k]) for k in keys] + [s["_rank"] == c["_rank"]]
-    return s.join(c, cond, "inner").select(s["person_mbrsh_id"], c["seq_num"])
+    both = (s.select(F.lit(0).alias("_side"), F.col("person_mbrsh_id").alias("_place"), *keys)
+            .unionByName(c.select(F.lit(1).alias("_side"), (-F.col("seq_num")).alias("_place"), *keys)))
+    ranked = rank_within_groups(both, ["_side", *keys], [F.col("_place").asc()])
+    s = ranked.filter(F.col("_side") == 0)
+    c = ranked.filter(F.col("_side") == 1).select(
+        F.col("_rank").alias("_c_rank"), (-F.col("_place")).alias("seq_num"),
+        *[F.col(k).alias(f"_c{k}") for k in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_c{k}")) for k in keys] + [F.col("_rank") == F.col("_c_rank")]
+    return s.join(c, cond, "inner").select(F.col("_place").alias("person_mbrsh_id"), "seq_num")
 
 
 def reprocess_unmatched(snapshot: DataFrame, carrier: DataFrame) -> DataFrame:
