@@ -12,7 +12,8 @@ filter never misses a frequent pair or triple, so no count changes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from matchbook.session import cut_lineage
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000  # phrases reported per language
+SLICE_DOCS = 1024  # documents whose words a task holds at a time
 BITS_PER_KEY = 32
 MAX_FILTER_BITS = 2**28  # 32 MB; a fuller filter cuts fewer windows, with the same result
 
@@ -53,10 +55,14 @@ class _Slice:
         return self.paired & _known(bits, self.pair), scramble(self.pair[:-1] * np.uint64(3) + self.word[2:])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
-    for batch in slices(batches, 2048):
-        found = _Slice(batch)
-        if len(found.words.ids):
+def _by_slice(work: Callable[[_Slice], pa.RecordBatch],
+              batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The results of ``work`` for some documents at a time, whose words are gone before the next are read."""
+    for batch in slices(batches, SLICE_DOCS):
+        some = _Slice(batch)
+        found = work(some) if len(some.words.ids) else None
+        del some
+        if found is not None:
             yield found
 
 
@@ -67,18 +73,17 @@ def _frequent_keys(docs: DataFrame, min_count: int, bits: np.ndarray | None = No
     """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for s in _slices(batches):
-            if bits is None:
-                keys = np.concatenate([s.single, s.pair[s.paired]])
-            else:
-                goes_on, triple = s.triples(bits)
-                keys = triple[goes_on[:-1] & goes_on[1:]]
-            keys, counts = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
-
-    return cut_lineage(docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    def count(s: _Slice) -> pa.RecordBatch:
+        if shared.value is None:
+            keys = np.concatenate([s.single, s.pair[s.paired]])
+        else:
+            goes_on, triple = s.triples(shared.value)
+            keys = triple[goes_on[:-1] & goes_on[1:]]
+        keys, counts = np.unique(keys, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+    counted = docs.mapInArrow(partial(_by_slice, count), "key long, n long")
+    return cut_lineage(counted.groupBy("key").agg(F.sum("n").alias("n"))
                        .where(F.col("n") >= min_count).select("key"))
 
 
@@ -106,28 +111,27 @@ def _count_windows(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(s: _Slice) -> pa.RecordBatch:
         bits = shared.value
-        for s in _slices(batches):
-            n = len(s.words.ids)
-            ids = np.append(s.words.ids.astype(np.int64) + 1, np.zeros(LONGEST, np.int64))  # 0 is null
-            pair, triple = s.triples(bits)
-            more = np.append(_known(bits, triple), np.zeros(LONGEST + 2, bool))
-            window, reached = [np.where(_known(bits, s.single), ids[:n], 0)], np.append(pair, False)
-            for k in range(1, LONGEST):
-                if k > 1:
-                    reached &= more[k - 2:k - 2 + n] & np.append(pair, np.zeros(k, bool))[k - 1:k - 1 + n]
-                window.append(np.where(reached, ids[k:k + n], 0))
-            code = s.lang.astype(np.int64)
-            for column in window:  # equal windows get equal numbers
-                code = np.unique(code * (len(s.words.distinct) + 1) + column, return_inverse=True)[1]
-            _, first, counts = np.unique(code, return_index=True, return_counts=True)
-            columns = [s.words.distinct.take(pa.array(w[first] - 1, mask=w[first] == 0)) for w in window]
-            yield pa.RecordBatch.from_arrays(
-                [s.langs.take(pa.array(s.lang[first])), *columns, pa.array(counts)], ["lang", *WORDS, "n"])
+        n = len(s.words.ids)
+        ids = np.append(s.words.ids.astype(np.int64) + 1, np.zeros(LONGEST, np.int64))  # 0 is null
+        pair, triple = s.triples(bits)
+        more = np.append(_known(bits, triple), np.zeros(LONGEST + 2, bool))
+        window, reached = [np.where(_known(bits, s.single), ids[:n], 0)], np.append(pair, False)
+        for k in range(1, LONGEST):
+            if k > 1:
+                reached &= more[k - 2:k - 2 + n] & np.append(pair, np.zeros(k, bool))[k - 1:k - 1 + n]
+            window.append(np.where(reached, ids[k:k + n], 0))
+        code = s.lang.astype(np.int64)
+        for column in window:  # equal windows get equal numbers
+            code = np.unique(code * (len(s.words.distinct) + 1) + column, return_inverse=True)[1]
+        _, first, counts = np.unique(code, return_index=True, return_counts=True)
+        columns = [s.words.distinct.take(pa.array(w[first] - 1, mask=w[first] == 0)) for w in window]
+        return pa.RecordBatch.from_arrays(
+            [s.langs.take(pa.array(s.lang[first])), *columns, pa.array(counts)], ["lang", *WORDS, "n"])
 
     schema = ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"])
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(partial(_by_slice, count), schema)
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

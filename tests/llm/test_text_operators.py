@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from matchbook.llm import (language_id, repeated_passages, sentencepiece_codec, simhash, source_mix,
-                           token_store, toxicity, winnowing)
+from matchbook.llm import (language_id, phrases, repeated_passages, sentencepiece_codec, simhash,
+                           source_mix, token_store, toxicity, winnowing)
 from matchbook.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, row int"
@@ -298,3 +299,16 @@ def test_empty_table(spark):
     assert language_id.identify(empty, language_id.train(empty), F.col("doc_id")).isEmpty()
     unlabelled = toxicity.train(empty, empty.select("doc_id", F.lit(1).alias("toxic")))
     assert toxicity.score_texts(empty, unlabelled, F.col("doc_id")).isEmpty()
+
+
+def test_words_of_some_documents_are_gone_before_the_next_are_read():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 3000, "text": ["one two, three"] * 3000})
+    seen = []
+
+    def work(words):
+        assert all(s() is None for s in seen)
+        seen.append(weakref.ref(words))
+        return pa.RecordBatch.from_pydict({"n": [len(words.words.ids)]})
+
+    found = [b.column("n")[0].as_py() for b in phrases._by_slice(work, iter([batch]))]
+    assert sum(found) == 9000 and len(found) > 1
