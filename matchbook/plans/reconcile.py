@@ -53,7 +53,7 @@ class ReconTables:
         self.root = root
         self.snapshot = snapshot_table(spark, join_path(root, "snapshot"))
         self.carrier = PartitionedTable(spark, join_path(root, "carrier_staging"),
-                                        CARRIER_STAGING_SCHEMA, ("recon_month",))
+                                        CARRIER_STAGING_SCHEMA, ("recon_month",), ("seq_num",))
         self.writebacks = PartitionedTable(spark, join_path(root, "enrollment_ids"),
                                            WRITEBACK_SCHEMA, ("recon_month",))
         self.outbound = PartitionedTable(spark, join_path(root, "outbound"), OUTBOUND_SCHEMA,
@@ -84,12 +84,9 @@ STAGES = ("seed", "load_snapshot", "match_inbound", "reprocess", "outbound", "fi
           "plan_counts")
 
 
-def _rewrite_months(table: PartitionedTable, new_rows: DataFrame, changed: DataFrame,
-                    column: str = "recon_month") -> None:
-    """Replace only the months that hold changed rows (a small distinct list)."""
-    months = distinct_months(changed, column)
-    if months:
-        table.replace_months(new_rows.filter(F.col(column).isin(months)), months)
+def _rows_of(carrier: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Month and number of the carrier rows whose number is in ``numbers(seq_num)``."""
+    return carrier.select("recon_month", "seq_num").join(numbers, "seq_num", "left_semi")
 
 
 @dataclass
@@ -199,8 +196,8 @@ def _run_stage(name: str, t: ReconTables, v: dict[str, int], src: Sources, month
         snap = inbound.with_logical_id(
             t.at(v, "snapshot").filter(F.col("recon_month") == month), src.appln)
         res = inbound.reprocess(t.at(v, "carrier"), snap, now)
-        changed = t.at(v, "carrier").join(res.pairs.select("seq_num"), "seq_num")
-        run_together(t.spark, lambda: _rewrite_months(t.carrier, res.carrier, changed),
+        changed = _rows_of(t.at(v, "carrier"), res.pairs.select("seq_num"))
+        run_together(t.spark, lambda: t.carrier.amend(res.carrier, changed),
                      lambda: t.snapshot.replace_months(res.snapshot, [month]))
         return res.pairs
     if name == "outbound":
@@ -215,9 +212,15 @@ def _run_stage(name: str, t: ReconTables, v: dict[str, int], src: Sources, month
         reported = cut_lineage(compare.outbound_detail(_arrived(carrier, month), snap, month).select(
             "menr_rec_seq_num", "s_seq_num"))
         new_carrier, new_snap = compare.apply_final_statuses(carrier, snap, reported, OUTBOUND_JOB, now)
-        changed = out.select(F.col("original_menr_recon_month").alias("recon_month"))
-        run_together(t.spark, lambda: _rewrite_months(t.carrier, new_carrier, changed),
-                     lambda: t.snapshot.replace_months(new_snap, [month]))
+        changed = _rows_of(carrier, reported.select(F.col("menr_rec_seq_num").alias("seq_num")))
+        this_month = F.col("recon_month") == month
+
+        def store_carrier() -> None:
+            # Most rows of the month change, but few of earlier ones.
+            t.carrier.amend(new_carrier, changed.filter(~this_month))
+            t.carrier.replace_months(new_carrier.filter(this_month), [month])
+
+        run_together(t.spark, store_carrier, lambda: t.snapshot.replace_months(new_snap, [month]))
         return compare.finalize_statuses(out)
     if name == "plan_counts":
         snap = t.at(v, "snapshot").filter(F.col("recon_month") == month)

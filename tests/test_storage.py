@@ -8,7 +8,7 @@ from builders import snapshot_rows
 from matchbook.plans import jobs
 from matchbook.plans.load import gated_publish, snapshot_table
 from matchbook.session import new_work_dir
-from matchbook.sources.storage import partition_key
+from matchbook.sources.storage import PartitionedTable, partition_key
 
 
 def _table(spark):
@@ -83,3 +83,24 @@ def test_many_batches_are_read_in_one_scan(spark):
     plan = t.read()._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
     assert t.read().count() == 6
+
+
+def test_amending_stores_only_the_changed_rows(spark):
+    t = PartitionedTable(spark, new_work_dir(spark, "test-amend"),
+                         "seq_num long, note string, recon_month string", ("recon_month",), ("seq_num",))
+    rows = [(i, "old", month) for month in ("202611", "202612") for i in [None, *range(50)]]
+    t.append(spark.createDataFrame(rows, t.schema))
+
+    def amend(numbers, note):
+        hit = F.col("seq_num").isin(numbers) & (F.col("recon_month") == "202611")
+        t.amend(t.read().withColumn("note", F.when(hit, note).otherwise(F.col("note"))), t.read().filter(hit))
+
+    amend([1, 2], "new")
+    amend([2, 3], "newer")
+    assert t.read().count() == len(rows)
+    assert sorted(map(tuple, t.read().filter("note <> 'old'").collect())) == [
+        (1, "new", "202611"), (2, "newer", "202611"), (3, "newer", "202611")]
+    written = [f for key, folders in t.manifest().items() if key.startswith("amended") for f in folders]
+    assert t.read_staged(written[0]).count() == 3 and len(written) == 1
+    t.replace_months(spark.createDataFrame([(1, "again", "202611")], t.schema), ["202611"])
+    assert [tuple(r) for r in t.read().filter("recon_month = '202611'").collect()] == [(1, "again", "202611")]
