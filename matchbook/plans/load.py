@@ -23,12 +23,16 @@ from matchbook.sources.tables import Sources
 # Stored snapshot: the snapshot columns, partitioned by month and batch, and for rows that stand for one
 # enrollment of a membership that enrollment's id.
 SNAPSHOT_TABLE_SCHEMA = SNAPSHOT_SCHEMA + ", plan_enrt_mbr_id long"
+# What matching and reporting change in stored snapshot rows.
+SNAPSHOT_CHANGES = ("logical_id", "processing_status", "matched_sw", "mul_match_sw", "subscr_id", "mbr_id",
+                    "updated_by", "updated_dt")
 
 COUNTS_SCHEMA = "recon_month string, batch_run_id long, inserted_count long, updated_count long"
 
 
 def snapshot_table(spark: SparkSession, root: str) -> PartitionedTable:
-    return PartitionedTable(spark, root, SNAPSHOT_TABLE_SCHEMA, ("recon_month", "batch_run_id"))
+    return PartitionedTable(spark, root, SNAPSHOT_TABLE_SCHEMA, ("recon_month", "batch_run_id"), ("seq_num",),
+                            SNAPSHOT_CHANGES)
 
 
 def backfilled_snapshot(src: Sources, month: str, batch_run_id: int, now: dt.datetime,
@@ -91,7 +95,7 @@ def counts_frame(spark: SparkSession, res: LoadResult) -> DataFrame:
 
 def next_seq_num(table: PartitionedTable, month: str) -> int:
     """The first snapshot number after those of all other stored months."""
-    others = table.read().filter(F.col("recon_month") != month)
+    others = table.keys().filter(F.col("recon_month") != month)
     return others.agg(F.coalesce(F.max("seq_num"), F.lit(0))).first()[0] + 1
 
 

@@ -33,6 +33,9 @@ from matchbook.sources.storage import PartitionedTable, distinct_months, read_ma
 from matchbook.sources.tables import Sources
 
 CARRIER_STAGING_SCHEMA = SOURCE_SCHEMAS["carrier_feed"] + ", snap_person_mbrsh_id long"
+# What a run changes in carrier rows.
+CARRIER_CHANGES = ("processing_status", "snap_person_mbrsh_id", "snap_rec_seq_num", "mul_match_sw", "comments",
+                   "updated_by", "updated_dt")
 OUTBOUND_SCHEMA = ", ".join(
     [f"{c} long" if c in ("menr_rec_seq_num", "snap_person_mbrsh_id") else f"{c} string"
      for c in compare.OUTBOUND_COLUMNS] + [f"{compare.SNAPSHOT_ROW} long"])
@@ -53,7 +56,8 @@ class ReconTables:
         self.root = root
         self.snapshot = snapshot_table(spark, join_path(root, "snapshot"))
         self.carrier = PartitionedTable(spark, join_path(root, "carrier_staging"),
-                                        CARRIER_STAGING_SCHEMA, ("recon_month",), ("seq_num",))
+                                        CARRIER_STAGING_SCHEMA, ("recon_month",), ("seq_num",),
+                                        CARRIER_CHANGES)
         self.writebacks = PartitionedTable(spark, join_path(root, "enrollment_ids"),
                                            WRITEBACK_SCHEMA, ("recon_month",))
         self.outbound = PartitionedTable(spark, join_path(root, "outbound"), OUTBOUND_SCHEMA,
@@ -84,9 +88,9 @@ STAGES = ("seed", "load_snapshot", "match_inbound", "reprocess", "outbound", "fi
           "plan_counts")
 
 
-def _rows_of(carrier: DataFrame, numbers: DataFrame) -> DataFrame:
+def _rows_of(t: ReconTables, v: dict[str, int], numbers: DataFrame) -> DataFrame:
     """Month and number of the carrier rows whose number is in ``numbers(seq_num)``."""
-    return carrier.select("recon_month", "seq_num").join(numbers, "seq_num", "left_semi")
+    return t.carrier.keys(v["carrier"]).join(numbers, "seq_num", "left_semi")
 
 
 @dataclass
@@ -173,9 +177,10 @@ def _arrived(carrier: DataFrame, month: str) -> DataFrame:
 def _run_stage(name: str, t: ReconTables, v: dict[str, int], src: Sources, month: str,
                batch_run_id: int, now, builder, mode: str, backfill: bool) -> DataFrame | None:
     if name == "seed":
-        # A working copy of the carrier staging rows.
+        # The run works on the carrier staging rows as they are now and keeps its changes apart.
         if t.carrier.version() == 0:
-            t.carrier.append(src.carrier_feed)
+            files = src.files("carrier_feed")
+            t.carrier.link(files) if files else t.carrier.append(src.carrier_feed)
         return None
     if name == "load_snapshot":
         carrier = t.at(v, "carrier").drop("snap_person_mbrsh_id")
@@ -188,17 +193,17 @@ def _run_stage(name: str, t: ReconTables, v: dict[str, int], src: Sources, month
             res.member_writeback.drop("person_mbrsh_id"), "plan_enrt_mbr_id", "full_outer")
         ids = ids.withColumn("recon_month", F.lit(month))
         new_carrier = res.carrier.filter(F.col("recon_month") == month)
-        run_together(t.spark, lambda: t.carrier.replace_months(new_carrier, [month]),
-                     lambda: t.snapshot.replace_months(res.snapshot, [month]),
+        run_together(t.spark, lambda: t.carrier.amend_months(new_carrier, [month]),
+                     lambda: t.snapshot.amend_months(res.snapshot, [month]),
                      lambda: t.writebacks.replace_months(ids, [month]))
         return res.rows
     if name == "reprocess":
         snap = inbound.with_logical_id(
             t.at(v, "snapshot").filter(F.col("recon_month") == month), src.appln)
         res = inbound.reprocess(t.at(v, "carrier"), snap, now)
-        changed = _rows_of(t.at(v, "carrier"), res.pairs.select("seq_num"))
+        changed = _rows_of(t, v, res.pairs.select("seq_num"))
         run_together(t.spark, lambda: t.carrier.amend(res.carrier, changed),
-                     lambda: t.snapshot.replace_months(res.snapshot, [month]))
+                     lambda: t.snapshot.amend_months(res.snapshot, [month]))
         return res.pairs
     if name == "outbound":
         snap = t.at(v, "snapshot").filter(F.col("recon_month") == month)
@@ -212,15 +217,9 @@ def _run_stage(name: str, t: ReconTables, v: dict[str, int], src: Sources, month
         reported = cut_lineage(compare.outbound_detail(_arrived(carrier, month), snap, month).select(
             "menr_rec_seq_num", "s_seq_num"))
         new_carrier, new_snap = compare.apply_final_statuses(carrier, snap, reported, OUTBOUND_JOB, now)
-        changed = _rows_of(carrier, reported.select(F.col("menr_rec_seq_num").alias("seq_num")))
-        this_month = F.col("recon_month") == month
-
-        def store_carrier() -> None:
-            # Most rows of the month change, but few of earlier ones.
-            t.carrier.amend(new_carrier, changed.filter(~this_month))
-            t.carrier.replace_months(new_carrier.filter(this_month), [month])
-
-        run_together(t.spark, store_carrier, lambda: t.snapshot.replace_months(new_snap, [month]))
+        changed = _rows_of(t, v, reported.select(F.col("menr_rec_seq_num").alias("seq_num")))
+        run_together(t.spark, lambda: t.carrier.amend(new_carrier, changed),
+                     lambda: t.snapshot.amend_months(new_snap, [month]))
         return compare.finalize_statuses(out)
     if name == "plan_counts":
         snap = t.at(v, "snapshot").filter(F.col("recon_month") == month)

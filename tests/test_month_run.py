@@ -9,6 +9,7 @@ from matchbook.plans import jobs
 from matchbook.plans.reconcile import reconcile_month, run_month
 from matchbook.plans.snapshot import build_month_snapshot
 from matchbook.session import new_work_dir
+from matchbook.sources.storage import _list_dirs
 
 
 @pytest.mark.parametrize("builder", [build_month_snapshot, None], ids=["month", "history"])
@@ -24,3 +25,11 @@ def test_two_months_in_one_workspace(spark, sf0001, builder):
     assert numbers.isEmpty()
     linked = tables.carrier.read().where("snap_rec_seq_num is not null")
     assert linked.groupBy("snap_rec_seq_num").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_a_run_makes_no_copy_of_the_carrier_rows(spark, sf0001):
+    src = jobs.sources(spark, sf0001)
+    carrier = run_month(spark, src, new_work_dir(spark, "seed"), jobs.MONTH, 1, jobs.CLOCK, upto="seed").tables.carrier
+    assert carrier.read().drop("snap_person_mbrsh_id").exceptAll(src.carrier_feed).isEmpty()
+    assert carrier.read().count() == src.carrier_feed.count()
+    assert _list_dirs(spark, carrier.root) == ["_commits"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import snapshot_rows
@@ -104,3 +105,21 @@ def test_amending_stores_only_the_changed_rows(spark):
     assert t.read_staged(written[0]).count() == 3 and len(written) == 1
     t.replace_months(spark.createDataFrame([(1, "again", "202611")], t.schema), ["202611"])
     assert [tuple(r) for r in t.read().filter("recon_month = '202611'").collect()] == [(1, "again", "202611")]
+
+
+def test_linked_files_are_amended_without_a_copy(spark):
+    folder = new_work_dir(spark, "test-link")
+    rows = [(i, "old", "text", month) for month in ("202611", "202612", None) for i in (None, 1, 2)]
+    t = PartitionedTable(spark, folder + "/table", "seq_num long, note string, text string, recon_month string",
+                         ("recon_month",), ("seq_num",), ("note",))
+    spark.createDataFrame(rows, t.schema).write.parquet(folder + "/source")
+    t.link([folder + "/source"])
+    for note in ("new", "newer"):
+        t.amend_months(t.read().withColumn("note", F.lit(note)), ["202612"])
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(tuple, t.read().collect()), key=key) == sorted(
+        [(i, "newer" if i and month == "202612" else note, text, month) for i, note, text, month in rows], key=key)
+    written = t.manifest()["amended:202612"]
+    assert sorted(spark.read.parquet(f"{t.root}/{written[0]}").columns) == ["note", "recon_month", "seq_num"]
+    with pytest.raises(ValueError):
+        t.replace_months(t.read(), ["202612"])
